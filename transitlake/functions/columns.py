@@ -107,3 +107,10 @@ def outside_int32(x) -> Column:
 def non_empty(x) -> Column:
     c = _c(x)
     return c.isNotNull() & (c != F.lit(""))
+
+
+def from_2000(ts) -> Column:
+    """A usable snapshot time: not NULL and not before 2000 (headers without
+    time read as 1970)."""
+    c = _c(ts)
+    return c.isNotNull() & (c >= F.expr("TIMESTAMP_NTZ'2000-01-01 00:00:00'"))
