@@ -42,6 +42,7 @@ ARCHIVE_SCHEMA = T.StructType([
     T.StructField("copies", T.IntegerType()),
     T.StructField("archive_path", T.StringType()),
     T.StructField("content", T.BinaryType()),
+    T.StructField("archived_by", T.StringType()),
     T.StructField("year", T.StringType()),
     T.StructField("month", T.StringType()),
     T.StructField("day", T.StringType()),
@@ -123,7 +124,8 @@ def committed_tables(listing: DataFrame, lang: str = "it") -> dict[str, DataFram
 # Writing
 # ---------------------------------------------------------------------------
 
-def archive_snapshots(spark: SparkSession, snapshots: DataFrame, warehouse: str) -> DataFrame:
+def archive_snapshots(spark: SparkSession, snapshots: DataFrame, warehouse: str,
+                      load_id: str = "") -> DataFrame:
     """Append the original bytes of snapshots not yet archived.
 
     Files are filed under the hour of their cycle time (UTC, from the cycle id,
@@ -135,7 +137,7 @@ def archive_snapshots(spark: SparkSession, snapshots: DataFrame, warehouse: str)
     t = cycle_time("cycle_id")
     rows = snapshots.select(
         "cycle_id", "feed_kind", "path", "fetched_at", "length", "copies",
-        archive_path("path", t).alias("archive_path"), "content",
+        archive_path("path", t).alias("archive_path"), "content", F.lit(load_id).alias("archived_by"),
         F.date_format(t, "yyyy").alias("year"), F.date_format(t, "MM").alias("month"),
         F.date_format(t, "dd").alias("day"), F.date_format(t, "HH").alias("hour"))
     key = ["cycle_id", "feed_kind", "fetched_at"]
@@ -173,7 +175,7 @@ def _write_partitions(df: DataFrame, path: str) -> None:
 
 
 def ingest(spark: SparkSession, listing: DataFrame, warehouse: str, lang: str = "it",
-           cycle_range: tuple[int, int] | None = None, force: bool = False,
+           cycle_range: tuple[int, int] | None = None, force: bool = False, touched_only: bool = False,
            after_load: Callable[[SparkSession, DataFrame], None] | None = None) -> DataFrame:
     """Load every landed cycle of ``listing`` into ``warehouse``.
 
@@ -185,6 +187,9 @@ def ingest(spark: SparkSession, listing: DataFrame, warehouse: str, lang: str =
     failure is logged and leaves the load committed.
 
     ``cycle_range`` limits the run to cycles ``lo <= cycle_id <= hi``.
+    ``touched_only`` (streaming) judges only the cycles that received a new
+    file in this run, re-judging them from all their archived files, so a
+    retried batch that brings nothing new changes nothing.
     Returns the audit rows of the cycles in ``listing`` (and range).
     """
     load_id = uuid.uuid4().hex
@@ -192,11 +197,15 @@ def ingest(spark: SparkSession, listing: DataFrame, warehouse: str, lang: str =
     if cycle_range is not None:
         lo, hi = cycle_range
         snaps = snaps.where(F.col("cycle_id").between(lo, hi))
-    archive_snapshots(spark, snaps, warehouse)
+    archive_snapshots(spark, snaps, warehouse, load_id)
 
-    todo = current_archive(spark, warehouse).join(snaps.select("cycle_id").distinct(), "cycle_id", "left_semi")
+    if touched_only:
+        touched = read_archive(spark, warehouse).where(F.col("archived_by") == load_id).select("cycle_id")
+    else:
+        touched = snaps.select("cycle_id")
+    todo = current_archive(spark, warehouse).join(touched.distinct(), "cycle_id", "left_semi")
     prior = read_audit(spark, warehouse)
-    if prior is not None and not force:
+    if prior is not None and not force and not touched_only:
         done = prior.where(F.col("status") == "committed").select("cycle_id")
         todo = todo.join(done, "cycle_id", "left_anti")
 
