@@ -210,3 +210,35 @@ def alert_text_near_duplicates(alerts: DataFrame, min_jaccard: float = 0.8, num_
     idb = sh.select(F.col("id_entity").alias("id_b"), F.col("text_key").alias("kb"))
     return (text_pairs.join(ida, "ka").join(idb, "kb").where(F.col("id_a") < F.col("id_b"))
             .select("id_a", "id_b", "jaccard"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above; the tests compare against it.
+# ---------------------------------------------------------------------------
+
+ALERT_LIFECYCLE_SQL = """
+WITH a AS (SELECT * FROM alert_history WHERE id_entity IS NOT NULL),
+l AS (SELECT id_entity, header_text FROM (SELECT *, row_number() OVER (PARTITION BY id_entity
+                                                   ORDER BY cycle_id DESC, oid DESC) AS rn FROM a) WHERE rn = 1),
+v AS (SELECT id_entity, count(*) AS n_versions
+      FROM (SELECT DISTINCT id_entity, start, "end", cause, effect, url, header_text, description_text FROM a)
+      GROUP BY 1)
+SELECT a.id_entity, min(cycle_id) AS first_cycle, max(cycle_id) AS last_cycle,
+       count(DISTINCT cycle_id) AS n_cycles, max(v.n_versions) AS n_versions, max(l.header_text) AS header_text
+FROM a JOIN v USING (id_entity) JOIN l USING (id_entity) GROUP BY 1
+"""
+
+ALERT_CAUSE_EFFECT_CUBE_SQL = """
+SELECT CAST(grouping(cause, effect) AS INTEGER) AS grouping_id, cause, effect, count(DISTINCT id_entity) AS n_alerts
+FROM alert_history WHERE id_entity IS NOT NULL AND cause IS NOT NULL AND effect IS NOT NULL
+GROUP BY CUBE (cause, effect)
+"""
+
+ALERT_ACTIVE_TRIPS_SQL = """
+SELECT DISTINCT t.oid AS trip_oid, a.oid AS alert_oid, t.route_id, a.cause, a.effect
+FROM trip_history t
+JOIN alert_history a ON a.cycle_id = t.cycle_id
+JOIN selector_history s ON s.alert_id = a.oid AND s.route_id = t.route_id
+WHERE t.route_id <> '' AND t.timestamp >= TIMESTAMP '2000-01-01'
+  AND a.start <= epoch(t.timestamp) AND (a."end" = 0 OR epoch(t.timestamp) < a."end")
+"""

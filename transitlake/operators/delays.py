@@ -146,7 +146,8 @@ def trip_delay_trend(arr: DataFrame) -> DataFrame:
     cur = (arr.where(F.col("t_trip_id").isNotNull() & F.col("t_trip_start_date").isNotNull())
            .groupBy(F.col("t_trip_id").alias("trip_id"), F.col("t_trip_start_date").alias("trip_start_date"),
                     "cycle_id")
-           .agg(F.min_by("arrival_delay", F.struct("stop_sequence", "oid")).alias("current_delay")))
+           .agg(F.min_by("arrival_delay", F.struct(F.col("stop_sequence").isNull(), "stop_sequence", "oid"))
+                .alias("current_delay")))
     keys = ["trip_id", "trip_start_date"]
     out = with_previous(cur, keys, ["cycle_id"], F.floor(F.col("cycle_id") / 10000), ["current_delay"])
     return out.select(*keys, "cycle_id", "current_delay",
@@ -205,3 +206,88 @@ def segment_travel_times(arrival_stops: DataFrame) -> DataFrame:
     return (p.groupBy(F.col("a_stop_id").alias("from_stop"), F.col("b_stop_id").alias("to_stop"))
             .agg(F.count(F.lit(1)).alias("n_segments"), F.avg(t).alias("mean_travel_s"),
                  F.min(t).alias("min_travel_s")))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the history tables registered under their own
+# names) stating what the jobs above return; the tests compare against it.
+# ---------------------------------------------------------------------------
+
+ARRIVAL_ROWS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM stop_history WHERE arrival_time <> 0 AND arrival_delay IS NOT NULL),
+a AS (SELECT s.*, t.trip_id AS t_trip_id, t.trip_start_date AS t_trip_start_date,
+             t.route_id AS t_route_id, t.timestamp AS t_timestamp
+      FROM s JOIN trip_history t ON s.trip_update_id = t.oid),
+f AS (SELECT * FROM (SELECT a.*, row_number() OVER (PARTITION BY t_trip_id, t_trip_start_date, stop_sequence
+                                                    ORDER BY cycle_id DESC, oid DESC) AS rn_final
+                     FROM a WHERE t_trip_id IS NOT NULL AND t_trip_start_date IS NOT NULL
+                       AND stop_sequence IS NOT NULL) WHERE rn_final = 1)
+"""
+
+ROUTE_DELAY_DAILY_SQL = ARRIVAL_ROWS_SQL + """
+SELECT t_trip_start_date AS trip_start_date, t_route_id AS route_id, count(*) AS n_predictions,
+       avg(arrival_delay) AS mean_arrival_delay, max(arrival_delay) AS max_arrival_delay,
+       count(DISTINCT t_trip_id) AS n_trips
+FROM a WHERE t_trip_start_date <> '' AND t_route_id <> '' GROUP BY 1, 2
+"""
+
+STOP_DELAY_HOURLY_SQL = ARRIVAL_ROWS_SQL + """
+SELECT stop_id, CAST(floor(((arrival_time + 3600) % 86400 + 86400) % 86400 / 3600) AS INTEGER) AS hour,
+       count(*) AS n_predictions, avg(arrival_delay) AS mean_arrival_delay
+FROM a WHERE stop_id <> '' GROUP BY 1, 2
+"""
+
+ON_TIME_PERFORMANCE_SQL = ARRIVAL_ROWS_SQL + """
+SELECT t_trip_start_date AS trip_start_date, t_route_id AS route_id, count(*) AS n_visits,
+       sum(CASE WHEN arrival_delay BETWEEN -60 AND 300 THEN 1 ELSE 0 END) AS n_on_time,
+       sum(CASE WHEN arrival_delay BETWEEN -60 AND 300 THEN 1 ELSE 0 END) / count(*) AS on_time_share
+FROM f WHERE t_route_id IS NOT NULL GROUP BY 1, 2
+"""
+
+DELAY_PERCENTILES_SQL = ARRIVAL_ROWS_SQL + """,
+r AS (SELECT t_route_id AS route_id, arrival_delay,
+             row_number() OVER (PARTITION BY t_route_id ORDER BY arrival_delay) AS rk,
+             count(*) OVER (PARTITION BY t_route_id) AS n
+      FROM a WHERE t_route_id IS NOT NULL)
+SELECT route_id, max(n) AS n_predictions,
+       min(arrival_delay) FILTER (WHERE rk >= (n * 50 + 99) // 100) AS p50,
+       min(arrival_delay) FILTER (WHERE rk >= (n * 90 + 99) // 100) AS p90,
+       min(arrival_delay) FILTER (WHERE rk >= (n * 99 + 99) // 100) AS p99
+FROM r GROUP BY 1
+"""
+
+HEADWAYS_AT_STOP_SQL = ARRIVAL_ROWS_SQL + """,
+h AS (SELECT stop_id, t_route_id AS route_id, t_trip_id AS trip_id, t_trip_start_date AS trip_start_date,
+             stop_sequence, arrival_time,
+             arrival_time - lag(arrival_time) OVER (PARTITION BY stop_id, t_route_id
+                 ORDER BY arrival_time, t_trip_id, t_trip_start_date, stop_sequence) AS headway_s
+      FROM f WHERE stop_id <> '' AND t_route_id <> '')
+SELECT * FROM h WHERE headway_s IS NOT NULL
+"""
+
+TRIP_DELAY_TREND_SQL = ARRIVAL_ROWS_SQL + """,
+c AS (SELECT trip_id, trip_start_date, cycle_id, current_delay
+      FROM (SELECT t_trip_id AS trip_id, t_trip_start_date AS trip_start_date, cycle_id,
+                   arrival_delay AS current_delay,
+                   row_number() OVER (PARTITION BY t_trip_id, t_trip_start_date, cycle_id
+                                      ORDER BY stop_sequence NULLS LAST, oid) AS rn
+            FROM a WHERE t_trip_id IS NOT NULL AND t_trip_start_date IS NOT NULL) WHERE rn = 1)
+SELECT trip_id, trip_start_date, cycle_id, current_delay,
+       current_delay - lag(current_delay) OVER (PARTITION BY trip_id, trip_start_date ORDER BY cycle_id) AS change
+FROM c
+"""
+
+DWELL_TIMES_SQL = """
+WITH s AS (SELECT DISTINCT * FROM stop_history)
+SELECT stop_id, count(*) AS n_rows, avg(departure_time - arrival_time) AS mean_dwell,
+       max(departure_time - arrival_time) AS max_dwell
+FROM s WHERE arrival_time <> 0 AND departure_time <> 0 AND stop_id <> '' GROUP BY 1
+"""
+
+SEGMENT_TRAVEL_TIMES_SQL = """
+WITH s AS (SELECT DISTINCT * FROM stop_history WHERE arrival_time <> 0 AND stop_id <> '')
+SELECT a.stop_id AS from_stop, b.stop_id AS to_stop, count(*) AS n_segments,
+       avg(b.arrival_time - a.arrival_time) AS mean_travel_s, min(b.arrival_time - a.arrival_time) AS min_travel_s
+FROM s a JOIN s b ON a.trip_update_id = b.trip_update_id AND b.stop_sequence = a.stop_sequence + 1
+GROUP BY 1, 2
+"""

@@ -40,3 +40,26 @@ def load_log_summary(logs: DataFrame) -> DataFrame:
         F.max(F.col("message").startswith("Warning: feed version has changed")).alias("version_warning"),
         F.max(F.col("level") == "ERROR").alias("failed"),
         F.max(F.col("message").startswith("Closing session")).alias("finished"))
+
+
+# Reference SQL (DuckDB) for load_log_summary; the tests compare against it.
+LOAD_LOG_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM load_logs),
+p AS (SELECT log_name, line_no,
+             strptime(regexp_extract(line, '^(\\d{2}/\\d{2}/\\d{4} \\d{2}:\\d{2}:\\d{2}) - ', 1),
+                      '%d/%m/%Y %H:%M:%S') AS ts,
+             regexp_extract(line, '^[^-]+ - ([A-Za-z]+):', 1) AS level,
+             regexp_extract(line, '^[^-]+ - [A-Za-z]+:(.*)$', 1) AS message
+      FROM d)
+SELECT log_name, arg_min(ts, line_no) AS started_at,
+       CAST(arg_max(regexp_extract(message, '^Adding (\\d+) trip updates', 1), line_no)
+            FILTER (WHERE regexp_matches(message, '^Adding \\d+ trip updates')) AS INTEGER) AS n_trips,
+       CAST(arg_max(regexp_extract(message, '^Adding (\\d+) alerts', 1), line_no)
+            FILTER (WHERE regexp_matches(message, '^Adding \\d+ alerts')) AS INTEGER) AS n_alerts,
+       CAST(arg_max(regexp_extract(message, '^Adding (\\d+) vehicle', 1), line_no)
+            FILTER (WHERE regexp_matches(message, '^Adding \\d+ vehicle')) AS INTEGER) AS n_vehicles,
+       bool_or(starts_with(message, 'Warning: feed version has changed')) AS version_warning,
+       bool_or(level = 'ERROR') AS failed,
+       bool_or(starts_with(message, 'Closing session')) AS finished
+FROM p GROUP BY 1
+"""

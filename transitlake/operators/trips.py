@@ -182,3 +182,98 @@ def trip_vehicle_asof(trips: DataFrame, positions: DataFrame, bucket_s: int = 36
                     (ntz_epoch("ts") - ntz_epoch(F.col("last_pos.ts"))).alias("lag_s"),
                     F.col("last_pos.lat").alias("position_latitude"),
                     F.col("last_pos.lon").alias("position_longitude")))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above; the tests compare against it.
+# ---------------------------------------------------------------------------
+
+TRIP_STOPS_JOIN_SQL = """
+SELECT t.oid AS trip_oid, t.trip_id, t.route_id, t.cycle_id, s.oid AS stop_oid, s.stop_sequence, s.stop_id,
+       s.arrival_delay, s.arrival_time
+FROM trip_history t LEFT JOIN (SELECT DISTINCT * FROM stop_history) s ON s.trip_update_id = t.oid
+"""
+
+ALERT_TARGETS_JOIN_SQL = """
+SELECT a.oid AS alert_oid, a.id_entity, a.cause, a.effect, a.cycle_id, s.oid AS selector_oid, s.agency_id,
+       s.route_id, s.stop_id, s.trip_id
+FROM alert_history a LEFT JOIN selector_history s ON s.alert_id = a.oid
+"""
+
+LATEST_TRIP_STATE_SQL = """
+WITH l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY trip_id, trip_start_date
+                                                       ORDER BY cycle_id DESC, oid DESC) AS rn
+                          FROM trip_history WHERE trip_id IS NOT NULL AND trip_start_date IS NOT NULL)
+           WHERE rn = 1),
+n AS (SELECT trip_update_id, count(*) AS n FROM (SELECT DISTINCT * FROM stop_history) GROUP BY 1)
+SELECT l.trip_id, l.trip_start_date, l.oid, l.cycle_id, l.route_id, l.schedule_relationship, l.vehicle_id,
+       coalesce(n.n, 0) AS n_stops
+FROM l LEFT JOIN n ON n.trip_update_id = l.oid
+"""
+
+TRIP_RELATIONSHIP_DAILY_SQL = """
+SELECT trip_start_date, route_id, schedule_relationship, count(DISTINCT trip_id) AS n_trips
+FROM trip_history
+WHERE trip_id IS NOT NULL AND trip_start_date IS NOT NULL AND route_id IS NOT NULL
+  AND schedule_relationship IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+SERVICE_DAY_SUMMARY_SQL = """
+WITH t AS (SELECT * FROM trip_history WHERE trip_start_date IS NOT NULL),
+n AS (SELECT trip_update_id, count(*) AS n FROM (SELECT DISTINCT * FROM stop_history) GROUP BY 1),
+sr AS (SELECT t.trip_start_date, sum(n.n) AS n_stop_rows FROM t JOIN n ON n.trip_update_id = t.oid GROUP BY 1)
+SELECT t.trip_start_date, count(DISTINCT trip_id) AS n_trips,
+       count(DISTINCT CASE WHEN route_id <> '' THEN route_id END) AS n_routes,
+       count(DISTINCT CASE WHEN vehicle_id <> '' THEN vehicle_id END) AS n_vehicles,
+       coalesce(max(sr.n_stop_rows), 0) AS n_stop_rows,
+       count(DISTINCT CASE WHEN schedule_relationship = 'CANCELED' THEN trip_id END) AS n_canceled
+FROM t LEFT JOIN sr ON sr.trip_start_date = t.trip_start_date GROUP BY 1
+"""
+
+BUSIEST_STOPS_TOPK_SQL = """
+WITH c AS (SELECT t.trip_start_date, s.stop_id, count(DISTINCT t.trip_id) AS n_trips
+           FROM (SELECT DISTINCT * FROM stop_history) s JOIN trip_history t ON s.trip_update_id = t.oid
+           WHERE s.stop_id <> '' AND t.trip_id IS NOT NULL AND t.trip_start_date IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY trip_start_date ORDER BY n_trips DESC, stop_id ASC) AS rank
+      FROM c)
+SELECT trip_start_date, CAST(rank AS INTEGER) AS rank, stop_id, n_trips FROM r WHERE rank <= 10
+"""
+
+STOP_SEQUENCE_GAPS_SQL = """
+WITH g AS (SELECT trip_update_id, count(*) AS n_stops, min(stop_sequence) AS min_seq, max(stop_sequence) AS max_seq,
+                  count(DISTINCT stop_sequence) AS nd
+           FROM (SELECT DISTINCT * FROM stop_history)
+           WHERE stop_sequence IS NOT NULL AND trip_update_id IS NOT NULL GROUP BY 1)
+SELECT trip_update_id, n_stops, min_seq, max_seq, nd < n_stops AS repeated, max_seq - min_seq + 1 > nd AS gapped
+FROM g WHERE nd < n_stops OR max_seq - min_seq + 1 > nd
+"""
+
+ORPHAN_CHILDREN_SQL = """
+SELECT 'stop_history' AS table_name, oid, trip_update_id AS parent_id, cycle_id
+FROM (SELECT DISTINCT * FROM stop_history) s
+WHERE trip_update_id IS NULL OR trip_update_id NOT IN (SELECT oid FROM trip_history)
+UNION ALL
+SELECT 'selector_history', oid, alert_id, cycle_id FROM selector_history
+WHERE alert_id IS NULL OR alert_id NOT IN (SELECT oid FROM alert_history)
+"""
+
+STALE_SNAPSHOTS_SQL = """
+WITH u AS (SELECT 'trip_history' AS table_name, cycle_id, timestamp FROM trip_history
+           UNION ALL SELECT 'alert_history', cycle_id, timestamp FROM alert_history
+           UNION ALL SELECT 'position_history', cycle_id, timestamp FROM position_history),
+m AS (SELECT table_name, cycle_id, min(timestamp) AS timestamp FROM u WHERE timestamp IS NOT NULL GROUP BY 1, 2)
+SELECT table_name, cycle_id, timestamp,
+       CAST(epoch(strptime(CAST(cycle_id AS VARCHAR), '%Y%m%d%H%M%S')) - epoch(timestamp) AS BIGINT) AS lag_seconds
+FROM m WHERE epoch(strptime(CAST(cycle_id AS VARCHAR), '%Y%m%d%H%M%S')) - epoch(timestamp) > 300
+"""
+
+ROUTE_HOUR_ROLLUP_SQL = """
+WITH t AS (SELECT trip_start_date, route_id,
+                  CAST(floor(((epoch(timestamp) + 3600) % 86400) / 3600) AS INTEGER) AS hour, trip_id
+           FROM trip_history WHERE timestamp >= TIMESTAMP '2000-01-01')
+SELECT CAST(CASE grouping(trip_start_date, route_id, hour) WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END
+            AS INTEGER) AS level,
+       trip_start_date, route_id, hour, count(*) AS n_rows, count(DISTINCT trip_id) AS n_trips
+FROM t GROUP BY ROLLUP (trip_start_date, route_id, hour)
+"""
