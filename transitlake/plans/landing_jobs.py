@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from transitlake.operators import checks, flatten
 from transitlake.plans import ingest as I
 from transitlake.sources.landing import decode_feeds, read_feed_files, snapshot_files
-from transitlake.session import job_folder
+from transitlake.session import job_folder, work_root
 
 
 def _listing(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,7 +22,11 @@ def _listing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _feeds(spark: SparkSession, folder: str) -> DataFrame:
-    return decode_feeds(snapshot_files(_listing(spark, folder)))
+    """Decoded current copies, written once to the checkpoint folder: the
+    jobs below read them along several branches, and the protobuf decoder
+    (Python) should run once per snapshot, not once per branch."""
+    work_root(spark)
+    return decode_feeds(snapshot_files(_listing(spark, folder))).checkpoint(eager=True)
 
 
 def feed_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,6 +66,13 @@ def snapshot_files(listing: DataFrame, with_content: bool = True) -> DataFrame:
         *([F.col("content")] if with_content else []),
     ).withColumn("feed_kind", _kind_of(F.col("_name"))).where(
         (F.col("_cycle") != "") & F.col("feed_kind").isNotNull())
+    # Hash-partition on path with an explicit count: the winner aggregate and
+    # join below reuse it, and the decoder downstream gets one task per
+    # partition of snapshots instead of whatever adaptive coalescing would
+    # leave for a few large binary rows.
+    spark = listing.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    parsed = parsed.repartition(n, "path")
 
     winners = (parsed.groupBy("path")
                .agg(F.max(F.struct("modification_time", "file_id")).alias("_w"),
@@ -95,7 +102,6 @@ def _decode_batches(batches, out_schema: pa.Schema, keep: list[str]):
     from transitlake.sources import protobuf_codec as codec
 
     for rb in batches:
-        n = rb.num_rows
         contents = rb.column("content").to_pylist()
         decoded, errors, headers, entities = [], [], [], []
         for c in contents:
@@ -125,7 +131,6 @@ def _decode_batches(batches, out_schema: pa.Schema, keep: list[str]):
             pa.array(entities, type=out_schema.field("entity").type),
         ]
         yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
-        del n
 
 
 def decode_feeds(snapshots: DataFrame) -> DataFrame:
