@@ -263,3 +263,22 @@ def stop_history_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     stops = _t(spark, folder, "stop_history")
     U.dedupe_stop_history(stops).write.mode("overwrite").parquet(out)
     return spark.read.schema(stops.schema).parquet(out)
+
+
+# --- models -------------------------------------------------------------------
+
+def route_delay_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from transitlake.operators import models as M
+
+    return M.route_delay_clusters(_arrivals(spark, folder))
+
+
+def arrival_delay_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit on service dates before 2024-03-07, save the model and its test
+    and baseline errors, and return predictions for the later dates."""
+    from transitlake.operators import models as M
+
+    out = job_folder(spark, "delay-model")
+    pred, report = M.arrival_delay_model(_arrivals(spark, folder), model_path=f"{out}/model")
+    spark.createDataFrame([report]).write.mode("overwrite").json(f"{out}/report")
+    return pred
