@@ -2,11 +2,48 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from transitlake.llm.language_id import identify_languages
+from transitlake.llm.pieces import encode_documents
+from transitlake.llm.simhash import simhash_groups
 from transitlake.llm.url_filter import filter_urls
 
 
+def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{sf_dir}/documents.parquet")
+
+
+def _fold(n: int):
+    """A number from 0 to n-1 that splits documents into folds by their key."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
+
+
+def piece_model() -> str:
+    """The vocabulary file, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def sampled_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encodes every document with a sampled segmentation."""
+    return encode_documents(_documents(spark, sf_dir), piece_model())
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned from two of three folds."""
+    docs = _documents(spark, sf_dir)
+    found = identify_languages(docs, docs.where(_fold(3) != 1))
+    return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score", "rejected")
+
+
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Judges the address of every crawled page."""
     return filter_urls(spark.read.parquet(f"{sf_dir}/pages.parquet"))
+
+
+def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups all documents by near-equal fingerprints."""
+    return simhash_groups(_documents(spark, sf_dir))
