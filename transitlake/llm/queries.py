@@ -7,9 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitlake.llm.decontaminate import find_leaks
+from transitlake.llm.embedding_dedup import embedding_groups
 from transitlake.llm.language_id import identify_languages
+from transitlake.llm.lm_scoring import score_documents
 from transitlake.llm.pieces import encode_documents
 from transitlake.llm.simhash import simhash_groups
+from transitlake.llm.substring_dedup import cut_repeated_passages
+from transitlake.llm.suffix_dedup import cut_repeated_bytes
 from transitlake.llm.url_filter import filter_urls
 
 
@@ -47,3 +52,32 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups all documents by near-equal fingerprints."""
     return simhash_groups(_documents(spark, sf_dir))
+
+
+def model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Scores every document by a language model of six of seven folds."""
+    docs = _documents(spark, sf_dir)
+    found = score_documents(docs, docs.where(_fold(7) != 2))
+    return found.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Finds the benchmark items that documents hold."""
+    return find_leaks(_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without passages of 20 words that stand earlier."""
+    return cut_repeated_passages(_documents(spark, sf_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur again."""
+    return cut_repeated_bytes(_documents(spark, sf_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups all vectors of a label by cosine."""
+    return embedding_groups(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
