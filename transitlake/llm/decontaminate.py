@@ -60,8 +60,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
     Texts become templates, with placeholders for numbers, units and names.  A
     document holds an item if ``window_words`` words of the templates agree and the
     slots are consistent: equal values in the item stand for equal values in the
-    document, and different for different.  ``same_slots`` tells whether any such
-    window has the item's very values; if not, it is a question with new parameters.
+    document, and different for different.  ``same_slots`` tells whether all such
+    windows have the item's very values; if not, it is a question with new parameters.
     An item with fewer words is one window; windows with fewer than MIN_LITERALS
     real words (or half of a shorter item's, three at least) are too common to
     count.  Null and empty texts hold nothing; repeated documents or items give one
@@ -99,4 +99,4 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
     return (filled.join(wanted, ["size", "window"])
             .where((pairs == F.size(F.array_distinct("slots"))) & (pairs == F.size(F.array_distinct("item_slots"))))
             .groupBy("doc_id", "item_id").agg(F.countDistinct("start").alias("n_windows"),
-                                              F.max(F.col("slots") == F.col("item_slots")).alias("same_slots")))
+                                              F.min(F.col("slots") == F.col("item_slots")).alias("same_slots")))
