@@ -3,10 +3,54 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from transitlake.llm.decontaminate import find_leaks
+from transitlake.llm.language_id import identify_languages
+from transitlake.llm.pieces import encode_documents
+from transitlake.llm.queries import piece_model
+from transitlake.llm.simhash import simhash_groups
+from transitlake.llm.substring_dedup import cut_repeated_passages
 from transitlake.session import job_folder
 
-STAGES = []
+
+def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drops texts that have no letters or resemble none of the corpus's languages."""
+    return docs.join(identify_languages(docs, docs).where("rejected").select("doc_id"), "doc_id", "left_anti")
+
+
+def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keeps the document with the smallest doc_id of each near-duplicate group."""
+    return docs.join(simhash_groups(docs).where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
+
+
+def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cuts passages that stand earlier in the corpus.  A document that loses all
+    its words stays, with an empty text."""
+    cut = cut_repeated_passages(docs).select("doc_id", F.col("kept").alias("text"), F.length("kept").cast("bigint").alias("n_chars"))
+    others = docs.drop("text", "n_chars").dropDuplicates(["doc_id"])
+    return cut.join(others, "doc_id").select(docs.columns)
+
+
+def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drops documents that hold a benchmark item."""
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+
+
+def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Encodes the texts for training."""
+    return encode_documents(docs, piece_model())
+
+
+STAGES = [
+    ("language_id", known_languages),
+    ("simhash_dedup", one_of_each_group),
+    ("substring_dedup", without_repeated_passages),
+    ("decontamination", without_benchmark),
+    ("piece_encoding", as_pieces),
+]
+"""Each takes (spark, docs, sf_dir) and works on all that the stage before it kept."""
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
