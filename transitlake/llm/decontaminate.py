@@ -31,9 +31,10 @@ def plain_words(text: Column) -> Column:
 
 def template(plain: Column) -> Column:
     """``plain`` with typed placeholders: words with a digit, units behind a
-    number, and capitalised words."""
-    plain = F.regexp_replace(plain, r"[^ \p{N}]*+\p{N}[^ ]*+", NUMBER)
-    plain = F.regexp_replace(plain, rf"(?<=# )(?i:{'|'.join(sorted(UNITS, key=len, reverse=True))})(?![^ ])", UNIT)
+    number, and capitalised words.  Patterns are tried at word starts only."""
+    plain = F.regexp_replace(plain, r"(?<![^ ])[^ \p{N}]*+\p{N}[^ ]*+", NUMBER)
+    units = F.regexp_replace(plain, rf"(?<=# )(?i:{'|'.join(sorted(UNITS, key=len, reverse=True))})(?![^ ])", UNIT)
+    plain = F.when(F.contains(plain, F.lit(NUMBER)), units).otherwise(plain)
     return F.regexp_replace(plain, r"(?<![^ ])\p{Lu}[^ ]*+", NAME)
 
 
@@ -41,10 +42,15 @@ def _is_slot(word: Column) -> Column:
     return word.isin(NUMBER, UNIT, NAME)
 
 
-def _windows(words: Column, size: int) -> Column:
+def _hashes(words: Column) -> Column:
+    """One hash a word, so that a window is a hash of few numbers."""
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def _windows(hashes: Column, size: int) -> Column:
     """Hashes of all windows of ``size`` words, by start."""
-    starts = F.when(F.size(words) >= size, F.sequence(F.lit(1), F.size(words) - size + 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, size)))
+    starts = F.when(F.size(hashes) >= size, F.sequence(F.lit(1), F.size(hashes) - size + 1)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: F.xxhash64(F.slice(hashes, i, size)))
 
 
 def _slots(plain: Column, words: Column, start: Column, size: Column) -> Column:
@@ -74,7 +80,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
     enough = F.least(F.lit(MIN_LITERALS), F.greatest(F.ceil(F.col("size") / 2), F.lit(3)))
     wanted = (item.withColumn("item_start", F.explode(F.sequence(F.lit(1), F.size("item_words") - F.col("size") + 1)))
               .where(literals >= enough)
-              .select("item_id", "size", F.xxhash64(F.slice("item_words", F.col("item_start"), F.col("size"))).alias("window"),
+              .select("item_id", "size", F.xxhash64(_hashes(F.slice("item_words", F.col("item_start"), F.col("size")))).alias("window"),
                       _slots(F.col("item_plain"), F.col("item_words"), F.col("item_start"), F.col("size")).alias("item_slots")).distinct())
     keys = wanted.select("size", "window").distinct()
     sizes = [r["size"] for r in keys.groupBy("size").agg(F.count("*").alias("n")).orderBy("size").collect()]  # window_words values at most
@@ -83,9 +89,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
     small = keys.count() <= BROADCAST_WINDOWS
 
     texts = docs.select("doc_id", plain_words(F.col("text")).alias("p")).where("p != ''")
-    words = texts.select("doc_id", F.split(template(F.col("p")), " ").alias("words"))
+    hashed = texts.select("doc_id", _hashes(F.split(template(F.col("p")), " ")).alias("words"))
     found = reduce(DataFrame.union, (
-        words.select("doc_id", F.lit(size).alias("size"), F.posexplode(_windows(F.col("words"), size)).alias("start", "window")) for size in sizes))
+        hashed.select("doc_id", F.lit(size).alias("size"), F.posexplode(_windows(F.col("words"), size)).alias("start", "window")) for size in sizes))
     hits = found.join(F.broadcast(keys) if small else keys, ["size", "window"])
 
     # Only now the documents that were hit are read for what their slots hold.

@@ -26,7 +26,7 @@ Units = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 _PLACE = np.uint64(30)  # bits for a place in a block; a text holds less than 2^30 units
 
 RUN = "seed bigint, context bigint, doc_id bigint, first int, more int, lead int"
-PICKS = "array<struct<seed:bigint,first:int,more:int,lead:int,copies:bigint>>"
+PICKS = "array<struct<seed:bigint,first:int,more:int,lead:int,kinds:bigint>>"
 
 
 def byte_units(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -93,18 +93,21 @@ def repeated_runs(docs: DataFrame, units: Units, size: int, anchor: int, path: s
     return docs.sparkSession.read.parquet(path)
 
 
-def run_kinds(runs: DataFrame) -> DataFrame:
+def run_kinds(runs: DataFrame, path: str) -> DataFrame:
     """Runs with equal contexts as one row: ``copies``, the first of them as
-    ``one``, and how many different contexts the anchor has (``kinds``)."""
-    same = runs.groupBy("seed", "context").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "more", "lead")).alias("one"))
+    ``one``, and how many different contexts the anchor has (``kinds``).  Kept at
+    ``path``, so that the join reads plain rows, which Spark can split where very
+    many have one anchor."""
+    runs.groupBy("seed", "context").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "more", "lead")).alias("one")).write.parquet(path)
+    same = runs.sparkSession.read.parquet(path)
     return same.join(same.groupBy("seed").agg(F.count("*").alias("kinds")), "seed")
 
 
 def with_texts(docs: DataFrame, kinds: DataFrame) -> DataFrame:
     """``doc_id, text, picks``: documents with the runs picked from them."""
     picks = kinds.groupBy(F.col("one.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct("seed", "one.first", "one.more", "one.lead", "copies")).cast(PICKS).alias("picks"))
+        F.collect_list(F.struct("seed", "one.first", "one.more", "one.lead", "kinds")).cast(PICKS).alias("picks"))
     return docs.select("doc_id", "text").join(picks, "doc_id")
 
 
@@ -119,7 +122,7 @@ def picked(batch: pa.RecordBatch, offsets: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def picked_windows(texts: DataFrame, units: Units, size: int) -> DataFrame:
-    """``seed, window, doc_id, start, copies``: every window of the picked runs by
+    """``seed, window, doc_id, start``: every window of the picked runs by
     its hash.  Anchor and hash together tell different windows apart."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,10 +134,10 @@ def picked_windows(texts: DataFrame, units: Units, size: int) -> DataFrame:
             at = p["at"][of] + step
             yield pa.RecordBatch.from_arrays(
                 [pa.array(p["seed"][of]), pa.array(SpanHashes(values).of(at, at + size).view(np.int64)),
-                 b["doc_id"].take(pa.array(p["row"][of])), pa.array((p["first"][of] + step).astype(np.int32)), pa.array(p["copies"][of])],
-                ["seed", "window", "doc_id", "start", "copies"])
+                 b["doc_id"].take(pa.array(p["row"][of])), pa.array((p["first"][of] + step).astype(np.int32))],
+                ["seed", "window", "doc_id", "start"])
 
-    return texts.mapInArrow(run, "seed bigint, window bigint, doc_id bigint, start int, copies bigint")
+    return texts.mapInArrow(run, "seed bigint, window bigint, doc_id bigint, start int")
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:

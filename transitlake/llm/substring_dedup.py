@@ -34,7 +34,7 @@ def later_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     spark = docs.sparkSession
     folder = job_folder(spark, "substrings")
     runs = repeated_runs(docs, word_units, min_words, SEED_WORDS, f"{folder}/runs")
-    kinds = run_kinds(runs)
+    kinds = run_kinds(runs, f"{folder}/contexts")
     here = F.struct("doc_id", "first")
     whole = runs.join(kinds.where("copies > 1").select("seed", "context", "one"), ["seed", "context"]).where(
         here != F.struct("one.doc_id", "one.first")).select("doc_id", F.col("first").alias("lo"), (F.col("first") + F.col("more") + min_words).alias("hi"))

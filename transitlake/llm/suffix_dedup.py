@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.llm.arrow_text import SpanHashes, blocks
-from transitlake.llm.repeats import byte_units, covered, picked, picked_windows, repeated_runs, run_kinds, with_spans, with_texts
+from transitlake.llm.arrow_text import SpanHashes, blocks, mix
+from transitlake.llm.repeats import byte_units, covered, picked, repeated_runs, run_kinds, with_spans, with_texts
 from transitlake.session import job_folder, ship_package
 
 MIN_BYTES = 200
@@ -20,7 +20,10 @@ SHALLOW_WORDS = 4
 """Multikey quicksort compares so many 8-byte words behind the anchor before blind tries take over."""
 
 SORTED_UP_TO = 64
-"""Anchors with more different surroundings than this are compared window by window."""
+"""Anchors with more different surroundings than this are compared by hash, all over the cluster."""
+
+STRETCH = 16
+"""So many neighbouring windows are compared as one before single windows are."""
 
 
 def blind_trie_order(texts: list[bytes]) -> list[int]:
@@ -142,36 +145,23 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], rows: int = 20_000) -> Iter
         yield pa.Table.from_batches(held)
 
 
-def repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """``doc_id, lo, hi``: byte spans that also stand anywhere else; their union is
-    all repeats of ``min_bytes`` bytes or more.
-
-    Only suffixes at sampled anchors are sorted (one in about 90), since every
-    repeat of ``min_bytes`` bytes holds an anchor at the same place in both texts.
-    Suffixes with an equal anchor go to one task with the bytes around them, where
-    they are sorted; what neighbours in that order share, and what stands equal
-    before the anchor, gives the repeats.  Runs with equal surroundings are one
-    row there.  Anchors with very many different surroundings, such as the edges
-    of a passage that a third of all documents quote, don't go to one task: their
-    windows are counted by hash all over the cluster.
-    """
-    spark = docs.sparkSession
-    folder = job_folder(spark, "suffixes")
-    runs = repeated_runs(docs, byte_units, min_bytes, ANCHOR_BYTES, f"{folder}/runs")
-    kinds = run_kinds(runs)
-    whole = runs.join(kinds.where("copies > 1").select("seed", "context"), ["seed", "context"]).select(
-        "doc_id", F.col("first").alias("lo"), (F.col("first") + F.col("more") + min_bytes).alias("hi"))
-
-    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bodies(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """The picked runs with their bytes; the anchor stands at ``lead``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in blocks(batches, "text"):
             data, offsets = byte_units(b["text"])
             p, raw = picked(b, offsets), data.tobytes()
             bodies = [raw[a:z] for a, z in zip(p["at"].tolist(), (p["at"] + p["more"] + min_bytes).tolist())]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(p["seed"]), b["doc_id"].take(pa.array(p["row"])), pa.array(p["first"]), pa.array(p["lead"]), pa.array(bodies, pa.binary())],
-                ["seed", "doc_id", "first", "lead", "body"])
+                [pa.array(p["seed"]), b["doc_id"].take(pa.array(p["row"])), *(pa.array(p[k]) for k in ("first", "lead", "kinds")), pa.array(bodies, pa.binary())],
+                ["seed", "doc_id", "first", "lead", "kinds", "body"])
+
+    return texts.mapInArrow(run, "seed bigint, doc_id bigint, first bigint, lead bigint, kinds bigint, body binary")
+
 
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sorted_matches(bodies: DataFrame, min_bytes: int) -> DataFrame:
+    """Spans that bodies with equal anchors share, by sorting their suffixes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in _whole_groups(batches):
             data, offsets = byte_units(t["body"].combine_chunks().cast(pa.large_binary()))
             row, lo, hi = shared_spans(data, offsets[:-1], offsets[:-1] + t["lead"].to_numpy(), offsets[1:],
@@ -180,16 +170,77 @@ def repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
             ids = t["doc_id"].combine_chunks().take(pa.array(row))
             yield pa.RecordBatch.from_arrays([ids, pa.array((lo + shift).astype(np.int32)), pa.array((hi + shift).astype(np.int32))], ["doc_id", "lo", "hi"])
 
-    few = with_texts(docs, kinds.where(f"kinds between 2 and {SORTED_UP_TO}")).mapInArrow(
-        surroundings, "seed bigint, doc_id bigint, first bigint, lead bigint, body binary")
-    partly = few.repartition("seed").sortWithinPartitions("seed").mapInArrow(match, "doc_id bigint, lo int, hi int")
+    return bodies.repartition("seed").sortWithinPartitions("seed").mapInArrow(run, "doc_id bigint, lo int, hi int")
+
+
+def _hashed_matches(bodies: DataFrame, min_bytes: int, path: str) -> DataFrame:
+    """The same by hashes, for anchors with very many different surroundings.
 
-    picked_windows(with_texts(docs, kinds.where(f"kinds > {SORTED_UP_TO}")), byte_units, min_bytes).write.parquet(f"{folder}/windows")
-    windows = spark.read.parquet(f"{folder}/windows")
+    Windows are taken in stretches, cut at fixed distances from the anchor.  A
+    stretch that occurs again is settled as a whole; of each kind of stretch, one
+    goes on to be compared window by window where its place has several kinds.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in blocks(batches, "body"):
+            data, offsets = byte_units(b["body"])
+            if not len(data):
+                continue
+            lead = b["lead"].to_numpy()
+            n = np.diff(offsets) - min_bytes + 1  # windows of each body
+            row = np.repeat(np.arange(len(n)), n)
+            step = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+            place = (step - lead[row]) // STRETCH
+            new = np.flatnonzero(np.append(True, (np.diff(row) != 0) | (np.diff(place) != 0)))
+            last = np.append(new[1:], len(row)) - 1
+            hashes, at = SpanHashes(data), offsets[row] + step
+            whole = hashes.of(at[new], at[last] + min_bytes) + mix((step[new] - lead[row[new]]).astype(np.uint64))
+            yield pa.RecordBatch.from_arrays(
+                [b["seed"].take(pa.array(row[new])), pa.array(place[new]), pa.array(whole.view(np.int64)), b["doc_id"].take(pa.array(row[new])),
+                 pa.array((b["first"].to_numpy()[row[new]] + step[new]).astype(np.int32)),
+                 pa.ListArray.from_arrays(pa.array(np.append(new, len(row)).astype(np.int32)), pa.array(hashes.of(at, at + min_bytes).view(np.int64)))],
+                ["seed", "place", "whole", "doc_id", "start", "windows"])
+
+    bodies.mapInArrow(run, "seed bigint, place bigint, whole bigint, doc_id bigint, start int, windows array<bigint>").write.parquet(f"{path}/stretches")
+    spark = bodies.sparkSession
+    stretches = spark.read.parquet(f"{path}/stretches")
+    key = ["seed", "place", "whole"]
+    stretches.groupBy(key).agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "windows")).alias("one")).write.parquet(f"{path}/kinds")
+    kinds = spark.read.parquet(f"{path}/kinds")
+    whole = stretches.join(kinds.where("copies > 1").select(key), key).select(
+        "doc_id", F.col("start").alias("lo"), (F.col("start") + F.size("windows") - 1 + min_bytes).alias("hi"))
+
+    several = kinds.groupBy("seed", "place").agg(F.count("*").alias("n")).where("n > 1").select("seed", "place")
+    windows = kinds.join(several, ["seed", "place"]).select(
+        "seed", "one.doc_id", "one.start", F.posexplode("one.windows").alias("step", "window"))
     again = windows.groupBy("seed", "window").agg(F.count("*").alias("n")).where("n > 1").select("seed", "window")
-    spread = windows.join(again, ["seed", "window"]).select(
-        "doc_id", F.col("start").alias("lo"), (F.col("start") + min_bytes).alias("hi"))
-    return whole.union(partly).union(spread)
+    single = windows.join(again, ["seed", "window"]).select(
+        "doc_id", (F.col("start") + F.col("step")).alias("lo"), (F.col("start") + F.col("step") + min_bytes).alias("hi"))
+    return whole.union(single)
+
+
+def repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """``doc_id, lo, hi``: byte spans that also stand anywhere else; their union is
+    all repeats of ``min_bytes`` bytes or more.
+
+    Only suffixes at sampled anchors are sorted (one in about 90), since every
+    repeat of ``min_bytes`` bytes holds an anchor at the same place in both texts.
+    Suffixes with an equal anchor go to one task with the bytes around them, where
+    they are sorted; what neighbours in that order share, and what stands equal
+    before the anchor, gives the repeats.  Runs with equal surroundings are one
+    row there.  Anchors with very many different surroundings, such as the edges
+    of a passage that a third of all documents quote, don't go to one task: they
+    are compared by hash.
+    """
+    spark = docs.sparkSession
+    folder = job_folder(spark, "suffixes")
+    runs = repeated_runs(docs, byte_units, min_bytes, ANCHOR_BYTES, f"{folder}/runs")
+    kinds = run_kinds(runs, f"{folder}/contexts")
+    whole = runs.join(kinds.where("copies > 1").select("seed", "context"), ["seed", "context"]).select(
+        "doc_id", F.col("first").alias("lo"), (F.col("first") + F.col("more") + min_bytes).alias("hi"))
+    _bodies(with_texts(docs, kinds.where("kinds > 1")), min_bytes).write.parquet(f"{folder}/bodies")
+    bodies = spark.read.parquet(f"{folder}/bodies")
+    return (whole.union(_sorted_matches(bodies.where(F.col("kinds") <= SORTED_UP_TO), min_bytes))
+            .union(_hashed_matches(bodies.where(F.col("kinds") > SORTED_UP_TO), min_bytes, folder)))
 
 
 def cut_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
