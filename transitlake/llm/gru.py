@@ -63,36 +63,49 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
 
 
-def _output(p: dict, v: Vocabulary, h: np.ndarray, token: np.ndarray, grads: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-    """Natural log-probability of each token (of its class for tail tokens) and,
-    with ``grads``, the gradient with respect to the state."""
+def _by_class(v: Vocabulary, token: np.ndarray):
+    """The class of each token, and the places of head words class by class."""
     cls = v.classes(token)
-    logs = _log_softmax(h @ p["class"] + p["class_bias"])
-    out = logs[np.arange(len(token)), cls]
-    back = None
-    if grads is not None:
-        d = np.exp(logs)
-        d[np.arange(len(token)), cls] -= 1
-        grads["class"] += h.T @ d
-        grads["class_bias"] += d.sum(axis=0)
-        back = d @ p["class"].T
-    order = np.argsort(cls, kind="stable")
+    order = np.argsort(cls.astype(np.int16), kind="stable")
     cuts = np.searchsorted(cls[order], np.arange(CLASSES + 1))
-    for c in np.flatnonzero(np.diff(cuts)):
-        at = order[cuts[c] : cuts[c + 1]]
-        within = token[at] - c * v.per_class
-        logs = _log_softmax(h[at] @ p["word"][c].T + p["word_bias"][c])
-        out[at] += logs[np.arange(len(at)), within]
-        if grads is not None:
-            d = np.exp(logs)
-            d[np.arange(len(at)), within] -= 1
-            grads["word"][c] += d.T @ h[at]
-            grads["word_bias"][c] += d.sum(axis=0)
-            back[at] += d @ p["word"][c]
-    return out, back
-
-
-def train(p: dict, v: Vocabulary, texts: np.ndarray, batch: int = 128, rate: float = 0.004) -> dict:
+    return cls, [(c, order[cuts[c] : cuts[c + 1]]) for c in np.flatnonzero(np.diff(cuts))]
+
+
+def _log_share(x: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The log-softmax of one value of each row; overwrites ``x``."""
+    if x.max() > 80:  # exp would overflow
+        x -= x.max(axis=1, keepdims=True)
+    picked = x[np.arange(len(x)), at]
+    return picked - np.log(np.exp(x, out=x).sum(axis=1))
+
+
+def _log_probability(p: dict, v: Vocabulary, h: np.ndarray, token: np.ndarray) -> np.ndarray:
+    """Natural log-probability of each token, of its class for tail tokens."""
+    cls, groups = _by_class(v, token)
+    out = _log_share(h @ p["class"] + p["class_bias"], cls)
+    for c, at in groups:
+        out[at] += _log_share(h[at] @ p["word"][c].T + p["word_bias"][c], token[at] - c * v.per_class)
+    return out
+
+
+def _gradients(p: dict, v: Vocabulary, h: np.ndarray, token: np.ndarray, grads: dict) -> np.ndarray:
+    """Adds the output layers' gradients to ``grads``; returns the states'."""
+    cls, groups = _by_class(v, token)
+    d = np.exp(_log_softmax(h @ p["class"] + p["class_bias"]))
+    d[np.arange(len(token)), cls] -= 1
+    grads["class"] += h.T @ d
+    grads["class_bias"] += d.sum(axis=0)
+    back = d @ p["class"].T
+    for c, at in groups:
+        d = np.exp(_log_softmax(h[at] @ p["word"][c].T + p["word_bias"][c]))
+        d[np.arange(len(at)), token[at] - c * v.per_class] -= 1
+        grads["word"][c] += d.T @ h[at]
+        grads["word_bias"][c] += d.sum(axis=0)
+        back[at] += d @ p["word"][c]
+    return back
+
+
+def train(p: dict, v: Vocabulary, texts: np.ndarray, batch: int = 256, rate: float = 0.006) -> dict:
     """One pass of Adam over rows of tokens (-1 pads), each row starting with the
     token before the first to predict."""
     p = {k: x.copy() for k, x in p.items()}
@@ -113,7 +126,7 @@ def train(p: dict, v: Vocabulary, texts: np.ndarray, batch: int = 128, rate: flo
                 break
             g = {k: np.zeros_like(x) for k, x in p.items()}
             back = np.zeros((*target.shape, HIDDEN), np.float32)
-            back[real] = _output(p, v, np.array(states)[real], target[real], g)[1]
+            back[real] = _gradients(p, v, np.array(states)[real], target[real], g)
             dh = np.zeros_like(h)
             for i in range(len(saved) - 1, -1, -1):
                 before, z, r, new, s = saved[i]
@@ -135,21 +148,23 @@ def train(p: dict, v: Vocabulary, texts: np.ndarray, batch: int = 128, rate: flo
     return p
 
 
-def log_likelihood(p: dict, v: Vocabulary, tokens: np.ndarray, sizes: np.ndarray, window: int = 32) -> np.ndarray:
+def log_likelihood(p: dict, v: Vocabulary, tokens: np.ndarray, sizes: np.ndarray, together: int = 16_384) -> np.ndarray:
     """Log10 probability of whole texts, given end to end with their sizes; each
-    ends with token 0.  The state runs on from window to window of a text."""
+    ends with token 0.  The state runs on from window to window of a text; a window
+    has about ``together`` tokens of all texts that are so long."""
     order = np.argsort(-sizes, kind="stable")
     first, left = (np.cumsum(sizes) - sizes)[order], sizes[order]
     h, last = np.zeros((len(sizes), HIDDEN), np.float32), np.zeros(len(sizes), np.int64)
-    total = np.zeros(len(sizes))
-    for begin in range(0, int(sizes.max(initial=0)), window):
-        states, seen, who = [], [], []
-        for t in range(begin, min(begin + window, int(left[0]))):
+    total, t, longest = np.zeros(len(sizes)), 0, int(sizes.max(initial=0))
+    while t < longest:
+        states, seen, who, count = [], [], [], 0
+        while t < longest and count < together:
             n = int(np.searchsorted(-left, -t, "left"))  # texts longer than t
             h = _step(p, last[:n], h[:n])[0]
             last = tokens[first[:n] + t]
             states.append(h), seen.append(last), who.append(np.arange(n))
-        logs = _output(p, v, np.concatenate(states), np.concatenate(seen))[0]
+            t, count = t + 1, count + n
+        logs = _log_probability(p, v, np.concatenate(states), np.concatenate(seen))
         total += np.bincount(np.concatenate(who), logs, len(sizes))
     out = np.empty(len(sizes))
     out[order] = total / np.log(10)

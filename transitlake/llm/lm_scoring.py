@@ -22,7 +22,7 @@ HEAD_WORDS = 4096
 """Words the network tells apart; all others share classes by their last two bytes."""
 
 TAILS = 16
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 120_000
 """The most frequent tokens, whose counts every task holds.  The counts of all
 others are joined, so this bound changes the cost, never a result."""
 
@@ -76,15 +76,26 @@ class Lexicon:
         """Place of each word among the known ones, else -1, and its network token."""
         known = np.fromiter((self.number.get(w, -1) for w in words), np.int64, len(words))
         token = self.token[known]
-        for i in np.flatnonzero(known < 0):
-            token[i] = self.vocabulary.words + zlib.crc32(words[i][-2:]) % TAILS
+        rare = np.flatnonzero(known < 0)
+        token[rare] = self.vocabulary.words + np.fromiter((zlib.crc32(words[i][-2:]) % TAILS for i in rare.tolist()), np.int64, len(rare))
         return known, token
 
 
 def build_lexicon(counts: DataFrame) -> Lexicon:
-    """At most KNOWN_WORDS tokens come to the driver, none longer than KNOWN_BYTES."""
-    known = counts.where(F.length("token") <= KNOWN_BYTES).orderBy(F.desc("c"), "token").limit(KNOWN_WORDS).collect()
-    known = [(bytes(r["token"]), r["c"]) for r in known]
+    """About KNOWN_WORDS tokens come to the driver at most, none longer than
+    KNOWN_BYTES: those above a frequency that few enough reach.  The frequencies are
+    told apart in steps of 2 %, so their list is short at any size."""
+    short = counts.where(F.length("token") <= KNOWN_BYTES).withColumn("level", F.floor(F.log2("c") * 35))
+    sizes = short.groupBy("level").agg(F.count("*").alias("n")).orderBy(F.desc("level")).collect()
+    total, least = 0, None
+    for r in sizes:
+        total += r["n"]
+        if total > KNOWN_WORDS:
+            break
+        least = r["level"]
+    frequent = F.lit(False) if least is None else F.col("level") >= least
+    known = short.where(frequent | (F.length("token") == 0)).select("token", "c").collect()
+    known = sorted(((bytes(r["token"]), r["c"]) for r in known), key=lambda r: (-r[1], r[0]))
     head = {t for t, _ in sorted(known, key=lambda r: r[0] != b"")[:HEAD_WORDS]}
     sizes = counts.groupBy((F.crc32(F.substring("token", -2, 2)) % TAILS).alias("tail")).agg(
         F.sum(F.col("c") + 1).alias("n")).collect()
