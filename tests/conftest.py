@@ -25,7 +25,7 @@ def spark():
     s.stop()
 
 
-HISTORY = ["trip_history", "stop_history", "position_history", "alert_history", "selector_history", "load_logs"]
+HISTORY = ["trip_history", "stop_history", "position_history", "alert_history", "selector_history", "load_logs", "load_audit"]
 
 
 def duck_rows(folder: str, sql: str):

@@ -1,17 +1,14 @@
 """Iterative and approximate jobs against brute force on small inputs the
-test builds, and the delay model against its baseline on held-out days."""
+test builds."""
 
 import itertools
-import os
 import random
 
-from conftest import data_dir
-
 from transitlake.functions.text import normalize_value
 from transitlake.operators import alerts as A
 from transitlake.operators import models as M
 from transitlake.operators import network as N
-from transitlake.sources.history import arrivals_with_trip
+from transitlake.operators.timetable import reachable_stops
 
 EDGES = [("a", "b", 3), ("b", "c", 1), ("c", "a", 2), ("b", "d", 1), ("e", "f", 5), ("d", "x", 1)]
 
@@ -57,9 +54,53 @@ def test_near_duplicates_against_brute_force(spark):
         assert exp[pair] >= 0.7 and abs(exp[pair] - j) < 1e-12
 
 
-def test_delay_model_beats_or_matches_baseline(spark):
-    folder = os.path.join(data_dir(), "sf0.01")
-    arr = arrivals_with_trip(spark, folder, ["trip_id", "trip_start_date", "route_id", "timestamp"])
+def test_delay_model_learns_the_drift(spark):
+    """Made-up trips whose delay grows by two seconds a stop: predicting no change
+    is off by that much."""
+    rnd, rows = random.Random(3), []
+    for trip in range(400):
+        date, delay = f"2024030{trip % 9 + 1}", rnd.randint(-100, 300)
+        for seq in range(1, 15):
+            rows.append((len(rows), trip, seq, "S", delay + 2 * seq + rnd.randint(-5, 5), date, None))
+    arr = spark.createDataFrame(rows, "oid long, trip_update_id long, stop_sequence long, stop_id string, arrival_delay int, "
+                                      "t_trip_start_date string, t_timestamp timestamp_ntz")
     pred, report = M.arrival_delay_model(arr)
-    assert report["test_mae"] <= report["baseline_mae"] + 1e-9
-    assert pred.count() == M.delay_examples(arr).where("trip_start_date >= '20240307'").count()
+    expected = {r[0]: r[4] for r in rows if r[5] >= "20240307" and r[2] > 1}
+    got = {r.oid: r.predicted_delay for r in pred.collect()}
+    assert got.keys() == expected.keys()
+    error = sum(abs(got[k] - expected[k]) for k in got) / len(got)
+    assert abs(error - report["test_mae"]) < 1e-6 and error < 0.5 * report["baseline_mae"]
+
+
+def _ranks(edges, nodes, damping=0.85):
+    """Dense power iteration, with dangling ranks spread evenly."""
+    rank = {n: 1 / len(nodes) for n in nodes}
+    out = {n: sum(w for a, _, w in edges if a == n) for n in nodes}
+    for _ in range(300):
+        dangling = sum(rank[n] for n in nodes if not out[n])
+        new = {n: (1 - damping + damping * dangling) / len(nodes) for n in nodes}
+        for a, b, w in edges:
+            new[b] += damping * rank[a] * w / out[a]
+        rank = new
+    return rank
+
+
+def test_pagerank_matches_power_iteration(spark):
+    e = spark.createDataFrame(EDGES, "from_stop string, to_stop string, n_observations long")
+    expected = _ranks(EDGES, {x for a, b, _ in EDGES for x in (a, b)})
+    got = {r.stop_id: r["rank"] for r in N.stop_pagerank(e).collect()}
+    assert got.keys() == expected.keys() and all(abs(got[k] - expected[k]) < 1e-8 for k in got)
+    assert N.stop_pagerank(e.limit(0)).collect() == []
+
+
+def test_journeys(spark):
+    """A made-up cycle: C by two rides beats the slow direct one; D's only ride is
+    canceled, E's leaves too early."""
+    start = 1704164640
+    at = lambda s: start + s
+    rows = [(1, 1, "80001", 0, at(10), None), (1, 2, "B", at(100), at(110), None), (2, 1, "B", 0, at(105), None), (2, 2, "C", at(200), 0, None),
+            (3, 1, "80001", 0, at(20), None), (3, 2, "C", at(900), 0, None), (4, 1, "B", 0, at(300), "CANCELED"), (4, 2, "D", at(400), 0, "CANCELED"),
+            (5, 1, "B", 0, at(90), None), (5, 2, "E", at(500), 0, None), (6, None, "C", 0, at(950), None)]
+    stops = spark.createDataFrame([(20240102030400, *r) for r in rows + rows[:2]], "cycle_id long, trip_update_id long, stop_sequence long, stop_id string, "
+                                  "arrival_time long, departure_time long, schedule_relationship string")
+    assert {r.stop_id: (r.earliest_arrival - start, r.travel_s) for r in reachable_stops(stops).collect()} == {"B": (100, 100), "C": (200, 200)}

@@ -47,7 +47,7 @@ def cycle_ranks(cycles: DataFrame) -> DataFrame:
 def alerts_current_state(alerts: DataFrame) -> DataFrame:
     """The current-alerts table after merging every cycle in order.
 
-    Equivalent to applying :func:`merge_cycle` cycle by cycle, computed in one
+    Equivalent to merging cycle by cycle, computed in one
     pass: the final table holds the alerts of the newest cycle with that
     cycle's values; ``first_cycle`` is where the alert's latest unbroken run
     of cycles began (an alert missing from one cycle was deleted and
@@ -71,28 +71,24 @@ def alerts_current_state(alerts: DataFrame) -> DataFrame:
     return vals.join(first, "id_entity").select("id_entity", *MERGE_COLS, "first_cycle", "updated_cycle")
 
 
-def merge_cycle(current: DataFrame, cycle_rows: DataFrame) -> DataFrame:
-    """Merge one cycle's alert rows into the current-alerts table.
+def merge_alerts(current: DataFrame, rows: DataFrame) -> DataFrame:
+    """The current-alerts table after merging the alert rows of newer cycles.
 
-    Inserts new alerts, updates the values of those present, deletes those
-    missing from the cycle.  A cycle not newer than the table's latest merge
-    (a replay) leaves the table unchanged.  ``current`` has the columns of
-    :func:`alerts_current_state`; ``cycle_rows`` are alert history rows of one
-    cycle.
+    Works like merging cycle by cycle: new alerts are inserted, present ones take
+    their new values, those missing from a cycle are deleted, and one that comes
+    back starts anew.  Cycles that the table has seen change nothing.  ``current``
+    has the columns of :func:`alerts_current_state` and may be empty.
     """
-    rows = cycle_rows.where(F.col("id_entity").isNotNull())
-    latest = (rows.groupBy("id_entity", "cycle_id")
-              .agg(F.max_by(F.struct(*MERGE_COLS), F.col("oid")).alias("r"))
-              .select("id_entity", *[F.col(f"r.{c}").alias(c) for c in MERGE_COLS],
-                      F.col("cycle_id").alias("updated_cycle")))
     seen = current.agg(F.max("updated_cycle")).first()[0]
-    newest = latest.agg(F.max("updated_cycle")).first()[0]
-    if newest is None or (seen is not None and newest <= seen):
-        return current  # a replayed or empty cycle changes nothing
-    prev = current.select("id_entity", F.col("first_cycle").alias("_prev_first"))
-    return (latest.join(prev, "id_entity", "left")
-            .select("id_entity", *MERGE_COLS,
-                    F.coalesce("_prev_first", "updated_cycle").alias("first_cycle"), "updated_cycle"))
+    newer = rows if seen is None else rows.where(F.col("cycle_id") > seen)
+    begin = newer.agg(F.min("cycle_id")).first()[0]
+    if begin is None:
+        return current
+    # An alert that was there all along since the first newer cycle keeps its start.
+    before = current.select("id_entity", F.col("first_cycle").alias("_since"))
+    return alerts_current_state(newer).join(before, "id_entity", "left").select(
+        "id_entity", *MERGE_COLS, F.when(F.col("first_cycle") == begin, F.coalesce("_since", "first_cycle"))
+        .otherwise(F.col("first_cycle")).alias("first_cycle"), "updated_cycle")
 
 
 def alert_active_trips(trips: DataFrame, alerts: DataFrame, selectors: DataFrame) -> DataFrame:
@@ -169,8 +165,8 @@ def alert_text_search(alerts: DataFrame, terms: tuple[str, ...] = SEARCH_TERMS)
             .groupBy("id_entity", "term").agg(F.count(F.lit(1)).cast("int").alias("hits")))
 
 
-def alert_text_near_duplicates(alerts: DataFrame, min_jaccard: float = 0.8, num_hashes: int = 128,
-                               band_rows: int = 4, seed: int = 7) -> DataFrame:
+def alert_text_near_duplicates(alerts: DataFrame, min_jaccard: float = 0.8, num_hashes: int = 256,
+                               band_rows: int = 8, seed: int = 7) -> DataFrame:
     """Pairs of distinct alerts whose current descriptions are near copies.
 
     Shingle sets (3 tokens) are compared with MinHash LSH: ``num_hashes``
@@ -178,7 +174,8 @@ def alert_text_near_duplicates(alerts: DataFrame, min_jaccard: float = 0.8, num_
     become candidates, which are verified with their exact Jaccard similarity
     (pairs at or above ``min_jaccard`` are kept).  Identical shingle sets are
     grouped first, so exact copies collapse to one candidate text.  With 32
-    bands of 4 rows a pair at 0.9 is missed with probability below 1e-14.
+    bands of 8 hashes a pair at 0.9 is missed about once in 10^8, and 12 % of
+    pairs at 0.5 become candidates.
     """
     latest = latest_alert_rows(alerts, ["description_text"]).where(F.col("description_text").isNotNull())
     norm = latest.select("id_entity", normalize("description_text").alias("t"))
@@ -242,3 +239,15 @@ JOIN selector_history s ON s.alert_id = a.oid AND s.route_id = t.route_id
 WHERE t.route_id <> '' AND t.timestamp >= TIMESTAMP '2000-01-01'
   AND a.start <= epoch(t.timestamp) AND (a."end" = 0 OR epoch(t.timestamp) < a."end")
 """
+
+ALERTS_CURRENT_SQL = """
+WITH a AS (SELECT * FROM alert_history WHERE id_entity IS NOT NULL),
+c AS (SELECT cycle_id, row_number() OVER (ORDER BY cycle_id) AS rank FROM (SELECT DISTINCT cycle_id FROM a)),
+i AS (SELECT id_entity, cycle_id, rank - row_number() OVER (PARTITION BY id_entity ORDER BY cycle_id) AS island
+      FROM (SELECT DISTINCT id_entity, cycle_id FROM a) JOIN c USING (cycle_id)),
+f AS (SELECT id_entity, min(cycle_id) AS first_cycle, max(cycle_id) AS updated_cycle FROM i GROUP BY id_entity, island)
+SELECT a.id_entity, start, "end", cause, effect, header_text, first_cycle, updated_cycle
+FROM a JOIN f ON a.id_entity = f.id_entity AND a.cycle_id = f.updated_cycle
+WHERE updated_cycle = (SELECT max(cycle_id) FROM a)
+QUALIFY row_number() OVER (PARTITION BY a.id_entity ORDER BY oid DESC) = 1
+"""

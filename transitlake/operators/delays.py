@@ -44,8 +44,7 @@ def stop_delay_hourly(arr: DataFrame) -> DataFrame:
 def final_predictions(arr: DataFrame, extra: list[str]) -> DataFrame:
     """One row per stop visit: the columns ``extra`` of its final prediction."""
     cols = list(dict.fromkeys(["cycle_id", "oid", *extra]))
-    return (arr.where(F.col("t_trip_id").isNotNull() & F.col("t_trip_start_date").isNotNull()
-                      & F.col("stop_sequence").isNotNull())
+    return (arr.where(F.col("t_trip_id").isNotNull() & F.col("t_trip_start_date").isNotNull())
             .groupBy(*VISIT)
             .agg(F.max_by(F.struct(*cols), F.struct("cycle_id", "oid")).alias("f"))
             .select(*VISIT, *[F.col(f"f.{c}").alias(c) for c in cols]))
@@ -130,7 +129,10 @@ def prediction_error_by_horizon(arr: DataFrame, bin_s: int = 300) -> DataFrame:
     fin = final_predictions(arr, ["arrival_time"]).select(
         *VISIT, F.col("oid").alias("f_oid"), F.col("arrival_time").alias("f_time"))
     rows = arr.where(from_2000("t_timestamp"))
-    j = rows.join(fin, VISIT).where(F.col("oid") != F.col("f_oid"))
+    # A missing stop sequence is a visit of its own, so the join is null-safe.
+    rows, fin = rows.alias("r"), fin.alias("f")
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"f.{c}")) for c in VISIT]
+    j = rows.join(fin, same).where(F.col("oid") != F.col("f_oid"))
     horizon = F.col("f_time") - ntz_epoch("t_timestamp")
     err = F.col("arrival_time") - F.col("f_time")
     return (j.select(horizon.alias("h"), err.alias("err")).where(F.col("h") >= 0)
@@ -158,7 +160,7 @@ def headways_at_stop(arr: DataFrame, bucket_s: int = 3600) -> DataFrame:
     """Time between consecutive visits of a route at a stop, from each
     visit's final arrival prediction (first visit of a group has none)."""
     fin = final_predictions(arr, ["stop_id", "t_route_id", "arrival_time"])
-    rows = (fin.where(non_empty("stop_id") & non_empty("t_route_id"))
+    rows = (fin.where(non_empty("stop_id") & non_empty("t_route_id") & F.col("stop_sequence").isNotNull())
             .select("stop_id", F.col("t_route_id").alias("route_id"), F.col("t_trip_id").alias("trip_id"),
                     F.col("t_trip_start_date").alias("trip_start_date"), "stop_sequence", "arrival_time"))
     order = ["arrival_time", "trip_id", "trip_start_date", "stop_sequence"]
@@ -220,8 +222,7 @@ a AS (SELECT s.*, t.trip_id AS t_trip_id, t.trip_start_date AS t_trip_start_date
       FROM s JOIN trip_history t ON s.trip_update_id = t.oid),
 f AS (SELECT * FROM (SELECT a.*, row_number() OVER (PARTITION BY t_trip_id, t_trip_start_date, stop_sequence
                                                     ORDER BY cycle_id DESC, oid DESC) AS rn_final
-                     FROM a WHERE t_trip_id IS NOT NULL AND t_trip_start_date IS NOT NULL
-                       AND stop_sequence IS NOT NULL) WHERE rn_final = 1)
+                     FROM a WHERE t_trip_id IS NOT NULL AND t_trip_start_date IS NOT NULL) WHERE rn_final = 1)
 """
 
 ROUTE_DELAY_DAILY_SQL = ARRIVAL_ROWS_SQL + """
@@ -244,6 +245,16 @@ SELECT t_trip_start_date AS trip_start_date, t_route_id AS route_id, count(*) AS
 FROM f WHERE t_route_id IS NOT NULL GROUP BY 1, 2
 """
 
+PREDICTION_ERROR_BY_HORIZON_SQL = ARRIVAL_ROWS_SQL + """,
+e AS (SELECT a.arrival_time - f.arrival_time AS error, f.arrival_time - epoch(a.t_timestamp) AS horizon
+      FROM a JOIN f ON a.t_trip_id = f.t_trip_id AND a.t_trip_start_date = f.t_trip_start_date
+                   AND a.stop_sequence IS NOT DISTINCT FROM f.stop_sequence
+      WHERE a.oid <> f.oid AND a.t_timestamp >= TIMESTAMP '2000-01-01')
+SELECT CAST(5 * floor(horizon / 300) AS INTEGER) AS horizon_min, count(*) AS n_predictions,
+       avg(abs(error)) AS mean_abs_error, avg(error) AS mean_error
+FROM e WHERE horizon >= 0 GROUP BY 1
+"""
+
 DELAY_PERCENTILES_SQL = ARRIVAL_ROWS_SQL + """,
 r AS (SELECT t_route_id AS route_id, arrival_delay,
              row_number() OVER (PARTITION BY t_route_id ORDER BY arrival_delay) AS rk,
@@ -261,7 +272,7 @@ h AS (SELECT stop_id, t_route_id AS route_id, t_trip_id AS trip_id, t_trip_start
              stop_sequence, arrival_time,
              arrival_time - lag(arrival_time) OVER (PARTITION BY stop_id, t_route_id
                  ORDER BY arrival_time, t_trip_id, t_trip_start_date, stop_sequence) AS headway_s
-      FROM f WHERE stop_id <> '' AND t_route_id <> '')
+      FROM f WHERE stop_id <> '' AND t_route_id <> '' AND stop_sequence IS NOT NULL)
 SELECT * FROM h WHERE headway_s IS NOT NULL
 """
 
@@ -291,3 +302,17 @@ SELECT a.stop_id AS from_stop, b.stop_id AS to_stop, count(*) AS n_segments,
 FROM s a JOIN s b ON a.trip_update_id = b.trip_update_id AND b.stop_sequence = a.stop_sequence + 1
 GROUP BY 1, 2
 """
+
+DELAY_ZSCORE_ANOMALIES_SQL = ARRIVAL_ROWS_SQL + """,
+r AS (SELECT oid, t_route_id AS route_id, arrival_delay,
+             CAST(floor(((arrival_time + 3600) % 86400 + 86400) % 86400 / 3600) AS INTEGER) AS hour FROM a WHERE t_route_id IS NOT NULL),
+g AS (SELECT route_id, hour, avg(arrival_delay) AS mu, stddev_pop(arrival_delay) AS sd FROM r GROUP BY 1, 2)
+SELECT oid, route_id, hour, arrival_delay, (arrival_delay - mu) / sd AS zscore
+FROM r JOIN g USING (route_id, hour) WHERE sd > 0 AND abs(arrival_delay - mu) > 3 * sd
+"""
+
+BUNCHING_EVENTS_SQL = f"""
+SELECT route_id, trip_start_date, count(*) AS n_headways, count(*) FILTER (WHERE headway_s < 60) AS n_bunched,
+       count(*) FILTER (WHERE headway_s < 60) / count(*) AS bunched_share
+FROM ({HEADWAYS_AT_STOP_SQL}) GROUP BY 1, 2
+"""

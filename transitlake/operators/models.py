@@ -7,11 +7,12 @@ import logging
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.functions.columns import local_hour, ntz_epoch
+from transitlake.session import job_folder
 
 log = logging.getLogger(__name__)
 HOURS = list(range(24))
@@ -66,33 +67,34 @@ def _mae(df: DataFrame, pred: str) -> float:
     return df.agg(F.avg(F.abs(F.col(pred) - F.col("label")))).first()[0] or 0.0
 
 
-def arrival_delay_model(arr: DataFrame, split_date: str = "20240307", model_path: str | None = None,
-                        seed: int = 7) -> tuple[DataFrame, dict]:
-    """Fit a gradient-boosted model (absolute loss) on service dates before
-    ``split_date`` and predict every example from later dates.
+def arrival_delay_model(arr: DataFrame, split_date: str = "20240307",
+                        model_path: str | None = None) -> tuple[DataFrame, dict]:
+    """Learn how a delay changes from a trip's current stop to a later one on
+    service dates before ``split_date``, and predict every example after.
 
-    A held-out slice of the training dates decides between the model and the
-    baseline of predicting the current delay; the choice, the test error and
-    the baseline error are returned in ``report`` and the fitted model is
-    saved to ``model_path`` for reuse.
+    The label is the change from the current delay, which grows with the stops in
+    between; how fast may depend on the delay itself, on where the trip is and on
+    the hour.  The Huber loss keeps rare large delays from steering the fit.  The
+    fitted model is saved to ``model_path``; ``report`` holds its error on the
+    later dates and that of predicting no change.  Without training rows the
+    change is 0.
     """
-    ex = delay_examples(arr)
-    assembler = VectorAssembler(inputCols=["c", "s0", "ahead", "hour"], outputCol="features")
-    train = assembler.transform(ex.where(F.col("trip_start_date") < split_date))
-    test = assembler.transform(ex.where(F.col("trip_start_date") >= split_date))
-    fit_part, check_part = train.randomSplit([0.8, 0.2], seed=seed)
-    gbt = GBTRegressor(lossType="absolute", maxIter=40, maxDepth=5, seed=seed, featuresCol="features",
-                       labelCol="label", predictionCol="pred")
-    model = gbt.fit(fit_part)
-    checked = model.transform(check_part)
-    use_model = _mae(checked, "pred") <= _mae(checked.withColumn("pred", F.col("c")), "pred")
-    if use_model:
-        model = gbt.fit(train)
-    if model_path:
-        model.write().overwrite().save(model_path)
-    scored = model.transform(test) if use_model else test.withColumn("pred", F.col("c"))
-    report = {"use_model": use_model,
-              "test_mae": _mae(scored, "pred"),
-              "baseline_mae": _mae(test.withColumn("pred", F.col("c")), "pred")}
+    root = job_folder(arr.sparkSession, "delay-examples")
+    ahead = F.col("ahead")
+    delay_examples(arr).select(
+        "*", (F.col("label") - F.col("c")).alias("change"), (ahead * F.col("c")).alias("ahead_c"),
+        (ahead * F.col("s0")).alias("ahead_s0"), (ahead * F.cos(F.col("hour") * 0.2618)).alias("ahead_cos"),
+        (ahead * F.sin(F.col("hour") * 0.2618)).alias("ahead_sin")).write.parquet(root)
+    ex = VectorAssembler(inputCols=["ahead", "ahead_c", "ahead_s0", "ahead_cos", "ahead_sin"], outputCol="features").transform(
+        arr.sparkSession.read.parquet(root))
+    train, test = ex.where(F.col("trip_start_date") < split_date), ex.where(F.col("trip_start_date") >= split_date)
+    if train.isEmpty():
+        scored = test.withColumn("predicted_delay", F.col("c"))
+    else:
+        model = LinearRegression(loss="huber", regParam=0.001, featuresCol="features", labelCol="change", predictionCol="predicted_change").fit(train)
+        if model_path:
+            model.write().overwrite().save(model_path)
+        scored = model.transform(test).withColumn("predicted_delay", F.col("c") + F.col("predicted_change"))
+    report = {"test_mae": _mae(scored, "predicted_delay"), "baseline_mae": _mae(scored, "c")}
     log.info("arrival delay model: %s", report)
-    return scored.select("oid", F.col("pred").cast("double").alias("predicted_delay")), report
+    return scored.select("oid", "predicted_delay"), report

@@ -8,10 +8,13 @@ DataFrame jobs (joins and aggregates per iteration), with lineage cut by
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.functions.columns import non_empty
+from transitlake.operators.components import connected_components
 from transitlake.operators.delays import consecutive_stop_pairs
 from transitlake.session import work_root
 
@@ -25,92 +28,54 @@ def stop_network_edges(stops: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_observations")))
 
 
-class _Materializer:
-    """Checkpoints each iteration's result into the session's checkpoint
-    folder.  Iterations reference the previous result more than once, so
-    without cutting lineage the plan would double in size every round; the
-    data is one row per stop, so writing it each round is cheap."""
-
-    def __init__(self):
-        self.prev = None
-
-    def __call__(self, df: DataFrame) -> DataFrame:
-        work_root(df.sparkSession)
-        df = df.checkpoint(eager=True)
-        self.prev = df
-        return df
+def _walk(edges: DataFrame, nodes: DataFrame, rank: DataFrame, damping: float, tol: float) -> DataFrame:
+    """``part, stop_id, rank`` after as many steps as the tolerance asks for.
 
-
-def stop_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
-                  max_iter: int = 150) -> DataFrame:
-    """Weighted PageRank of stops.
-
-    Each node passes ``damping`` of its rank along its out-edges in
-    proportion to weight; a node without out-edges spreads it evenly over all
-    nodes; every node also receives ``(1 - damping) / N``.  Power iteration
-    until the L1 change is below ``tol``; each round is one Spark job that
-    also returns the dangling mass for the next round.
+    A dangling stop spreads its rank like the constant share that every stop gets,
+    so the ranks are the solution of ``x = 1/N + damping * P^T x``, scaled to sum 1.
+    A step uses ``x`` once and its error shrinks by ``damping``; so the number of
+    steps is known beforehand, and many of them fit in one job.
     """
-    spark = edges.sparkSession
-    e = edges.select(F.col("from_stop").alias("src"), F.col("to_stop").alias("dst"),
-                     F.col("n_observations").cast("double").alias("w"))
-    out_w = e.groupBy("src").agg(F.sum("w").alias("wsum"))
-    e = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("wsum")).alias("p")).cache()
-    nodes = (e.select(F.col("src").alias("stop_id")).union(e.select(F.col("dst").alias("stop_id")))
-             .distinct().join(out_w.select(F.col("src").alias("stop_id"), F.lit(True).alias("has_out")),
-                              "stop_id", "left")
-             .select("stop_id", F.coalesce("has_out", F.lit(False)).alias("has_out")).cache())
-    n = nodes.count()
-    if n == 0:
-        return spark.createDataFrame([], "stop_id string, rank double")
-    keep = _Materializer()
-    rank = keep(nodes.select("stop_id", "has_out", F.lit(1.0 / n).alias("rank")))
-    dangling = rank.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iter):
-        base = (1.0 - damping) / n + damping * dangling / n
-        contrib = (e.join(rank.select(F.col("stop_id").alias("src"), "rank"), "src")
-                   .groupBy(F.col("dst").alias("stop_id")).agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
-        new = (nodes.join(contrib, "stop_id", "left")
-               .join(rank.select("stop_id", F.col("rank").alias("_old")), "stop_id")
-               .select("stop_id", "has_out", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"),
-                       "_old"))
-        new = keep(new)
-        diff, dangling = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))),
-                                 F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()
-        dangling = dangling or 0.0
-        rank = new.drop("_old")
-        if diff is not None and diff < tol:
-            break
-    return rank.select("stop_id", "rank")
-
-
-def stop_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
-    """Connected components of the undirected stop network.
-
-    Min-label propagation with pointer jumping: every round each node takes
-    the smallest label among itself and its neighbours, then the label of
-    its label; rounds stop when no label changes.  ``component`` is the
-    component's smallest stop id; ``component_size`` its node count.
+    steps = math.ceil(math.log(tol * (1 - damping)) / math.log(damping))
+    for step in range(steps):
+        sent = edges.join(rank, ["part", "src"]).select("part", F.col("dst").alias("src"), (F.col("p") * F.col("x") * damping).alias("x"))
+        rank = nodes.select("part", "src", "share").union(sent).groupBy("part", "src").agg(F.sum("share").alias("x"))
+        if step % 12 == 11:
+            rank = rank.checkpoint()
+    total = rank.groupBy("part").agg(F.sum("x").alias("total"))
+    return rank.join(total, "part").select("part", F.col("src").alias("stop_id"), (F.col("x") / F.col("total")).alias("rank"))
+
+
+def stop_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, part: str | None = None) -> DataFrame:
+    """Weighted PageRank of stops; ranks sum to 1.
+
+    Each stop passes ``damping`` of its rank along its out-edges in proportion to
+    weight; a stop without out-edges spreads it evenly; every stop also receives
+    ``(1 - damping) / N``.  With ``part``, a column of the edges, each of its values
+    is a network of its own, and all are ranked at once.
     """
-    und = (edges.select(F.col("from_stop").alias("a"), F.col("to_stop").alias("b"))
-           .union(edges.select(F.col("to_stop").alias("a"), F.col("from_stop").alias("b")))
-           .distinct().cache())
-    label = und.groupBy("a").agg(F.min("b").alias("m")).select(
-        F.col("a").alias("v"), F.least("m", "a").alias("l"))
-    keep = _Materializer()
-    label = keep(label)
-    for _ in range(max_iter):
-        nb = (und.join(label.select(F.col("v").alias("b"), F.col("l").alias("lb")), "b")
-              .groupBy("a").agg(F.min("lb").alias("m")))
-        step = (label.join(nb.select(F.col("a").alias("v"), "m"), "v", "left")
-                .select("v", F.least("l", F.coalesce("m", "l")).alias("l")))
-        jumped = (step.join(step.select(F.col("v").alias("l"), F.col("l").alias("ll")), "l", "left")
-                  .select("v", F.least("l", F.coalesce("ll", "l")).alias("l")))
-        jumped = keep(jumped.join(label.select("v", F.col("l").alias("old")), "v"))
-        changed = jumped.where(F.col("l") != F.col("old")).limit(1).count()
-        label = jumped.drop("old")
-        if changed == 0:
-            break
-    sizes = label.groupBy("l").agg(F.count(F.lit(1)).alias("component_size"))
-    return (label.join(sizes, "l")
-            .select(F.col("v").alias("stop_id"), F.col("l").alias("component"), "component_size"))
+    work_root(edges.sparkSession)
+    e = edges.select(F.col(part).alias("part") if part else F.lit(0).alias("part"), F.col("from_stop").alias("src"),
+                     F.col("to_stop").alias("dst"), F.col("n_observations").cast("double").alias("w"))
+    e = e.join(e.groupBy("part", "src").agg(F.sum("w").alias("all")), ["part", "src"]).select(
+        "part", "src", "dst", (F.col("w") / F.col("all")).alias("p")).repartition("part", "src").checkpoint()
+    nodes = e.select("part", "src").union(e.select("part", "dst")).distinct()
+    nodes = nodes.join(nodes.groupBy("part").agg((1 / F.count("*")).alias("share")), "part").checkpoint()
+    out = _walk(e, nodes, nodes.withColumnRenamed("share", "x"), damping, tol)
+    return out.withColumnRenamed("part", part) if part else out.drop("part")
+
+
+def stop_components(edges: DataFrame) -> DataFrame:
+    """Connected components of the undirected stop network: ``component`` is the
+    component's smallest stop id, ``component_size`` its number of stops."""
+    label = connected_components(edges, "from_stop", "to_stop")
+    sizes = label.groupBy("component").agg(F.count("*").alias("component_size"))
+    return label.join(sizes, "component").select(F.col("node").alias("stop_id"), "component", "component_size")
+
+
+STOP_NETWORK_EDGES_SQL = """
+WITH s AS (SELECT DISTINCT * FROM stop_history WHERE stop_id <> '')
+SELECT a.stop_id AS from_stop, b.stop_id AS to_stop, count(*) AS n_observations
+FROM s a JOIN s b ON a.trip_update_id = b.trip_update_id AND b.stop_sequence = a.stop_sequence + 1 AND a.stop_id <> b.stop_id
+GROUP BY 1, 2
+"""

@@ -147,10 +147,13 @@ def trip_vehicle_consistency(trips: DataFrame, positions: DataFrame) -> DataFram
               F.array_sort(F.collect_set(veh)).alias("tv")))
     p = (positions.where(non_empty("trip_id")).groupBy(*key)
          .agg(F.array_sort(F.collect_set(veh)).alias("pv")))
-    j = t.withColumn("_t", F.lit(True)).join(p.withColumn("_p", F.lit(True)), key, "full")
-    issue = (F.when(F.col("_p").isNull() & (F.col("live") == 1), "no_position")
-             .when(F.col("_t").isNull(), "no_trip")
-             .when(F.col("_t") & F.col("_p") & ~F.col("tv").eqNullSafe(F.col("pv")), "vehicle_mismatch"))
+    # Grouping, unlike a join, takes a missing start date for equal to another.
+    none = F.lit(None).cast("array<string>")
+    j = (t.withColumn("pv", none).unionByName(p.withColumns({"live": F.lit(None).cast("int"), "tv": none}))
+         .groupBy(*key).agg(F.max("live").alias("live"), F.max("tv").alias("tv"), F.max("pv").alias("pv")))
+    issue = (F.when(F.col("pv").isNull() & (F.col("live") == 1), "no_position")
+             .when(F.col("tv").isNull(), "no_trip")
+             .when(F.col("pv").isNotNull() & (F.col("tv") != F.col("pv")), "vehicle_mismatch"))
     return j.select(*key, issue.alias("issue")).where(F.col("issue").isNotNull())
 
 
@@ -277,3 +280,25 @@ SELECT CAST(CASE grouping(trip_start_date, route_id, hour) WHEN 0 THEN 0 WHEN 1
        trip_start_date, route_id, hour, count(*) AS n_rows, count(DISTINCT trip_id) AS n_trips
 FROM t GROUP BY ROLLUP (trip_start_date, route_id, hour)
 """
+
+TRIP_VEHICLE_CONSISTENCY_SQL = """
+WITH t AS (SELECT cycle_id, trip_id, coalesce(trip_start_date, '-') AS d, bool_or(schedule_relationship IS DISTINCT FROM 'CANCELED') AS live,
+                  list_sort(list(DISTINCT vehicle_id) FILTER (WHERE vehicle_id <> '')) AS v
+           FROM trip_history WHERE trip_id <> '' GROUP BY 1, 2, 3),
+p AS (SELECT cycle_id, trip_id, coalesce(trip_start_date, '-') AS d, list_sort(list(DISTINCT vehicle_id) FILTER (WHERE vehicle_id <> '')) AS v
+      FROM position_history WHERE trip_id <> '' GROUP BY 1, 2, 3)
+SELECT cycle_id, trip_id, nullif(d, '-') AS trip_start_date,
+       CASE WHEN p.c IS NULL THEN 'no_position' WHEN t.c IS NULL THEN 'no_trip' ELSE 'vehicle_mismatch' END AS issue
+FROM (SELECT *, cycle_id AS c FROM t) t FULL JOIN (SELECT *, cycle_id AS c FROM p) p USING (cycle_id, trip_id, d)
+WHERE p.c IS NULL AND live OR t.c IS NULL OR p.c IS NOT NULL AND t.c IS NOT NULL AND t.v IS DISTINCT FROM p.v
+"""
+
+TRIP_VEHICLE_ASOF_SQL = """
+WITH p AS (SELECT DISTINCT oid, vehicle_id, timestamp, position_latitude, position_longitude FROM position_history
+           WHERE vehicle_id <> '' AND timestamp IS NOT NULL AND NOT (position_latitude = 0 AND position_longitude = 0)),
+l AS (SELECT vehicle_id, timestamp, max_by(p, oid) AS p FROM p GROUP BY 1, 2)
+SELECT t.oid AS trip_oid, l.p.oid AS position_oid, epoch(t.timestamp) - epoch(l.p.timestamp) AS lag_s,
+       l.p.position_latitude AS position_latitude, l.p.position_longitude AS position_longitude
+FROM trip_history t ASOF LEFT JOIN l ON t.vehicle_id = l.vehicle_id AND t.timestamp >= l.timestamp
+WHERE t.vehicle_id <> '' AND t.timestamp >= TIMESTAMP '2000-01-01'
+"""

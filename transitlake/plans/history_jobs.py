@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.operators import alerts as A
+from transitlake.operators import audits as AU
 from transitlake.operators import delays as D
 from transitlake.operators import logs as L
 from transitlake.operators import network as N
+from transitlake.operators import timetable as TT
 from transitlake.operators import trips as TR
 from transitlake.operators import vehicles as V
 from transitlake.plans import upkeep as U
@@ -191,8 +193,20 @@ def alert_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     return A.alert_lifecycle(_t(spark, folder, "alert_history"))
 
 
+ALERT_MERGES = (20240304000000, 20240308000000, 99999999999999)
+"""The stored table is merged with the cycles up to each of these in turn."""
+
+
 def alerts_current_merge(spark: SparkSession, folder: str) -> DataFrame:
-    return A.alerts_current_state(_t(spark, folder, "alert_history"))
+    """Keep a stored table of current alerts by merging newer cycles into it, part
+    by part; the last part is merged again, which changes nothing."""
+    root = job_folder(spark, "current-alerts")
+    rows = _t(spark, folder, "alert_history")
+    table = A.alerts_current_state(rows.limit(0))
+    for i, end in enumerate((*ALERT_MERGES, ALERT_MERGES[-1])):
+        A.merge_alerts(table, rows.where(F.col("cycle_id") < end)).write.parquet(f"{root}/version={i}")
+        table = spark.read.parquet(f"{root}/version={i}")
+    return table
 
 
 def alert_active_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,12 +244,34 @@ def stop_components(spark: SparkSession, folder: str) -> DataFrame:
     return N.stop_components(N.stop_network_edges(_stops(spark, folder)))
 
 
+# --- timetable and journeys ---------------------------------------------------
+
+def timetable_from_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    return TT.timetable_from_predictions(_t(spark, folder, "stop_history"), _t(spark, folder, "trip_history"))
+
+
+def transfer_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    return TT.transfer_reliability(_t(spark, folder, "stop_history"), _t(spark, folder, "trip_history"))
+
+
+def reachable_stops(spark: SparkSession, folder: str) -> DataFrame:
+    return TT.reachable_stops(_t(spark, folder, "stop_history"))
+
+
 # --- logs and upkeep ------------------------------------------------------------
 
 def load_log_summary(spark: SparkSession, folder: str) -> DataFrame:
     return L.load_log_summary(_t(spark, folder, "load_logs"))
 
 
+def cycle_load_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return AU.cycle_load_latency(_t(spark, folder, "load_audit"))
+
+
+def history_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return AU.history_reconciliation(*(_t(spark, folder, n) for n in ("load_audit", "trip_history", "alert_history", "position_history")))
+
+
 HISTORY_NAMES = ("trip_history", "stop_history", "alert_history", "selector_history", "position_history")
 RETENTION_AS_OF = dt.datetime(2024, 3, 11)
 
@@ -257,6 +293,16 @@ def retention_expire(spark: SparkSession, folder: str) -> DataFrame:
                  (F.sum("_in") - F.sum("_kept")).cast("bigint").alias("expired_rows")))
 
 
+def history_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Compact the five history tables into one piece per day, twice (the second
+    run must find nothing to do), and report the days."""
+    out = job_folder(spark, "compaction")
+    tables = {n: _t(spark, folder, n) for n in HISTORY_NAMES}
+    for _ in range(2):
+        U.compact(tables, out)
+    return U.compacted_days(spark, out)
+
+
 def stop_history_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """Write the stop history back with one row per oid, and read it back."""
     out = job_folder(spark, "stop_dedupe")

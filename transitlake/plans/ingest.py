@@ -3,72 +3,71 @@ tables -> audit.
 
 Storage layout below a warehouse folder (all Parquet):
 
-``archive/year=/month=/day=/hour=/``  raw bytes of every landed snapshot
-``tables/<table>/cycle_id=<c>/``      the five tables, one partition per cycle
-``violations/cycle_id=<c>/``          constraint violations of each judged cycle
-``audit/cycle_id=<c>/``               one row per judged cycle, written last
-
-Publishing: every table row carries the ``load_id`` of the run that wrote it,
-and the audit row of a cycle names the load that committed it.  Readers go
-through :func:`published`, a semi-join on ``(cycle_id, load_id)`` with the
-committed audit rows, so a load interrupted between table writes, a rejected
-cycle and a replaced older load of the same cycle are all invisible.  A
-retried cycle rewrites only its own partitions (dynamic partition overwrite).
+``archive/year=/month=/day=/hour=/``   raw bytes of every landed snapshot
+``tables/<table>/day=/load_id=/``      the five tables, one folder per day and load
+``violations/day=/load_id=/``          constraint violations that a load found
+``audit/day=/``                        one row per judged cycle, written last
+
+Every write appends; nothing stored is changed.  The newest audit row of a cycle
+names the load that judged it and the file copies that it judged.  Readers go
+through :func:`published`, a semi-join with the committed audit rows, so an
+interrupted load, a rejected cycle and a replaced load stay invisible, and the
+earlier state stays visible until the new audit row is there.
+
+A cycle is loaded when its archived copies differ from those last judged.  This
+one rule covers new cycles, files that arrive later, newer copies of a file, and
+loads that stopped after any step; what is unchanged is not touched again.
 """
 
 from __future__ import annotations
 
 import logging
+import time
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from transitlake import schema as S
 from transitlake.functions.columns import archive_path, cycle_time
 from transitlake.operators import checks, flatten
-from transitlake.sources.landing import decode_feeds, snapshot_files
+from transitlake.sources.landing import decode_feeds, snapshot_files, spread_files
 
 log = logging.getLogger(__name__)
 
-ARCHIVE_SCHEMA = T.StructType([
-    T.StructField("cycle_id", T.LongType()),
-    T.StructField("feed_kind", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("length", T.LongType()),
-    T.StructField("copies", T.IntegerType()),
-    T.StructField("archive_path", T.StringType()),
-    T.StructField("content", T.BinaryType()),
-    T.StructField("archived_by", T.StringType()),
-    T.StructField("year", T.StringType()),
-    T.StructField("month", T.StringType()),
-    T.StructField("day", T.StringType()),
-    T.StructField("hour", T.StringType()),
-])
-
-AUDIT_SCHEMA = T.StructType([
-    T.StructField("status", T.StringType()),
-    T.StructField("load_id", T.StringType()),
-    T.StructField("loaded_at", T.TimestampType()),
-    T.StructField("n_trips", T.IntegerType()),
-    T.StructField("n_alerts", T.IntegerType()),
-    T.StructField("n_vehicles", T.IntegerType()),
-    T.StructField("warnings", T.IntegerType()),
-    T.StructField("errors", T.IntegerType()),
-    T.StructField("cycle_id", T.LongType()),
-])
-
+ARCHIVE_SCHEMA = (
+    "cycle_id bigint, feed_kind string, path string, fetched_at timestamp, file_id bigint, length bigint, copies int, "
+    "archive_path string, content binary, year string, month string, day string, hour string")
+AUDIT_SCHEMA = (
+    "cycle_id bigint, status string, n_trips int, n_alerts int, n_vehicles int, warnings int, errors int, "
+    "judged string, load_id string, loaded_at timestamp, day int")
+VIOLATION_SCHEMA = (
+    "cycle_id bigint, feed_kind string, table_name string, entity_pos int, child_pos int, column_name string, rule string")
 AUDIT_COLUMNS = ["cycle_id", "status", "n_trips", "n_alerts", "n_vehicles", "warnings", "errors"]
 
+_HOUR = "concat(year, month, day, hour)"
+_DAY = "cast(cycle_id div 1000000 as int)"
+
+
+def _path(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A stored table with its declared schema; no rows while it has no folder."""
+    fs, p = _path(spark, path)
+    return spark.read.schema(schema).parquet(path) if fs.exists(p) else spark.createDataFrame([], schema)
+
+
+def table_schemas(spark: SparkSession) -> dict[str, T.StructType]:
+    """The declared schemas of the five tables, as flattening defines them."""
+    feeds = spark.createDataFrame([], T.StructType([
+        T.StructField("cycle_id", T.LongType()), T.StructField("feed_kind", T.StringType()), *S.DECODED_FIELDS]))
+    return {name: t.schema for name, t in flatten.flatten_all(feeds).items()}
 
 
 # ---------------------------------------------------------------------------
@@ -100,203 +99,193 @@ def cycle_audit(feeds: DataFrame, violations: DataFrame) -> DataFrame:
                     "warnings", F.col("errors").cast("int").alias("errors"))
 
 
-def judge(listing: DataFrame, lang: str = "it") -> tuple[DataFrame, DataFrame, dict[str, DataFrame], DataFrame]:
-    """Decode, flatten and validate landed snapshots without writing anything.
-
-    Returns ``(feeds, violations, tables, audit)``.  Useful for analytics over
-    the landing area; the load job itself is :func:`ingest`.
-    """
-    feeds = decode_feeds(snapshot_files(listing))
-    tables = flatten.flatten_all(feeds, lang)
-    violations = checks.constraint_violations(feeds, tables)
-    return feeds, violations, tables, cycle_audit(feeds, violations)
+# ---------------------------------------------------------------------------
+# The archive
+# ---------------------------------------------------------------------------
 
+def _hours(snapshots: DataFrame) -> Column:
+    """A filter for the archive folders that the snapshots belong to; one value
+    per hour comes to the driver."""
+    hours = [r[0] for r in snapshots.select(F.expr("cast(cycle_id div 10000 as string)")).distinct().collect()]
+    return F.expr(_HOUR).isin(hours) if hours else F.lit(False)
 
-def committed_tables(listing: DataFrame, lang: str = "it") -> dict[str, DataFrame]:
-    """The five tables restricted to committed cycles, computed in one pass
-    over the landing area without writing."""
-    _feeds, _v, tables, audit = judge(listing, lang)
-    ok = audit.where(F.col("status") == "committed").select("cycle_id")
-    return {k: v.join(ok, "cycle_id", "left_semi") for k, v in tables.items()}
 
+def read_archive(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The raw archive; one row per archived snapshot copy."""
+    return read_stored(spark, f"{warehouse}/archive", ARCHIVE_SCHEMA)
 
-# ---------------------------------------------------------------------------
-# Writing
-# ---------------------------------------------------------------------------
 
-def archive_snapshots(spark: SparkSession, snapshots: DataFrame, warehouse: str,
-                      load_id: str = "") -> DataFrame:
-    """Append the original bytes of snapshots not yet archived.
+def archive_snapshots(spark: SparkSession, snapshots: DataFrame, warehouse: str, hours: Column | None = None) -> None:
+    """Append the original bytes of snapshot copies not yet archived.
 
     Files are filed under the hour of their cycle time (UTC, from the cycle id,
     so replays are stable) with a stamped name ``<stem>_yyyyMMdd_HHmmss.pb``.
-    Archiving happens before validation, so failed cycles are kept too.
-    Returns the archive rows of the given snapshots.
+    Archiving happens before validation, so failed cycles are kept too.  Only the
+    folders of the snapshots' hours are compared, and an hour's bytes are written
+    by as many tasks as their size asks for.
     """
-    root = f"{warehouse}/archive"
     t = cycle_time("cycle_id")
-    rows = snapshots.select(
-        "cycle_id", "feed_kind", "path", "fetched_at", "length", "copies",
-        archive_path("path", t).alias("archive_path"), "content", F.lit(load_id).alias("archived_by"),
+    key = ["path", "fetched_at", "file_id"]
+    have = read_archive(spark, warehouse).where(_hours(snapshots) if hours is None else hours).select(*key)
+    rows = snapshots.join(have, key, "left_anti").select(
+        "cycle_id", "feed_kind", "path", "fetched_at", "file_id", "length", "copies",
+        archive_path("path", t).alias("archive_path"), "content",
         F.date_format(t, "yyyy").alias("year"), F.date_format(t, "MM").alias("month"),
         F.date_format(t, "dd").alias("day"), F.date_format(t, "HH").alias("hour"))
-    key = ["cycle_id", "feed_kind", "fetched_at"]
-    if _exists(spark, root):
-        have = spark.read.schema(ARCHIVE_SCHEMA).parquet(root).select(*key)
-        rows = rows.join(have, key, "left_anti")
-    (rows.repartition("year", "month", "day", "hour")
-     .write.mode("append").partitionBy("year", "month", "day", "hour").parquet(root))
-    return read_archive(spark, warehouse).join(snapshots.select(*key), key, "left_semi")
-
-
-def read_archive(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The raw archive; one row per archived snapshot copy."""
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{warehouse}/archive")
+    (rows.hint("rebalance", "year", "month", "day", "hour")
+     .write.mode("append").partitionBy("year", "month", "day", "hour").parquet(f"{warehouse}/archive"))
 
 
-def current_archive(spark: SparkSession, warehouse: str) -> DataFrame:
+def current_archive(spark: SparkSession, warehouse: str, hours: Column | None = None) -> DataFrame:
     """Per (cycle, kind) the latest archived copy: the snapshots to load."""
     a = read_archive(spark, warehouse)
-    latest = a.groupBy("cycle_id", "feed_kind").agg(F.max("fetched_at").alias("fetched_at"))
-    return a.join(latest, ["cycle_id", "feed_kind", "fetched_at"], "left_semi")
+    a = a if hours is None else a.where(hours)
+    latest = a.groupBy("cycle_id", "feed_kind").agg(F.max(F.struct("fetched_at", "file_id")).alias("c")).select(
+        "cycle_id", "feed_kind", "c.*")
+    return a.join(latest, ["cycle_id", "feed_kind", "fetched_at", "file_id"], "left_semi")
+
+
+# ---------------------------------------------------------------------------
+# Loading
+# ---------------------------------------------------------------------------
 
+def read_audit(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The newest verdict on each cycle."""
+    a = read_stored(spark, f"{warehouse}/audit", AUDIT_SCHEMA)
+    return a.groupBy("day", "cycle_id").agg(F.max_by(F.struct(*[c for c in a.columns if c not in ("day", "cycle_id")]), "load_id").alias("r")).select(
+        "cycle_id", "r.*", "day")
 
-def read_audit(spark: SparkSession, warehouse: str) -> DataFrame | None:
-    root = f"{warehouse}/audit"
-    if not _exists(spark, root):
-        return None
-    return spark.read.schema(AUDIT_SCHEMA).parquet(root)
 
+def _append(df: DataFrame, path: str, load_id: str) -> None:
+    """One folder per day and load, cut into files by size."""
+    (df.withColumn("day", F.expr(_DAY)).withColumn("load_id", F.lit(load_id)).hint("rebalance", "day")
+     .write.mode("append").partitionBy("day", "load_id").parquet(path))
 
-def _write_partitions(df: DataFrame, path: str) -> None:
-    (df.repartition("cycle_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("cycle_id").parquet(path))
 
+def load_cycles(spark: SparkSession, warehouse: str, hours: Column, cycles: Column | DataFrame, force: bool = False,
+                lang: str = "it", after_load: Callable[[SparkSession, DataFrame], None] | None = None) -> None:
+    """Load archived cycles whose current copies were not judged yet.
 
-def ingest(spark: SparkSession, listing: DataFrame, warehouse: str, lang: str = "it",
-           cycle_range: tuple[int, int] | None = None, force: bool = False, touched_only: bool = False,
+    ``hours`` selects archive folders, ``cycles`` (a condition or a table of
+    ``cycle_id``) the cycles in them; ``force`` also loads those judged before.
+    """
+    load_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"  # sorts by time
+    current = current_archive(spark, warehouse, hours)
+    current = current.where(cycles) if isinstance(cycles, Column) else current.join(cycles, "cycle_id", "left_semi")
+    copy = F.concat_ws("/", "feed_kind", F.unix_micros("fetched_at"), "file_id")
+    todo = current.groupBy("cycle_id").agg(F.array_join(F.array_sort(F.collect_list(copy)), " ").alias("judged"))  # three at most
+    if not force:
+        todo = todo.join(read_audit(spark, warehouse).select("cycle_id", "judged"), ["cycle_id", "judged"], "left_anti")
+
+    staging = f"{warehouse}/staging/{load_id}"
+    try:
+        todo.write.parquet(f"{staging}/cycles")
+        todo = spark.read.parquet(f"{staging}/cycles")
+        if todo.isEmpty():
+            return
+        snapshots = current.join(todo, "cycle_id", "left_semi").select(
+            "cycle_id", "feed_kind", "path", "fetched_at", "length", "copies", "content")
+        decode_feeds(spread_files(snapshots)).write.parquet(f"{staging}/feeds")
+        feeds = spark.read.parquet(f"{staging}/feeds")
+
+        tables = flatten.flatten_all(feeds, lang)
+        checks.constraint_violations(feeds, tables).write.parquet(f"{staging}/violations")
+        violations = spark.read.schema(VIOLATION_SCHEMA).parquet(f"{staging}/violations")
+        _append(violations, f"{warehouse}/violations", load_id)
+        cycle_audit(feeds, violations).join(todo, "cycle_id").write.parquet(f"{staging}/audit")
+        audit = spark.read.parquet(f"{staging}/audit")
+        ok = audit.where("status = 'committed'").select("cycle_id")
+        for name, df in tables.items():
+            _append(df.join(ok, "cycle_id", "left_semi"), f"{warehouse}/tables/{name}", load_id)
+
+        # The audit is written last: only now do these cycles become visible.
+        (audit.select(*AUDIT_COLUMNS, "judged", F.lit(load_id).alias("load_id"), F.current_timestamp().alias("loaded_at"), F.expr(_DAY).alias("day"))
+         .coalesce(1).write.mode("append").partitionBy("day").parquet(f"{warehouse}/audit"))
+        if after_load is not None:
+            try:
+                after_load(spark, ok)
+            except Exception:  # the load is already committed; report and go on
+                log.exception("post-load step failed; the load stays committed")
+    finally:
+        fs, p = _path(spark, staging)
+        fs.delete(p, True)  # made above, in this run
+
+
+def ingest(spark: SparkSession, listing: DataFrame, warehouse: str, lang: str = "it", force: bool = False,
            after_load: Callable[[SparkSession, DataFrame], None] | None = None) -> DataFrame:
-    """Load every landed cycle of ``listing`` into ``warehouse``.
-
-    Steps: archive raw bytes; skip cycles already committed (unless
-    ``force``); decode the current copies from the archive; write decoded
-    snapshots to a staging table (cuts lineage, decodes once); validate;
-    write the five tables for committed cycles; write violations; write the
-    audit rows last.  ``after_load`` runs after the audit is written; its
-    failure is logged and leaves the load committed.
-
-    ``cycle_range`` limits the run to cycles ``lo <= cycle_id <= hi``.
-    ``touched_only`` (streaming) judges only the cycles that received a new
-    file in this run, re-judging them from all their archived files, so a
-    retried batch that brings nothing new changes nothing.
-    Returns the audit rows of the cycles in ``listing`` (and range).
+    """Load every landed cycle of ``listing`` into ``warehouse`` and return the
+    audit rows of its cycles.
+
+    Steps: archive raw bytes; find the cycles with copies not judged yet; decode
+    them from the archive; validate; write the five tables for valid cycles; write
+    the audit last.  Cycles are judged from all their archived files, so it doesn't
+    matter over how many runs these arrive.  ``after_load`` runs after the audit is
+    written; its failure is logged and leaves the load committed.
     """
-    load_id = uuid.uuid4().hex
     snaps = snapshot_files(listing)
-    if cycle_range is not None:
-        lo, hi = cycle_range
-        snaps = snaps.where(F.col("cycle_id").between(lo, hi))
-    archive_snapshots(spark, snaps, warehouse, load_id)
-
-    if touched_only:
-        touched = read_archive(spark, warehouse).where(F.col("archived_by") == load_id).select("cycle_id")
-    else:
-        touched = snaps.select("cycle_id")
-    todo = current_archive(spark, warehouse).join(touched.distinct(), "cycle_id", "left_semi")
-    prior = read_audit(spark, warehouse)
-    if prior is not None and not force and not touched_only:
-        done = prior.where(F.col("status") == "committed").select("cycle_id")
-        todo = todo.join(done, "cycle_id", "left_anti")
-
-    staging = f"{warehouse}/staging/feeds/load_id={load_id}"
-    (decode_feeds(todo.select("cycle_id", "feed_kind", "path", "fetched_at", "length", "copies", "content"))
-     .write.mode("overwrite").parquet(staging))
-    feeds = spark.read.parquet(staging)
-
-    tables = flatten.flatten_all(feeds, lang)
-    violations = checks.constraint_violations(feeds, tables)
-    _write_partitions(violations, f"{warehouse}/violations")
-    violations = spark.read.parquet(f"{warehouse}/violations").join(
-        feeds.select("cycle_id").distinct(), "cycle_id", "left_semi")
-    # stage this run's verdicts (one row per cycle) so later steps reuse them
-    staged_audit = f"{warehouse}/staging/audit/load_id={load_id}"
-    cycle_audit(feeds, violations).write.mode("overwrite").parquet(staged_audit)
-    audit = spark.read.parquet(staged_audit)
-    ok = audit.where(F.col("status") == "committed").select("cycle_id")
-
-    for name, df in tables.items():
-        _write_partitions(df.join(ok, "cycle_id", "left_semi").withColumn("load_id", F.lit(load_id)),
-                          f"{warehouse}/tables/{name}")
-
-    # the audit is written last: only now do this run's cycles become visible
-    _write_partitions(audit.withColumn("load_id", F.lit(load_id))
-                      .withColumn("loaded_at", F.current_timestamp())
-                      .select(*[f.name for f in AUDIT_SCHEMA.fields]),
-                      f"{warehouse}/audit")
-
-    if after_load is not None:
-        try:
-            after_load(spark, ok)
-        except Exception:  # the load is already committed; report and go on
-            log.exception("post-load step failed; the load stays committed")
-
-    result = read_audit(spark, warehouse).join(snaps.select("cycle_id").distinct(), "cycle_id", "left_semi")
-    return result.select(*AUDIT_COLUMNS)
+    cycles = snaps.select("cycle_id").distinct()
+    hours = _hours(cycles)
+    archive_snapshots(spark, snaps, warehouse, hours)
+    load_cycles(spark, warehouse, hours, cycles, force, lang, after_load)
+    return read_audit(spark, warehouse).join(cycles, "cycle_id", "left_semi").select(*AUDIT_COLUMNS)
 
 
-def committed_loads(spark: SparkSession, warehouse: str) -> DataFrame:
-    """``(cycle_id, load_id)`` of every committed cycle."""
-    a = read_audit(spark, warehouse)
-    return a.where(F.col("status") == "committed").select("cycle_id", "load_id")
+def backfill(spark: SparkSession, warehouse: str, first: int, last: int, lang: str = "it") -> None:
+    """Load the archived cycles from ``first`` to ``last`` anew; others stay."""
+    load_cycles(spark, warehouse, F.expr(_HOUR).between(str(first // 10_000), str(last // 10_000)),
+                F.col("cycle_id").between(first, last), force=True, lang=lang)
 
 
-def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame | None:
-    path = f"{warehouse}/tables/{name}"
-    return spark.read.parquet(path) if _exists(spark, path) else None
+# ---------------------------------------------------------------------------
+# Reading what is published
+# ---------------------------------------------------------------------------
+
+def committed_loads(spark: SparkSession, warehouse: str) -> DataFrame:
+    """``(day, cycle_id, load_id)`` of every committed cycle."""
+    return read_audit(spark, warehouse).where("status = 'committed'").select("day", "cycle_id", "load_id")
 
 
-def published(spark: SparkSession, warehouse: str, name: str) -> DataFrame | None:
+def published(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """A table as readers should see it: committed loads only."""
-    t = read_table(spark, warehouse, name)
-    if t is None:
-        return None
-    return t.join(committed_loads(spark, warehouse), ["cycle_id", "load_id"], "left_semi").drop("load_id")
+    schema = T.StructType([*table_schemas(spark)[name].fields, T.StructField("day", T.IntegerType()), T.StructField("load_id", T.StringType())])
+    return read_stored(spark, f"{warehouse}/tables/{name}", schema).join(
+        committed_loads(spark, warehouse), ["day", "cycle_id", "load_id"], "left_semi").drop("day", "load_id")
+
+
+PARENT_KEYS = {"stop_time_updates": ("trip_updates", "trip_update_id"), "entity_selectors": ("alerts", "alert_id")}
+
+
+def retained(spark: SparkSession, warehouse: str, name: str, keep_days: int = 7) -> DataFrame:
+    """A published table without rows that expired: trips, alerts and vehicles whose
+    snapshot time is over ``keep_days`` before the newest committed cycle, and stops
+    and selectors of expired parents.  The row keys start with the cycle and name
+    the parent, so children follow without another look at the tables' times."""
+    newest = committed_loads(spark, warehouse).agg(F.max("cycle_id")).first()[0]
+    rows = published(spark, warehouse, name)
+    if newest is None:
+        return rows
+    since = F.timestamp_add("DAY", F.lit(-keep_days), cycle_time(F.lit(newest)))
+    if name not in PARENT_KEYS:
+        return rows.where(F.col("timestamp") >= since)
+    parent, key = PARENT_KEYS[name]
+    kept = published(spark, warehouse, parent).where(F.col("timestamp") >= since)
+    return rows.join(kept.select(F.col("oid").alias(key)), key, "left_semi")
 
 
-def table_counts(spark: SparkSession, warehouse: str, cycles: DataFrame) -> DataFrame:
+def table_counts(spark: SparkSession, warehouse: str, cycles: DataFrame,
+                 read: Callable[[SparkSession, str, str], DataFrame] = published) -> DataFrame:
     """``(cycle_id, table_name, row_count)`` for the given committed cycles and
     all five tables, 0 where a valid feed gave no rows."""
     grid = cycles.select("cycle_id", F.explode(F.array(*[F.lit(t) for t in S.TABLE_NAMES])).alias("table_name"))
-    counts = None
-    for name in S.TABLE_NAMES:
-        t = published(spark, warehouse, name)
-        if t is None:
-            continue
-        c = (t.join(cycles, "cycle_id", "left_semi").groupBy("cycle_id")
-             .agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(name)))
-        counts = c if counts is None else counts.unionByName(c)
-    out = grid if counts is None else grid.join(counts, ["cycle_id", "table_name"], "left")
-    if counts is None:
-        out = out.withColumn("row_count", F.lit(0))
-    return out.select("cycle_id", "table_name", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint")
-                      .alias("row_count"))
+    counts = reduce(DataFrame.union, (
+        read(spark, warehouse, name).groupBy("cycle_id").agg(F.count("*").alias("row_count")).select("cycle_id", F.lit(name).alias("table_name"), "row_count")
+        for name in S.TABLE_NAMES))
+    return grid.join(counts, ["cycle_id", "table_name"], "left").select(
+        "cycle_id", "table_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
 
 
 def current_cycle_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     """Replace mode: each table's rows in the newest committed cycle, taken
     from the audit (never from the largest cycle of a data table)."""
-    cur = (committed_loads(spark, warehouse).agg(F.max("cycle_id").alias("cycle_id"))
-           .where(F.col("cycle_id").isNotNull()))
-    return table_counts(spark, warehouse, cur).select("table_name", "cycle_id", "row_count")
-
-
-def current_tables(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
-    """Replace mode views: the five tables holding only the newest committed cycle."""
-    cur = committed_loads(spark, warehouse).agg(F.max("cycle_id").alias("cycle_id"))
-    out = {}
-    for name in S.TABLE_NAMES:
-        t = published(spark, warehouse, name)
-        if t is not None:
-            out[name] = t.join(cur, "cycle_id", "left_semi")
-    return out
+    newest = committed_loads(spark, warehouse).agg(F.max("cycle_id").alias("cycle_id")).where("cycle_id is not null")
+    return table_counts(spark, warehouse, newest).select("table_name", "cycle_id", "row_count")

@@ -21,12 +21,17 @@ def _listing(spark: SparkSession, folder: str) -> DataFrame:
     return read_feed_files(spark, f"{folder}/feed_files.parquet")
 
 
+def _decoded(spark: SparkSession, folder: str, *kinds: str) -> DataFrame:
+    """Decoded current copies of the given feed kinds, or of all."""
+    files = snapshot_files(_listing(spark, folder))
+    return decode_feeds(files.where(F.col("feed_kind").isin(*kinds)) if kinds else files)
+
+
 def _feeds(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded current copies, written once to the checkpoint folder: the
-    jobs below read them along several branches, and the protobuf decoder
-    (Python) should run once per snapshot, not once per branch."""
+    """All decoded snapshots, written once to the checkpoint folder, for jobs that
+    read them along several branches: the decoder (Python) runs once per snapshot."""
     work_root(spark)
-    return decode_feeds(snapshot_files(_listing(spark, folder))).checkpoint(eager=True)
+    return _decoded(spark, folder).checkpoint(eager=True)
 
 
 def feed_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,43 +42,43 @@ def feed_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Each snapshot's header and entity count; empty or corrupt files marked."""
-    return checks.feed_decode_report(_feeds(spark, folder))
+    return checks.feed_decode_report(_decoded(spark, folder))
 
 
 def trip_updates_flat(spark: SparkSession, folder: str) -> DataFrame:
-    return flatten.trip_updates(_feeds(spark, folder))
+    return flatten.trip_updates(_decoded(spark, folder, "trips"))
 
 
 def stop_time_updates_flat(spark: SparkSession, folder: str) -> DataFrame:
-    return flatten.stop_time_updates(_feeds(spark, folder))
+    return flatten.stop_time_updates(_decoded(spark, folder, "trips"))
 
 
 def alerts_flat(spark: SparkSession, folder: str) -> DataFrame:
-    return flatten.alerts(_feeds(spark, folder))
+    return flatten.alerts(_decoded(spark, folder, "alerts"))
 
 
 def entity_selectors_flat(spark: SparkSession, folder: str) -> DataFrame:
-    return flatten.entity_selectors(_feeds(spark, folder))
+    return flatten.entity_selectors(_decoded(spark, folder, "alerts"))
 
 
 def vehicle_positions_flat(spark: SparkSession, folder: str) -> DataFrame:
-    return flatten.vehicle_positions(_feeds(spark, folder))
+    return flatten.vehicle_positions(_decoded(spark, folder, "vehicles"))
 
 
 def stop_time_updates_nullable(spark: SparkSession, folder: str) -> DataFrame:
-    return flatten.stop_time_updates_nullable(_feeds(spark, folder))
+    return flatten.stop_time_updates_nullable(_decoded(spark, folder, "trips"))
 
 
 def skipped_stop_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    return flatten.skipped_stop_predictions(_feeds(spark, folder))
+    return flatten.skipped_stop_predictions(_decoded(spark, folder, "trips"))
 
 
 def entity_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.entity_counts(_feeds(spark, folder))
+    return checks.entity_counts(_decoded(spark, folder))
 
 
 def version_check(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.version_check(_feeds(spark, folder))
+    return checks.version_check(_decoded(spark, folder))
 
 
 def cycle_completeness(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +90,7 @@ def constraint_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_entity_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.repeated_entity_ids(_feeds(spark, folder))
+    return checks.repeated_entity_ids(_decoded(spark, folder))
 
 
 def duplicate_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +102,7 @@ def late_landing_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_size_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.snapshot_size_hourly(_feeds(spark, folder))
+    return checks.snapshot_size_hourly(_decoded(spark, folder))
 
 
 def route_arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,6 +120,13 @@ def route_arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
                  F.avg("arrival_delay").alias("mean_arrival_delay")))
 
 
+def _loaded(spark: SparkSession, folder: str, name: str, table: str = "feed_files") -> str:
+    """A fresh warehouse with every landed cycle loaded."""
+    warehouse = job_folder(spark, name)
+    I.ingest(spark, read_feed_files(spark, f"{folder}/{table}.parquet"), warehouse)
+    return warehouse
+
+
 def ingest_cycles(spark: SparkSession, folder: str) -> DataFrame:
     """The whole load job into a fresh warehouse; returns one audit row per cycle."""
     return I.ingest(spark, _listing(spark, folder), job_folder(spark, "ingest"))
@@ -123,35 +135,27 @@ def ingest_cycles(spark: SparkSession, folder: str) -> DataFrame:
 def load_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append mode: rows per committed cycle and table after loading twice
     (the retry must add nothing)."""
-    wh = job_folder(spark, "append")
-    listing = _listing(spark, folder)
-    I.ingest(spark, listing, wh)
-    I.ingest(spark, listing, wh, force=True)
-    ok = I.committed_loads(spark, wh).select("cycle_id")
-    return I.table_counts(spark, wh, ok)
+    wh = _loaded(spark, folder, "append")
+    I.ingest(spark, _listing(spark, folder), wh, force=True)
+    return I.table_counts(spark, wh, I.committed_loads(spark, wh))
 
 
 def load_replace_current(spark: SparkSession, folder: str) -> DataFrame:
     """Replace mode: each table's rows in the newest committed cycle."""
-    wh = job_folder(spark, "replace")
-    I.ingest(spark, _listing(spark, folder), wh)
-    return I.current_cycle_counts(spark, wh)
+    return I.current_cycle_counts(spark, _loaded(spark, folder, "replace"))
 
 
 def publish_cycle(spark: SparkSession, folder: str) -> DataFrame:
     """Visible rows per cycle and table after a load: only committed cycles
     appear, each in all five tables (0 rows for a valid empty feed)."""
-    wh = job_folder(spark, "publish")
-    audit = I.ingest(spark, _listing(spark, folder), wh)
-    ok = audit.where(F.col("status") == "committed").select("cycle_id")
-    return I.table_counts(spark, wh, ok)
+    wh = _loaded(spark, folder, "publish")
+    return I.table_counts(spark, wh, I.committed_loads(spark, wh))
 
 
 def raw_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every snapshot's bytes in hourly folders; list what was archived."""
     wh = job_folder(spark, "archive")
-    snaps = snapshot_files(_listing(spark, folder))
-    I.archive_snapshots(spark, snaps, wh)
+    I.archive_snapshots(spark, snapshot_files(_listing(spark, folder)), wh)
     return I.current_archive(spark, wh).select("cycle_id", "feed_kind", "archive_path", "length")
 
 
@@ -162,9 +166,17 @@ def history_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild one day of cycles from the archive, twice (the second run must
     give the same rows); report rows per committed cycle and table."""
     wh = job_folder(spark, "backfill")
-    listing = _listing(spark, folder)
+    I.archive_snapshots(spark, snapshot_files(_listing(spark, folder)), wh)
     for _ in range(2):
-        I.ingest(spark, listing, wh, cycle_range=HISTORY_BACKFILL_RANGE, force=True)
-    lo, hi = HISTORY_BACKFILL_RANGE
-    ok = I.committed_loads(spark, wh).where(F.col("cycle_id").between(lo, hi)).select("cycle_id")
-    return I.table_counts(spark, wh, ok)
+        I.backfill(spark, wh, *HISTORY_BACKFILL_RANGE)
+    return I.table_counts(spark, wh, I.committed_loads(spark, wh).where(F.col("cycle_id").between(*HISTORY_BACKFILL_RANGE)))
+
+
+def load_on_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """Load days of landed files, then report per committed cycle and table the
+    rows loaded and those not expired after 7 days."""
+    wh = _loaded(spark, folder, "interval", "landing_days")
+    ok = I.committed_loads(spark, wh)
+    loaded = I.table_counts(spark, wh, ok).withColumnRenamed("row_count", "loaded_rows")
+    kept = I.table_counts(spark, wh, ok, I.retained).withColumnRenamed("row_count", "kept_rows")
+    return loaded.join(kept, ["cycle_id", "table_name"])

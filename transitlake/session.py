@@ -9,8 +9,6 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
-_SHIPPED: set[int] = set()
-
 
 def build_session(master: str = "local[*]", app: str = "transitlake",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
@@ -47,8 +45,7 @@ def ship_package(spark: SparkSession) -> None:
     ``addPyFile`` so executors can import the decoder and helpers.
     """
     sc = spark.sparkContext
-    key = id(sc._jsc) if sc._jsc is not None else 0
-    if key in _SHIPPED:
+    if getattr(sc, "_has_transitlake", False):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="transitlake-pyfiles-")
@@ -63,7 +60,7 @@ def ship_package(spark: SparkSession) -> None:
                     rel = os.path.relpath(full, os.path.dirname(pkg_dir))
                     zf.write(full, rel)
     sc.addPyFile(zpath)
-    _SHIPPED.add(key)
+    sc._has_transitlake = True
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -30,6 +30,9 @@ HISTORY_SCHEMAS = {
         "oid BIGINT, agency_id STRING, route_id STRING, route_type INT, stop_id STRING, trip_id STRING, "
         "trip_route_id STRING, trip_start_time STRING, trip_start_date STRING, alert_id BIGINT, "
         "cycle_id BIGINT"),
+    "load_audit": (
+        "audit_id BIGINT, cycle_id BIGINT, status STRING, loaded_at TIMESTAMP, n_trips INT, n_alerts INT, "
+        "n_vehicles INT, warnings INT, errors INT"),
     "load_logs": "line_id BIGINT, log_name STRING, line_no INT, line STRING",
 }
 

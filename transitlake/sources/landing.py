@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from transitlake import schema as S
 from transitlake.session import ship_package
 
+FEED_FILES_SCHEMA = "file_id bigint, path string, modification_time timestamp, length bigint, content binary"
 _CYCLE_RE = r"/cycle_id=([0-9]{14})/([^/]+)$"
 
 
@@ -46,15 +47,21 @@ def _kind_of(name: Column) -> Column:
     return expr
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Deals files out by path with an explicit count, so that decoding gets many
+    tasks instead of what adaptive coalescing leaves for a few large rows; joins
+    and aggregates on the path reuse it."""
+    spark = files.sparkSession
+    return files.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism), "path")
+
+
 def snapshot_files(listing: DataFrame, with_content: bool = True) -> DataFrame:
     """Snapshot current copies: one row per snapshot path.
 
     ``listing`` has ``path, modification_time, length, content`` and optionally
-    ``file_id`` (landing sequence).  Returns ``cycle_id, feed_kind, path,
-    fetched_at, length[, content]`` plus ``copies`` (landed rows of the path).
-
-    The winner per path is found on the narrow columns first and joined back,
-    so file contents are shuffled once and only for the winning copies.
+    ``file_id`` (landing sequence; 0 without).  Returns ``cycle_id, feed_kind,
+    path, fetched_at, file_id, length[, content]`` plus ``copies`` (landed rows of
+    the path).  File contents are shuffled once.
     """
     has_id = "file_id" in listing.columns
     file_id = F.col("file_id") if has_id else F.lit(0).cast("bigint")
@@ -66,13 +73,8 @@ def snapshot_files(listing: DataFrame, with_content: bool = True) -> DataFrame:
         *([F.col("content")] if with_content else []),
     ).withColumn("feed_kind", _kind_of(F.col("_name"))).where(
         (F.col("_cycle") != "") & F.col("feed_kind").isNotNull())
-    # Hash-partition on path with an explicit count: the winner aggregate and
-    # join below reuse it, and the decoder downstream gets one task per
-    # partition of snapshots instead of whatever adaptive coalescing would
-    # leave for a few large binary rows.
-    spark = listing.sparkSession
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    parsed = parsed.repartition(n, "path")
+    if with_content:
+        parsed = spread_files(parsed)
 
     winners = (parsed.groupBy("path")
                .agg(F.max(F.struct("modification_time", "file_id")).alias("_w"),
@@ -82,7 +84,7 @@ def snapshot_files(listing: DataFrame, with_content: bool = True) -> DataFrame:
     cur = parsed.join(winners, "path").where(
         (F.col("modification_time") == F.col("_wm")) & (F.col("file_id") == F.col("_wf")))
     cols = [F.col("_cycle").cast("bigint").alias("cycle_id"), "feed_kind", "path",
-            F.col("modification_time").alias("fetched_at"), "length", "copies"]
+            F.col("modification_time").alias("fetched_at"), "file_id", "length", "copies"]
     if with_content:
         cols.append("content")
     return cur.select(*cols)
@@ -115,7 +117,7 @@ def _decode_batches(batches, out_schema: pa.Schema, keep: list[str]):
                 h, e = codec.to_row(codec.parse(c))
             except Exception as exc:  # a malformed snapshot is reported, not fatal
                 decoded.append(False)
-                errors.append(f"{type(exc).__name__}: {exc}"[:500])
+                errors.append(f"{type(exc).__name__}: {exc}")
                 headers.append(None)
                 entities.append(None)
                 continue
@@ -156,18 +158,5 @@ def decode_feeds(snapshots: DataFrame) -> DataFrame:
 
 
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored binary-file listing (``file_id, path, modification_time,
-    length, content``) with a fixed schema."""
-    schema = T.StructType([
-        T.StructField("file_id", T.LongType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("modification_time", T.TimestampType()),
-        T.StructField("length", T.LongType()),
-        T.StructField("content", T.BinaryType()),
-    ])
-    return spark.read.schema(schema).parquet(path)
-
-
-def decoded_snapshots(listing: DataFrame) -> DataFrame:
-    """Current copies of all snapshots, decoded."""
-    return decode_feeds(snapshot_files(listing, with_content=True))
+    """Read a stored binary-file listing with its fixed schema."""
+    return spark.read.schema(FEED_FILES_SCHEMA).parquet(path)
