@@ -17,7 +17,7 @@ SHARPNESS = 0.8
 """Exponent of the piece probabilities: 0 draws all segmentations alike, large
 values draw the likeliest only."""
 
-CACHED_WORDS = 150_000
+CACHED_WORDS = 60_000
 """Lattices kept by a Python worker; beyond it they are built anew."""
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -209,7 +209,7 @@ def encode_documents(docs: DataFrame, model_file: str, seed: int = 0) -> DataFra
         model = docs.sparkSession.sparkContext.broadcast(f.read())  # one vocabulary file
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in blocks(batches, "text"):
+        for b in blocks(batches, "text", 1 << 20):
             ids = encode(b["text"], b["seed"].to_numpy(zero_copy_only=False).astype(np.int64), model.value)
             same = pc.equal(decode(ids, _lattices(model.value).pieces), b["text"].cast(pa.string()))
             yield pa.RecordBatch.from_arrays([b["doc_id"], ids, pc.list_value_length(ids), same],
