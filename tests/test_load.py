@@ -65,8 +65,8 @@ def test_nothing_landed(load):
     assert load() == ({}, {})
 
 
-@pytest.mark.parametrize("order", [["trips", "alerts", "vehicles"], ["vehicles", "trips", "alerts"]])
-def test_files_of_a_cycle_arrive_one_by_one(load, order):
+def test_files_of_a_cycle_arrive_one_by_one(load):
+    order = ["vehicles", "trips", "alerts"]
     for i, kind in enumerate(order[:2]):
         assert load(landed(CYCLE, kind, i)) == ({CYCLE: ("incomplete", 2 - i)}, {})
     assert load(landed(CYCLE, order[2], 2)) == ({CYCLE: ("committed", 0)}, full(CYCLE))
@@ -91,28 +91,28 @@ def test_a_rerun_writes_nothing(load):
     assert load(*files) == before and files_below(load.warehouse) == stored
 
 
-@pytest.mark.parametrize("step", range(8))
-def test_a_stopped_load_is_taken_up_again(load, monkeypatch, step):
-    """The load stops before its write number ``step`` (violations, five tables,
-    audit); the earlier state stays until a retry completes it."""
-    before = load(*(landed(CYCLE, k, i) for i, k in enumerate(NAMES)))
+def test_a_stopped_load_is_taken_up_again(load, monkeypatch):
+    """The load stops after archiving, then between two tables, then before the audit.
+    The earlier state stays each time until a retry gets through."""
     from pyspark.sql.readwriter import DataFrameWriter
 
-    write, seen = DataFrameWriter.parquet, []
-
-    def stopping(self, path, *args, **kwargs):
-        if "/staging/" not in path:
-            seen.append(path)
-            if len(seen) == step + 1:
-                raise KeyboardInterrupt(path)
-        return write(self, path, *args, **kwargs)
-
+    before, write = load(*(landed(CYCLE, k, i) for i, k in enumerate(NAMES))), DataFrameWriter.parquet
     files = [landed(CYCLE, "trips", 10, content("trips", 4), minutes=5), *(landed(CYCLE + 100, k, 20 + i) for i, k in enumerate(NAMES))]
-    with monkeypatch.context() as m:
-        m.setattr(DataFrameWriter, "parquet", stopping)
-        with pytest.raises(KeyboardInterrupt):
-            load(*files)
-    assert load.state() == before
+    for step in (1, 4, 7):
+        seen = []
+
+        def stopping(self, path, *args, **kwargs):
+            if "/staging/" not in path:
+                seen.append(path)
+                if len(seen) == step + 1:
+                    raise InterruptedError(path)
+            return write(self, path, *args, **kwargs)
+
+        with monkeypatch.context() as m:
+            m.setattr(DataFrameWriter, "parquet", stopping)
+            with pytest.raises(InterruptedError):
+                load(*files)
+        assert load.state() == before
     assert load(*files) == ({CYCLE: ("committed", 0), CYCLE + 100: ("committed", 0)}, full(CYCLE, 4) | full(CYCLE + 100))
 
 

@@ -25,7 +25,7 @@ import logging
 import time
 import uuid
 from collections.abc import Callable
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +63,7 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> D
     return spark.read.schema(schema).parquet(path) if fs.exists(p) else spark.createDataFrame([], schema)
 
 
+@cache
 def table_schemas(spark: SparkSession) -> dict[str, T.StructType]:
     """The declared schemas of the five tables, as flattening defines them."""
     feeds = spark.createDataFrame([], T.StructType([
