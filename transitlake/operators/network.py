@@ -61,7 +61,10 @@ def stop_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, pa
         "part", "src", "dst", (F.col("w") / F.col("all")).alias("p")).repartition("part", "src").checkpoint()
     nodes = e.select("part", "src").union(e.select("part", "dst")).distinct()
     nodes = nodes.join(nodes.groupBy("part").agg((1 / F.count("*")).alias("share")), "part").checkpoint()
-    out = _walk(e, nodes, nodes.withColumnRenamed("share", "x"), damping, tol)
+    if nodes.isEmpty():
+        out = nodes.select("part", F.col("src").alias("stop_id"), F.col("share").alias("rank"))
+    else:
+        out = _walk(e, nodes, nodes.withColumnRenamed("share", "x"), damping, tol)
     return out.withColumnRenamed("part", part) if part else out.drop("part")
 
 
