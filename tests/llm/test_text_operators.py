@@ -155,6 +155,22 @@ def test_language_model_scores(spark, monkeypatch):
     assert sum(r.score for r in held_out) > 0.9 * sum(r.base_score for r in held_out)
 
 
+def test_training_windows_cover_every_token(spark):
+    rng = random.Random(7)
+    rows = [(i, document(rng, "aa", n), None) for i, n in enumerate([1, 62, 63, 64, 65, 127, 128, 1000])] + [(50, None, None), (51, "", None)]
+    docs = frame(spark, rows)
+    lexicon = lm_scoring.build_lexicon(lm_scoring.token_counts(docs))
+    windows = lm_scoring.training_windows(docs, lexicon).collect()
+    got = sorted(tuple(np.frombuffer(r.tokens, np.int16).tolist()) for r in windows)
+    expected = []
+    for _, text, _ in rows:
+        tokens = [0, *lexicon.numbers([*(text or "").encode().split(), b""])[1].tolist()]
+        parts = [tokens[at : at + lm_scoring.WINDOW + 1] for at in range(0, len(tokens) - 1, lm_scoring.WINDOW)]
+        expected += [tuple(p + [-1] * (lm_scoring.WINDOW + 1 - len(p))) for p in parts]
+    assert got == sorted(expected)
+    assert len({r.draw for r in windows}) == len(windows)  # a long text isn't one replica's alone
+
+
 def test_language_model_of_nothing(spark):
     assert lm_scoring.score_documents(frame(spark, []), frame(spark, [])).collect() == []
     one = lm_scoring.score_documents(frame(spark, [(1, "new words", None)]), frame(spark, [])).collect()

@@ -58,9 +58,12 @@ def _step(p: dict, token: np.ndarray, h: np.ndarray) -> tuple:
     return new + z * (h - new), z, r, new, s[:, 2 * HIDDEN :]
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax(x: np.ndarray) -> np.ndarray:
+    """Overwrites ``x``."""
+    x -= x.max(axis=1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(axis=1, keepdims=True)
+    return x
 
 
 def _by_class(v: Vocabulary, token: np.ndarray):
@@ -91,13 +94,13 @@ def _log_probability(p: dict, v: Vocabulary, h: np.ndarray, token: np.ndarray) -
 def _gradients(p: dict, v: Vocabulary, h: np.ndarray, token: np.ndarray, grads: dict) -> np.ndarray:
     """Adds the output layers' gradients to ``grads``; returns the states'."""
     cls, groups = _by_class(v, token)
-    d = np.exp(_log_softmax(h @ p["class"] + p["class_bias"]))
+    d = _softmax(h @ p["class"] + p["class_bias"])
     d[np.arange(len(token)), cls] -= 1
     grads["class"] += h.T @ d
     grads["class_bias"] += d.sum(axis=0)
     back = d @ p["class"].T
     for c, at in groups:
-        d = np.exp(_log_softmax(h[at] @ p["word"][c].T + p["word_bias"][c]))
+        d = _softmax(h[at] @ p["word"][c].T + p["word_bias"][c])
         d[np.arange(len(at)), token[at] - c * v.per_class] -= 1
         grads["word"][c] += d.T @ h[at]
         grads["word_bias"][c] += d.sum(axis=0)
@@ -127,24 +130,35 @@ def train(p: dict, v: Vocabulary, texts: np.ndarray, batch: int = 256, rate: flo
             g = {k: np.zeros_like(x) for k, x in p.items()}
             back = np.zeros((*target.shape, HIDDEN), np.float32)
             back[real] = _gradients(p, v, np.array(states)[real], target[real], g)
-            dh = np.zeros_like(h)
+            dh, inputs = np.zeros_like(h), []
             for i in range(len(saved) - 1, -1, -1):
                 before, z, r, new, s = saved[i]
                 dh = dh + back[i]
                 dn = dh * (1 - z) * (1 - new * new)
                 dx = np.concatenate([dh * (before - new) * z * (1 - z), dn * s * r * (1 - r), dn], axis=1)
                 ds = np.concatenate([dx[:, : 2 * HIDDEN], dn * r], axis=1)
-                np.add.at(g["input"], np.maximum(seen[:, i], 0), dx)
+                inputs.append(dx)
                 g["bias"] += dx.sum(axis=0)
                 g["state"] += before.T @ ds
                 dh = dh * z + ds @ p["state"].T
+            fed = np.maximum(seen[:, len(saved) - 1 :: -1], 0).T.ravel()  # as the errors went back
+            order = np.argsort(fed, kind="stable")
+            first = np.flatnonzero(np.diff(fed[order], prepend=-1))
+            g["input"][fed[order[first]]] = np.add.reduceat(np.concatenate(inputs)[order], first)
             t += 1
-            scale = 1 / real.sum()
-            for k in p:
-                d = g[k] * scale
-                mean[k] += 0.1 * (d - mean[k])
-                square[k] += 0.001 * (d * d - square[k])
-                p[k] -= rate * (mean[k] / (1 - 0.9**t)) / (np.sqrt(square[k] / (1 - 0.999**t)) + 1e-8)
+            scale = np.float32(1 / real.sum())
+            for k, d in g.items():
+                d *= scale
+                mean[k] *= 0.9
+                mean[k] += 0.1 * d
+                d *= d
+                square[k] *= 0.999
+                square[k] += 0.001 * d
+                np.sqrt(square[k], out=d)
+                d += 1e-8 * (1 - 0.999**t) ** 0.5
+                np.divide(mean[k], d, out=d)
+                d *= rate * (1 - 0.999**t) ** 0.5 / (1 - 0.9**t)
+                p[k] -= d
     return p
 
 

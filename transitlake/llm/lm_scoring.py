@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.llm import gru
-from transitlake.llm.arrow_text import LOWER, blocks
+from transitlake.llm.arrow_text import LOWER, blocks, mix
 from transitlake.session import job_folder, ship_package
 
 HEAD_WORDS = 4096
@@ -28,7 +28,7 @@ others are joined, so this bound changes the cost, never a result."""
 
 KNOWN_BYTES = 64
 WINDOW = 64
-"""Tokens that a training document adds to one pass, from a place drawn by its key."""
+"""Training texts are cut into stretches of so many tokens; the last may be shorter."""
 
 WINDOWS_PER_REPLICA = 20_000
 PASSES = 2
@@ -108,25 +108,41 @@ def build_lexicon(counts: DataFrame) -> Lexicon:
     return Lexicon(known, np.maximum(total, 1))
 
 
+def training_windows(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """``draw, tokens``: every text as consecutive windows that cover all its tokens.
+
+    ``tokens`` holds the token before the window, then up to WINDOW tokens, as
+    16-bit numbers padded with -1.  ``draw`` spreads the windows of a text too.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in blocks(batches, "text"):
+            words = _tokens(b["text"])
+            sizes = np.fromiter(map(len, words), np.int64, len(words))
+            token = shared.value.numbers([w for x in words for w in x])[1]
+            count = -(-sizes // WINDOW)
+            text = np.repeat(np.arange(len(words)), count)
+            place = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
+            # Each text ends with token 0, which is also what stands before the next.
+            at = (np.cumsum(sizes) - sizes)[text] + place * WINDOW
+            size = np.minimum(sizes[text] - place * WINDOW, WINDOW)
+            step = np.arange(WINDOW + 1)
+            rows = np.append(0, token)[np.minimum(at[:, None] + step, len(token))]
+            rows = np.where(step <= size[:, None], rows, -1).astype(np.int16)
+            draw = mix(b["draw"].to_numpy().view(np.uint64)[text] + place.astype(np.uint64)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(draw), pa.array([r.tobytes() for r in rows], pa.binary())], ["draw", "tokens"])
+
+    return docs.select("text", F.xxhash64("doc_id").alias("draw")).mapInArrow(run, "draw bigint, tokens binary")
+
+
 def train_model(docs: DataFrame, lexicon: Lexicon, folder: str) -> dict[str, np.ndarray]:
     """Trains replicas on disjoint parts of the corpus and averages them, for a few
-    passes.  Every document takes part in each pass; a replica's share has a fixed
+    passes.  Every token takes part in each pass; a replica's share has a fixed
     size, so more data mean more replicas, not longer tasks."""
     spark = docs.sparkSession
     v = lexicon.vocabulary
-    shared = spark.sparkContext.broadcast(lexicon)
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in blocks(batches, "text"):
-            rows = np.full((b.num_rows, WINDOW + 1), -1, np.int32)
-            for row, words, draw in zip(rows, _tokens(b["text"]), b["draw"].to_pylist()):
-                at = draw % max(1, len(words) - WINDOW + 1)
-                part = ([b""] if at == 0 else words[at - 1 : at]) + words[at : at + WINDOW]
-                row[: len(part)] = shared.value.numbers(part)[1]
-            yield pa.RecordBatch.from_arrays([b["draw"], pa.array([r.tobytes() for r in rows], pa.binary())], ["draw", "tokens"])
-
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)).alias("draw")
-    docs.select("text", draw).mapInArrow(windows, "draw bigint, tokens binary").write.parquet(f"{folder}/windows")
+    training_windows(docs, lexicon).write.parquet(f"{folder}/windows")
     rows = spark.read.parquet(f"{folder}/windows")
     replicas = -(-rows.count() // WINDOWS_PER_REPLICA)
     counts = np.append(lexicon.counts[: v.words], lexicon.tail_sizes)
@@ -136,7 +152,7 @@ def train_model(docs: DataFrame, lexicon: Lexicon, folder: str) -> dict[str, np.
 
         def fit(part: pd.DataFrame) -> pd.DataFrame:
             part = part.sort_values(["draw", "tokens"])
-            texts = np.frombuffer(b"".join(part["tokens"]), np.int32).reshape(len(part), -1)
+            texts = np.frombuffer(b"".join(part["tokens"]), np.int16).reshape(len(part), -1)
             texts = texts[np.random.default_rng(step).permutation(len(texts))]
             done = gru.train(pickle.loads(sent.value), v, texts)
             return pd.DataFrame({"replica": [part["replica"].iloc[0]], "rows": [len(texts)], "model": [pickle.dumps(done)]})
