@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitlake.llm import substring_dedup
 from transitlake.llm.decontaminate import find_leaks
 from transitlake.llm.language_id import identify_languages
 from transitlake.llm.pieces import encode_documents
 from transitlake.llm.queries import piece_model
 from transitlake.llm.simhash import simhash_groups
-from transitlake.llm.substring_dedup import cut_repeated_passages
 from transitlake.session import job_folder
 
 
@@ -26,10 +26,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages that stand earlier in the corpus.  A document that loses all
-    its words stays, with an empty text."""
-    cut = cut_repeated_passages(docs).select("doc_id", F.col("kept").alias("text"), F.length("kept").cast("bigint").alias("n_chars"))
-    others = docs.drop("text", "n_chars").dropDuplicates(["doc_id"])
-    return cut.join(others, "doc_id").select(docs.columns)
+    its words stays, with an empty text; one that loses none stays as it is."""
+    cut = substring_dedup.without_repeated_passages(docs)
+    n_chars = F.when(F.col("n_removed") > 0, F.length("text").cast("bigint")).otherwise(F.col("n_chars"))
+    return cut.withColumn("n_chars", n_chars).select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

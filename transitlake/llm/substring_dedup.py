@@ -10,8 +10,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from transitlake.llm.arrow_text import blocks
+from transitlake.llm.arrow_text import blocks, text_bytes, word_spans
 from transitlake.llm.repeats import covered, picked_windows, repeated_runs, run_kinds, with_spans, with_texts, word_units
 from transitlake.session import job_folder, ship_package
 
@@ -74,3 +75,40 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
 
     return with_spans(docs, later_repeats(docs, min_words)).mapInArrow(
         run, "doc_id bigint, kept string, n_words bigint, n_removed bigint")
+
+
+def without_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``docs`` with the words that ``cut_repeated_passages`` removes cut out of
+    ``text``, and ``n_removed``, their number.
+
+    A passage goes with the white space behind it, at the end of a text with that
+    before it; all else stays as it was, line breaks too.  Rows without a doc_id
+    have no place in the order of documents: they stay whole and remove nothing.
+    """
+    ship_package(docs.sparkSession)
+    spans = later_repeats(docs.where("doc_id is not null"), min_words).groupBy("doc_id").agg(F.collect_list(F.struct("lo", "hi")).alias("spans"))
+    names = docs.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in blocks(batches, "text"):
+            data, offsets = text_bytes(b["text"])
+            starts, ends, row = word_spans(data, offsets)
+            words = np.searchsorted(row, np.arange(b.num_rows + 1))
+            gone = covered(b, words)
+            removed = np.diff(np.append(0, np.cumsum(gone))[words])
+            texts = b["text"].to_pylist()
+            for i in np.flatnonzero(removed).tolist():
+                lo, hi = words[i], words[i + 1]
+                keep = np.flatnonzero(~gone[lo:hi]) + lo
+                # A kept word brings the white space up to the next word, the first word of a text also what stands before it.
+                to = np.append(starts[lo + 1 : hi], offsets[i + 1])[keep - lo]
+                if len(keep) and keep[-1] < hi - 1:
+                    to[-1] = ends[keep[-1]]
+                texts[i] = b"".join(data[x:y].tobytes() for x, y in zip(starts[keep].tolist(), to.tolist())).decode()
+                if len(keep) and keep[0] == lo:
+                    texts[i] = data[offsets[i] : starts[lo]].tobytes().decode() + texts[i]
+            columns = [pa.array(texts, b["text"].type) if n == "text" else b[n] for n in names]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(removed)], [*names, "n_removed"])
+
+    schema = StructType([*docs.schema.fields, StructField("n_removed", LongType())])
+    return docs.join(spans, "doc_id", "left").select(*names, "spans").mapInArrow(run, schema)
