@@ -44,6 +44,17 @@ def test_language_of_held_out_texts(spark):
         assert (by_id[1000 + i].lang_pred == "und") == (not any(c.isalpha() for c in text or ""))
 
 
+def test_unlearned_language_of_the_same_script_is_rejected(spark):
+    rng = random.Random(8)
+    learned = [(i, document(rng, "ab"[i % 2] * 2, rng.randint(3, 200)), "ab"[i % 2] * 2) for i in range(400)]
+    new = [(1000 + i, document(rng, "cc", rng.randint(60, 200)), None) for i in range(50)]
+    new += [(2000 + i, " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(400)), None) for i in range(20)]
+    short = [(3000 + i, document(rng, "ab"[i % 2] * 2, 1), None) for i in range(50)]
+    found = {r.doc_id: r.rejected for r in identify_languages(frame(spark, learned + new + short), frame(spark, learned[:300])).collect()}
+    assert np.mean([found[i] for i, *_ in new]) > 0.95
+    assert np.mean([found[i] for i, *_ in learned[300:] + short]) < 0.02
+
+
 def test_language_without_training(spark):
     found = identify_languages(frame(spark, [(1, "some text", None)]), frame(spark, [])).collect()
     assert [(r.lang_pred, r.score, r.rejected) for r in found] == [("und", 0.0, True)]
