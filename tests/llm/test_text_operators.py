@@ -214,3 +214,13 @@ def test_benchmark_items_are_found(spark):
     assert got == {(10, 1): True, (11, 1): False, (13, 2): False, (15, 3): True}
     assert find_leaks(frame(spark, []), benchmark).collect() == []
     assert find_leaks(frame(spark, rows), benchmark.limit(0)).collect() == []
+
+
+def test_items_with_few_literals_are_found_word_for_word(spark):
+    items = {1: "What is 17 + 25?", 2: "Who wrote Hamlet?", 3: "Which is larger, 45 kg or 100 lb?",
+             4: "NAME THE LARGEST MOON OF THE PLANET SATURN AND THE YEAR IT WAS FOUND", 5: "Yes."}
+    docs = {i: f"they asked: {t} and went on" for i, t in items.items()}
+    docs |= {11: "What is 17 + 26?", 12: "Who wrote Faust?", 13: "Which is larger, 45 kg or 90 lb?", 14: "NAME THE SMALLEST MOON OF ANY PLANET BUT SATURN"}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id bigint, text string")
+    got = {(r.doc_id, r.item_id): (r.n_windows, r.same_slots) for r in find_leaks(frame(spark, [(i, t, None) for i, t in docs.items()]), benchmark).collect()}
+    assert got == {(1, 1): (1, True), (2, 2): (1, True), (3, 3): (1, True), (4, 4): (5, True)}

@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 WINDOW_WORDS = 10
 MIN_LITERALS = 5
-"""A window needs so many words that aren't placeholders to mean anything."""
+"""A window needs so many words that aren't placeholders to be known with other values."""
+
+MIN_COPIED = 2
+"""Windows with fewer literals are found as exact copies, from so many words on: a
+single word says nothing about where it comes from."""
 
 BROADCAST_WINDOWS = 1_000_000
 """Benchmark windows up to this number go to every task (12 bytes each); more are
@@ -68,9 +72,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
     slots are consistent: equal values in the item stand for equal values in the
     document, and different for different.  ``same_slots`` tells whether all such
     windows have the item's very values; if not, it is a question with new parameters.
-    An item with fewer words is one window; windows with fewer than MIN_LITERALS
-    real words (or half of a shorter item's, three at least) are too common to
-    count.  Null and empty texts hold nothing; repeated documents or items give one
+    An item with fewer words is one window.  Windows with fewer than MIN_LITERALS
+    real words (or half of a shorter item's, three at least) are too common as
+    templates: they count where the document has the very same words and values.
+    An item of a single word is never found.  Null and empty texts hold nothing; repeated documents or items give one
     row a pair of ids; other columns are ignored; an empty table gives no rows.
     """
     item = benchmark.select("item_id", plain_words(F.col("text")).alias("p")).where("p != ''").select(
@@ -78,31 +83,36 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
         "size", F.least(F.size("item_words"), F.lit(window_words)))
     literals = F.size(F.filter(F.slice("item_words", F.col("item_start"), F.col("size")), lambda w: ~_is_slot(w)))
     enough = F.least(F.lit(MIN_LITERALS), F.greatest(F.ceil(F.col("size") / 2), F.lit(3)))
+    compared = F.when(F.col("exact"), F.col("item_plain")).otherwise(F.col("item_words"))
+    no_slots = F.array().cast("array<string>")
     wanted = (item.withColumn("item_start", F.explode(F.sequence(F.lit(1), F.size("item_words") - F.col("size") + 1)))
-              .where(literals >= enough)
-              .select("item_id", "size", F.xxhash64(_hashes(F.slice("item_words", F.col("item_start"), F.col("size")))).alias("window"),
-                      _slots(F.col("item_plain"), F.col("item_words"), F.col("item_start"), F.col("size")).alias("item_slots")).distinct())
-    keys = wanted.select("size", "window").distinct()
-    sizes = [r["size"] for r in keys.groupBy("size").agg(F.count("*").alias("n")).orderBy("size").collect()]  # window_words values at most
+              .withColumn("exact", literals < enough).where(~F.col("exact") | (F.col("size") >= MIN_COPIED))
+              .select("item_id", "size", "exact", F.xxhash64(_hashes(F.slice(compared, F.col("item_start"), F.col("size")))).alias("window"),
+                      F.when(F.col("exact"), no_slots).otherwise(
+                          _slots(F.col("item_plain"), F.col("item_words"), F.col("item_start"), F.col("size"))).alias("item_slots")).distinct())
+    keys = wanted.select("size", "exact", "window").distinct()
+    sizes = [(r["size"], r["exact"]) for r in keys.select("size", "exact").distinct().orderBy("size", "exact").collect()]  # two for each size at most
     if not sizes:
-        sizes = [window_words]
+        sizes = [(window_words, False)]
     small = keys.count() <= BROADCAST_WINDOWS
 
     texts = docs.select("doc_id", plain_words(F.col("text")).alias("p")).where("p != ''")
     hashed = texts.select("doc_id", _hashes(F.split(template(F.col("p")), " ")).alias("words"))
+    plain = texts.select("doc_id", _hashes(F.split("p", " ")).alias("words"))
     found = reduce(DataFrame.union, (
-        hashed.select("doc_id", F.lit(size).alias("size"), F.posexplode(_windows(F.col("words"), size)).alias("start", "window")) for size in sizes))
-    hits = found.join(F.broadcast(keys) if small else keys, ["size", "window"])
+        (plain if exact else hashed).select("doc_id", F.lit(size).alias("size"), F.lit(exact).alias("exact"),
+                                            F.posexplode(_windows(F.col("words"), size)).alias("start", "window")) for size, exact in sizes))
+    hits = found.join(F.broadcast(keys) if small else keys, ["size", "exact", "window"])
 
     # Only now the documents that were hit are read for what their slots hold.
-    by_doc = hits.groupBy("doc_id").agg(F.collect_set(F.struct("size", "window", (F.col("start") + 1).alias("start"))).alias("hits"))
+    by_doc = hits.groupBy("doc_id").agg(F.collect_set(F.struct("size", "exact", "window", (F.col("start") + 1).alias("start"))).alias("hits"))
     hit_texts = texts.join(by_doc, "doc_id").select(
         "doc_id", "hits", F.split("p", " ").alias("plain"), F.split(template(F.col("p")), " ").alias("words"))
     filled = hit_texts.select("doc_id", F.explode(F.transform("hits", lambda h: F.struct(
-        h["size"].alias("size"), h["window"].alias("window"), h["start"].alias("start"),
-        _slots(F.col("plain"), F.col("words"), h["start"], h["size"]).alias("slots")))).alias("h")).select("doc_id", "h.*")
+        h["size"].alias("size"), h["exact"].alias("exact"), h["window"].alias("window"), h["start"].alias("start"),
+        F.when(h["exact"], no_slots).otherwise(_slots(F.col("plain"), F.col("words"), h["start"], h["size"])).alias("slots")))).alias("h")).select("doc_id", "h.*")
     pairs = F.size(F.array_distinct(F.arrays_zip("slots", "item_slots")))
-    return (filled.join(wanted, ["size", "window"])
+    return (filled.join(wanted, ["size", "exact", "window"])
             .where((pairs == F.size(F.array_distinct("slots"))) & (pairs == F.size(F.array_distinct("item_slots"))))
             .groupBy("doc_id", "item_id").agg(F.countDistinct("start").alias("n_windows"),
                                               F.min(F.col("slots") == F.col("item_slots")).alias("same_slots")))
