@@ -1,4 +1,4 @@
-"""Substring deduplication by seed and extend: word sequences that stand earlier
+"""Substring deduplication by seeds: word sequences that stand earlier
 in the corpus are cut from every later place."""
 
 from __future__ import annotations
@@ -25,11 +25,10 @@ def later_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     their union is the maximal repeats of ``min_words`` words or more.
 
     Seeds are winnowed: of each ``min_words`` words the five-word sequence with the
-    least hash.  Documents meet on equal seeds, and a match is extended to both
-    sides as far as windows around the seed reach; longer matches go on in the
-    next seed.  Where all that surrounds a seed is equal, one comparison settles
-    it.  Where it differs, each extension of ``min_words`` words is compared with
-    its own equals, so a passage that very many documents share is neither paired
+    least hash.  Documents meet on equal seeds.  Where all windows around a seed are
+    equal, one comparison of their hash settles them.  Where they differ, each
+    window of ``min_words`` words is compared with its own equals by hash, and the
+    union of equal windows is the whole match.  So a passage that very many documents share is neither paired
     nor gathered in one place.
     """
     spark = docs.sparkSession
