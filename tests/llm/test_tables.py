@@ -12,7 +12,7 @@ from transitlake.llm import embedding_dedup
 from transitlake.llm.chat_format import conversation_digests, format_conversations
 from transitlake.operators.components import connected_components
 from transitlake.llm.embedding_dedup import embedding_groups
-from transitlake.llm.url_filter import filter_urls
+from transitlake.llm.url_filter import alias_links, filter_urls
 
 
 def groups_of(nodes, links):
@@ -95,6 +95,15 @@ def test_urls(spark):
     assert {r.verdict for r in filter_urls(pages, rules=[]).collect()} == {"allow"}
 
 
+def test_relative_links_are_resolved(spark):
+    cases = [("next.html", "x.org/a/b/next.html"), ("?id=2&amp;k=3", "x.org/a/b/c?id=2&k=3"), ("../a", "x.org/a/a"), ("./", "x.org/a/b/"), ("..", "x.org/a/"),
+             ("../../../../d?u=../e", "x.org/d?u=../e"), ("/r/../s", "x.org/s"), ("//y.org/t", "y.org/t"), ("https://y.org/?a=1&amp;b", "y.org/?a=1&b"),
+             ("/to?u=http://z.org/", "x.org/to?u=http://z.org/"), ("#top", "x.org/a/b/c?q"), ("mailto:a", None)]
+    pages = [(f"http://x.org/a/b/c?q#{i}", f'<link rel="canonical" href="{t}">') for i, (t, _) in enumerate(cases)]
+    links = alias_links(spark.createDataFrame(pages, "url string, html string")).collect()
+    assert sorted(r.b for r in links) == sorted(b for _, b in cases if b)
+
+
 @pytest.mark.parametrize("block", [8192, 30])
 def test_embeddings_match_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", block)

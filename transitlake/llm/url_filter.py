@@ -67,6 +67,24 @@ def match_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.when(best.isNotNull(), F.struct(best["rule"].alias("rule"), best["verdict"].alias("verdict")))
 
 
+def resolve(target: Column, url: Column) -> Column:
+    """The full address that ``target`` means on the page ``url``: a whole one, or
+    one relative to the scheme, the host, the page's folder or the page itself."""
+    host, path = F.concat(F.lit("http://"), host_of(url)), F.when(path_of(url) == "", F.lit("/")).otherwise(path_of(url))
+    own = F.regexp_extract(target, r"\A([^?#]*)", 1)
+    whole = F.when(F.startswith(target, F.lit("/")), own).when(own == "", path).otherwise(
+        F.concat(F.regexp_extract(path, r"\A(.*/)", 1), own))
+    parts = F.split(F.substr(whole, F.lit(2)), "/", -1)
+    # ".." drops the folder before it, at the top nothing; a last "." or ".." means a folder.
+    kept = F.aggregate(parts, F.array().cast("array<string>"), lambda done, x: F.when(x == ".", done).when(
+        x == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).otherwise(F.concat(done, F.array(x))))
+    folder = F.element_at(parts, -1).isin(".", "..") & (F.size(kept) > 0)
+    clean = F.when(own == "", path).otherwise(F.concat(F.lit("/"), F.array_join(kept, "/"), F.when(folder, F.lit("/")).otherwise(F.lit(""))))
+    query = F.regexp_extract(F.when(F.startswith(target, F.lit("#")), F.regexp_extract(url, r"\A[^?#]*(\?[^#]*)", 1)).otherwise(target), r"(\?[^#]*)", 1)
+    return F.when(F.rlike(target, F.lit(r"\A[A-Za-z][A-Za-z0-9+.-]*:")), target).when(
+        F.startswith(target, F.lit("//")), F.concat(F.lit("http:"), target)).when(host_of(url) != "", F.concat(host, clean, query))
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """``a, b``: address pairs that a page declares to be the same, by its
     canonical link or by an immediate refresh to another address."""
@@ -74,9 +92,7 @@ def alias_links(pages: DataFrame) -> DataFrame:
     refresh = r"(?i)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*\burl\s*=\s*[\"']?([^\"'\s>]+)"
     links = pages.select("url", F.explode(F.array(
         F.regexp_extract("html", tag, 1), F.regexp_extract("html", refresh, 1))).alias("target")).where("target != ''")
-    target = F.when(F.contains("target", F.lit("://")), F.col("target")).when(
-        F.startswith("target", F.lit("//")), F.concat(F.lit("http:"), F.col("target"))).when(
-        F.startswith("target", F.lit("/")), F.concat(F.lit("http://"), host_of(F.col("url")), F.col("target")))
+    target = resolve(F.regexp_replace("target", "(?i)&amp;", "&"), F.col("url"))
     return links.select(address_of(F.col("url")).alias("a"), address_of(target).alias("b")).dropna()
 
 
