@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from transitlake.llm.decontaminate import find_leaks
 from transitlake.llm.embedding_dedup import embedding_groups
 from transitlake.llm.language_id import identify_languages
+from transitlake.llm.lexical_search import rank_documents
 from transitlake.llm.lm_scoring import score_documents
 from transitlake.llm.pieces import encode_documents
+from transitlake.llm.quality import score_quality
 from transitlake.llm.simhash import simhash_groups
 from transitlake.llm.substring_dedup import cut_repeated_passages
 from transitlake.llm.suffix_dedup import cut_repeated_bytes
@@ -81,3 +83,16 @@ def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def embedding_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups all vectors of a label by cosine."""
     return embedding_groups(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+
+
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality of every document, learned from the labels of three of four folds."""
+    docs, labels = _documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/labels.parquet")
+    labelled = docs.where(_fold(4) != 2).join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
+    return score_quality(docs, labelled).select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
