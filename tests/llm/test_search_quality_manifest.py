@@ -124,7 +124,8 @@ def test_quality_of_held_out_texts(spark):
     rows = [(i, text(i % 4 > 0), int(i % 4 > 0), "x") for i in range(900)]
     odd = [(2000 + i, t, rng.choice([0, None]), "x") for i, t in enumerate(ODD)]
     kind = "doc_id bigint, text string, label int, score string"
-    found = quality.score_quality(spark.createDataFrame(rows + odd + rows[:1], kind), spark.createDataFrame(rows[:600] + odd[:2] + rows[:5], kind)).collect()
+    docs, labelled = (spark.createDataFrame(x, kind) for x in (rows + odd + rows[:1], rows[:600] + odd[:2] + rows[:5] + [(None, None, 1, "x"), (9999, None, 0, "x")]))
+    found = quality.score_quality(docs, labelled).collect()
     assert len(found) == len(rows) + len(odd) + 1 and all(0 <= r.score <= 1 for r in found)
     by_id = {r.doc_id: r.score for r in found}
     assert np.mean([(by_id[i] >= 0.5) == (i % 4 > 0) for i in range(600, 900)]) > 0.9

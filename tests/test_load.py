@@ -7,7 +7,7 @@ import os
 import pytest
 
 from transitlake.plans import ingest as I
-from transitlake.plans import upkeep
+from transitlake.plans import storage, upkeep
 from transitlake.sources import protobuf_codec as codec
 from transitlake.sources.landing import FEED_FILES_SCHEMA
 from transitlake.streaming.jobs import landing_stream, load_stream
@@ -96,20 +96,24 @@ def test_a_stopped_load_is_taken_up_again(load, monkeypatch):
     The earlier state stays each time until a retry gets through."""
     from pyspark.sql.readwriter import DataFrameWriter
 
-    before, write = load(*(landed(CYCLE, k, i) for i, k in enumerate(NAMES))), DataFrameWriter.parquet
+    before = load(*(landed(CYCLE, k, i) for i, k in enumerate(NAMES)))
     files = [landed(CYCLE, "trips", 10, content("trips", 4), minutes=5), *(landed(CYCLE + 100, k, 20 + i) for i, k in enumerate(NAMES))]
     for step in (1, 4, 7):
         seen = []
 
-        def stopping(self, path, *args, **kwargs):
-            if "/staging/" not in path:
-                seen.append(path)
-                if len(seen) == step + 1:
-                    raise InterruptedError(path)
-            return write(self, path, *args, **kwargs)
+        def stopping(write):
+            def run(self, target, *args, **kwargs):
+                if "/staging/" not in target:
+                    seen.append(target)
+                    if len(seen) == step + 1:
+                        raise InterruptedError(target)
+                return write(self, target, *args, **kwargs)
+
+            return run
 
         with monkeypatch.context() as m:
-            m.setattr(DataFrameWriter, "parquet", stopping)
+            for name in ("parquet", "insertInto"):
+                m.setattr(DataFrameWriter, name, stopping(getattr(DataFrameWriter, name)))
             with pytest.raises(InterruptedError):
                 load(*files)
         assert load.state() == before
@@ -142,10 +146,87 @@ def test_backfill_replaces_its_range_only(spark, load):
 def test_old_rows_expire_with_their_children(spark, load):
     old = codec.encode(HEADER | {"timestamp": 1704164640 - 8 * 86400}, trips(2))
     load(landed(CYCLE, "trips", 0, old), landed(CYCLE, "alerts", 1), landed(CYCLE, "vehicles", 2))
-    kept = {n: I.retained(spark, load.warehouse, n).count() for n in I.table_schemas(spark)}
+    kept = {n: I.retained(spark, load.warehouse, n).count() for n in storage.table_schemas(spark)}
     assert kept == {"trip_updates": 0, "stop_time_updates": 0, "alerts": 0, "entity_selectors": 0, "vehicle_positions": 3}
 
 
+def at(cycle, first_id, n=3, shift=0, **feeds):
+    """A cycle's three files; the header time is the cycle's, ``shift`` days later."""
+    when = dt.datetime.strptime(str(cycle), "%Y%m%d%H%M%S").replace(tzinfo=dt.timezone.utc) + dt.timedelta(days=shift)
+    entities = {"trips": trips(n), "alerts": [], "vehicles": []} | feeds
+    return [landed(cycle, k, first_id + i, codec.encode(HEADER | {"timestamp": int(when.timestamp())}, entities[k]), minutes=first_id) for i, k in enumerate(NAMES)]
+
+
+def stored_days(warehouse, table="trip_updates"):
+    return sorted(int(f.split("/day=")[1][:8]) for f in files_below(f"{warehouse}/tables/{table}"))
+
+
+def test_expired_days_leave_storage(spark, load):
+    old, stale, new = 20240102030400, 20240103030400, 20240110120000
+    load(*at(old, 0), *at(stale, 3, shift=6))
+    assert set(stored_days(load.warehouse)) == {20240102, 20240103}
+    assert load(*at(new, 6), keep_days=7)[1].keys() == {(c, t) for c in (old, stale, new) for t in storage.LINKS}
+    # The older day's snapshots are past seven days; the other's header says that it isn't.
+    assert set(stored_days(load.warehouse)) == set(stored_days(load.warehouse, "stop_time_updates")) == {20240103, 20240110}
+    loaded = {(r.cycle_id, r.table_name): r.row_count for r in I.audited_counts(spark, load.warehouse).collect()}
+    assert loaded[old, "trip_updates"] == 3 and loaded[old, "stop_time_updates"] == 6 and loaded[old, "entity_selectors"] == 0
+
+
+def test_failed_expiry_leaves_the_load(load, monkeypatch):
+    def fail(*_):
+        raise OSError("made up")
+
+    monkeypatch.setattr(storage, "drop_partitions", fail)
+    load(*at(20240102030400, 0))
+    assert load(*at(20240110120000, 3), keep_days=7)[0] == {20240102030400: ("committed", 0), 20240110120000: ("committed", 0)}
+
+
+def test_files_of_other_processes_are_left(spark, load, monkeypatch):
+    load(*at(20240102030400, 0))
+    monkeypatch.setattr(storage, "_made_here", set())
+    load(*at(20240110120000, 3), keep_days=7)
+    assert set(stored_days(load.warehouse)) == {20240102, 20240110}
+    assert I.retained(spark, load.warehouse, "trip_updates").count() == 3
+
+
+def test_replaced_loads_do_not_pile_up(load):
+    sizes = []
+    for i in range(4):
+        load(*at(CYCLE, 10 * i, n=4))
+        sizes.append(len({f.split("load_id=")[1].split("/")[0] for f in files_below(f"{load.warehouse}/tables/trip_updates")}))
+    assert sizes == [1, 2, 2, 2]  # the last one replaced stays for queries that still read it
+
+
+def test_loaded_tables_join_where_they_lie(spark, load):
+    from transitlake.operators.trips import trip_stops_join
+
+    load(*at(CYCLE, 0, n=5), *at(CYCLE + 100, 5))
+    joined = trip_stops_join(*(I.published(spark, load.warehouse, t) for t in ("trip_updates", "stop_time_updates")))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "hashpartitioning(oid" not in plan and "hashpartitioning(trip_" not in plan
+        assert joined.count() == 16
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_current_views(spark, load, tmp_path):
+    alert = [{"id": "1", "alert": {"active_period": [{"start": 5}], "informed_entity": [{"route_id": "R"}, {"route_id": "Q"}]}}]
+    load(*at(CYCLE, 0, n=5, alerts=alert))
+    spark.sql(f"CREATE DATABASE now LOCATION '{tmp_path}/now'")
+    storage.create_current_views(spark, load.warehouse, "now")
+    counts = lambda: [spark.table(f"now.{t}").count() for t in storage.LINKS]
+    try:
+        assert counts() == [5, 10, 1, 2, 0]
+        load(*at(CYCLE + 100, 5, n=2))  # a valid feed without alerts
+        assert counts() == [2, 4, 0, 0, 0]
+        load(*at(CYCLE - 100, 10, n=7), landed(CYCLE + 200, "trips", 20))  # an older cycle, and one that lacks feeds
+        assert counts() == [2, 4, 0, 0, 0]
+    finally:
+        spark.sql("DROP DATABASE now CASCADE")
+
+
 def test_live_landing_folder(spark, tmp_path):
     """Files added between runs are loaded, each once."""
     landing, warehouse = tmp_path / "landing", f"{tmp_path}/warehouse"

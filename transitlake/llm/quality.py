@@ -20,9 +20,9 @@ from transitlake.llm.arrow_text import LOWER, SpanHashes, blocks, text_bytes, wo
 from transitlake.session import ship_package
 
 PASSAGE_WORDS = 100
-LABEL_CHARS = 5_000_000
-"""The network is fitted on labelled texts of about so many characters for each
-label, drawn by a hash of the key."""
+LABELLED_ROWS = 2000
+"""The network is fitted on about so many labelled texts for each label, drawn by a
+hash of the key."""
 
 HIDDEN = 24
 PASSES = 15
@@ -134,14 +134,15 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, rate: float = 0.01) -> dict:
     return p
 
 
-def train(labelled: DataFrame) -> dict | None:
-    """The network for ``doc_id, text, label``, or nothing without both labels."""
-    ship_package(labelled.sparkSession)
-    sizes = {r["label"]: r["n"] for r in labelled.groupBy("label").agg(F.sum(F.length("text") + 1).alias("n")).collect()}
+def train(docs: DataFrame, labels: DataFrame) -> dict | None:
+    """The network for the texts of ``docs`` that ``labels`` (``doc_id, label``) marks, or
+    nothing without both labels."""
+    sizes = {r["label"]: r["n"] for r in labels.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if set(sizes) != {0, 1}:
         return None
+    ship_package(docs.sparkSession)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    sample = labelled.where(draw < F.when(F.col("label") == 0, LABEL_CHARS / sizes[0]).otherwise(LABEL_CHARS / sizes[1]))
+    sample = labels.where(draw < F.when(F.col("label") == 0, LABELLED_ROWS / sizes[0]).otherwise(LABELLED_ROWS / sizes[1]))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in blocks(batches, "text"):
@@ -154,21 +155,23 @@ def train(labelled: DataFrame) -> dict | None:
         bags = [np.frombuffer(b, np.float32).reshape(-1, FEATURES) for b in rows["bag"]]
         return pd.DataFrame({"model": [pickle.dumps(fit(bags, rows["label"].to_numpy(np.int64)))]})
 
-    bags = sample.select("doc_id", F.col("label").cast("bigint"), "text").mapInArrow(encode, "doc_id bigint, label bigint, bag binary")
+    # The sample is small at any size of the corpus, so texts stay where they are.
+    known = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(sample), "doc_id")
+    bags = known.select("doc_id", F.col("label").cast("bigint"), "text").mapInArrow(encode, "doc_id bigint, label bigint, bag binary")
     found = bags.withColumn("all", F.lit(0)).groupBy("all").applyInPandas(learn, "model binary").first()
     return pickle.loads(found["model"]) if found else None
 
 
-def score_quality(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, score`` for every row of ``docs`` (``doc_id, text``): from 0 to 1, the
     higher the likelier label 1.
 
-    ``labelled`` (``doc_id, text, label``) teaches the network.  Its rows count once
-    each; those with a null label or text are left out.  Unless both labels occur,
-    every score is 0.5.  A null text is scored as an empty one.  Repeated rows all
-    stay, other columns are ignored.
+    ``labels`` (``doc_id, label``) marks some of the documents, which teach the
+    network.  Repeated labels count once; null keys, labels and texts are left out.
+    Unless both labels occur, every score is 0.5.  A null text is scored as an empty
+    one.  Repeated rows all stay, other columns are ignored.
     """
-    model = train(labelled.select("doc_id", "text", "label").where("label in (0, 1) and text is not null").distinct())
+    model = train(docs, labels.select("doc_id", "label").where("label in (0, 1) and doc_id is not null").distinct())
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

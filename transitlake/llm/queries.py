@@ -93,6 +93,6 @@ def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality of every document, learned from the labels of three of four folds."""
     docs, labels = _documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/labels.parquet")
-    labelled = docs.where(_fold(4) != 2).join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
-    return score_quality(docs, labelled).select(
+    known = labels.where(_fold(4) != 2).select("doc_id", F.col("quality").alias("label"))
+    return score_quality(docs, known).select(
         "doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -31,7 +31,9 @@ def _entities(feeds: DataFrame, kind: str) -> DataFrame:
 
 
 def _key(*parts) -> Column:
-    return F.concat_ws(":", *[F.col(p).cast("string") for p in parts])
+    """Positions are padded, so that keys sort in the order of the snapshot."""
+    texts = [F.col(p).cast("string") for p in parts]
+    return F.concat_ws(":", texts[0], *[F.lpad(t, F.greatest(F.lit(7), F.length(t)), F.lit("0")) for t in texts[1:]])
 
 
 def trip_updates(feeds: DataFrame, absent: str = "default") -> DataFrame:

@@ -166,14 +166,15 @@ def trip_vehicle_asof(trips: DataFrame, positions: DataFrame, bucket_s: int = 36
     pass is split into hour buckets stitched exactly (see ``sequences``), so a
     busy vehicle id does not serialise the job.
     """
+    trip_key, key = (df.schema["oid"].dataType.simpleString() for df in (trips, positions))
     t = (trips.where(non_empty("vehicle_id") & from_2000("timestamp"))
          .select("vehicle_id", F.col("timestamp").alias("ts"), F.lit(1).alias("kind"),
-                 F.col("oid").alias("trip_oid"), F.lit(None).cast("bigint").alias("oid"),
-                 F.lit(None).cast("struct<oid:bigint,ts:timestamp_ntz,lat:double,lon:double>").alias("pos")))
+                 F.col("oid").alias("trip_oid"), F.lit(None).cast(key).alias("oid"),
+                 F.lit(None).cast(f"struct<oid:{key},ts:timestamp_ntz,lat:double,lon:double>").alias("pos")))
     p = (positions.where(non_empty("vehicle_id") & F.col("timestamp").isNotNull()
                          & ~((F.col("position_latitude") == 0) & (F.col("position_longitude") == 0)))
          .select("vehicle_id", F.col("timestamp").alias("ts"), F.lit(0).alias("kind"),
-                 F.lit(None).cast("bigint").alias("trip_oid"), "oid",
+                 F.lit(None).cast(trip_key).alias("trip_oid"), "oid",
                  F.struct(F.col("oid"), F.col("timestamp").alias("ts"),
                           F.col("position_latitude").alias("lat"),
                           F.col("position_longitude").alias("lon")).alias("pos")))

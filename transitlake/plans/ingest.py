@@ -4,11 +4,11 @@ tables -> audit.
 Storage layout below a warehouse folder (all Parquet):
 
 ``archive/year=/month=/day=/hour=/``   raw bytes of every landed snapshot
-``tables/<table>/day=/load_id=/``      the five tables, one folder per day and load
+``tables/<table>/day=/load_id=/``      the five tables, see :mod:`transitlake.plans.storage`
 ``violations/day=/load_id=/``          constraint violations that a load found
 ``audit/day=/``                        one row per judged cycle, written last
 
-Every write appends; nothing stored is changed.  The newest audit row of a cycle
+Every write appends; no stored row is changed.  The newest audit row of a cycle
 names the load that judged it and the file copies that it judged.  Readers go
 through :func:`published`, a semi-join with the committed audit rows, so an
 interrupted load, a rejected cycle and a replaced load stay invisible, and the
@@ -17,6 +17,9 @@ earlier state stays visible until the new audit row is there.
 A cycle is loaded when its archived copies differ from those last judged.  This
 one rule covers new cycles, files that arrive later, newer copies of a file, and
 loads that stopped after any step; what is unchanged is not touched again.
+
+After each load, partitions that no reader needs any more are dropped: those whose
+cycles were all loaded anew, and with ``keep_days`` those whose snapshots are older.
 """
 
 from __future__ import annotations
@@ -25,50 +28,41 @@ import logging
 import time
 import uuid
 from collections.abc import Callable
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from transitlake import schema as S
-from transitlake.functions.columns import archive_path, cycle_time
+from transitlake.functions.columns import archive_path, cycle_time, header_time
 from transitlake.operators import checks, flatten
+from transitlake.plans import storage
+from transitlake.plans.storage import DAY, filesystem, read_stored
 from transitlake.sources.landing import decode_feeds, snapshot_files, spread_files
 
 log = logging.getLogger(__name__)
 
+AUDIT_BYTES = 64 << 20
+"""Up to this size, the audit is sent to all tasks that read a table."""
+
 ARCHIVE_SCHEMA = (
     "cycle_id bigint, feed_kind string, path string, fetched_at timestamp, file_id bigint, length bigint, copies int, "
     "archive_path string, content binary, year string, month string, day string, hour string")
 AUDIT_SCHEMA = (
     "cycle_id bigint, status string, n_trips int, n_alerts int, n_vehicles int, warnings int, errors int, "
+    "n_stops bigint, n_selectors bigint, trips_time timestamp_ntz, alerts_time timestamp_ntz, vehicles_time timestamp_ntz, "
     "judged string, load_id string, loaded_at timestamp, day int")
 VIOLATION_SCHEMA = (
     "cycle_id bigint, feed_kind string, table_name string, entity_pos int, child_pos int, column_name string, rule string")
+COUNTED = ["n_stops", "n_selectors", "trips_time", "alerts_time", "vehicles_time"]
 AUDIT_COLUMNS = ["cycle_id", "status", "n_trips", "n_alerts", "n_vehicles", "warnings", "errors"]
 
 _HOUR = "concat(year, month, day, hour)"
-_DAY = "cast(cycle_id div 1000000 as int)"
-
-
-def _path(spark: SparkSession, path: str):
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
 
-def read_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """A stored table with its declared schema; no rows while it has no folder."""
-    fs, p = _path(spark, path)
-    return spark.read.schema(schema).parquet(path) if fs.exists(p) else spark.createDataFrame([], schema)
-
-
-@cache
-def table_schemas(spark: SparkSession) -> dict[str, T.StructType]:
-    """The declared schemas of the five tables, as flattening defines them."""
-    feeds = spark.createDataFrame([], T.StructType([
-        T.StructField("cycle_id", T.LongType()), T.StructField("feed_kind", T.StringType()), *S.DECODED_FIELDS]))
-    return {name: t.schema for name, t in flatten.flatten_all(feeds).items()}
+# The feed kind that each table comes from, and where the audit has its number of rows.
+KIND = {"trip_updates": "trips", "stop_time_updates": "trips", "alerts": "alerts", "entity_selectors": "alerts", "vehicle_positions": "vehicles"}
+ROWS = {"trip_updates": "n_trips", "stop_time_updates": "n_stops", "alerts": "n_alerts", "entity_selectors": "n_selectors", "vehicle_positions": "n_vehicles"}
 
 
 # ---------------------------------------------------------------------------
@@ -82,22 +76,27 @@ def cycle_audit(feeds: DataFrame, violations: DataFrame) -> DataFrame:
     ``rejected`` when a snapshot fails to decode or any violation names the
     cycle; else ``committed``.  Counts are entities per kind (NULL when the
     kind is missing or undecodable); ``warnings`` counts snapshots whose
-    header version is not 1.0 and ``errors`` the violations.
+    header version is not 1.0 and ``errors`` the violations.  Beside
+    these stand the number of stop and selector rows and each snapshot's header time.
     """
+    children = lambda of: F.aggregate("entity", F.lit(0).cast("bigint"), lambda n, e: n + F.coalesce(F.size(of(e)), F.lit(0)))
+    of_kind = lambda kind, value: F.max(F.when((F.col("feed_kind") == kind) & F.col("decoded"), value))
     per_cycle = feeds.groupBy("cycle_id").agg(
         F.sum(F.when(F.col("length") > 0, 1).otherwise(0)).alias("_present"),
         F.sum(F.when(F.col("decoded"), 0).otherwise(1)).alias("_bad"),
         F.sum(F.when(F.col("decoded") & (F.coalesce(F.col("header.gtfs_realtime_version"), F.lit(""))
                                          != F.lit("1.0")), 1).otherwise(0)).cast("int").alias("warnings"),
-        *[F.max(F.when((F.col("feed_kind") == k) & F.col("decoded"), F.size("entity"))).cast("int")
-          .alias(f"n_{k}") for k in S.FEED_KINDS])
+        *[of_kind(k, F.size("entity")).cast("int").alias(f"n_{k}") for k in S.FEED_KINDS],
+        of_kind("trips", children(lambda e: e["trip_update"]["stop_time_update"])).alias("n_stops"),
+        of_kind("alerts", children(lambda e: e["alert"]["informed_entity"])).alias("n_selectors"),
+        *[of_kind(k, header_time("header.timestamp")).alias(f"{k}_time") for k in S.FEED_KINDS])
     errs = violations.groupBy("cycle_id").agg(F.count(F.lit(1)).cast("int").alias("errors"))
     j = per_cycle.join(errs, "cycle_id", "left").fillna(0, ["errors"])
     status = (F.when(F.col("_present") < len(S.FEED_KINDS), "incomplete")
               .when((F.col("_bad") > 0) | (F.col("errors") > 0), "rejected")
               .otherwise("committed"))
     return j.select("cycle_id", status.alias("status"), "n_trips", "n_alerts", "n_vehicles",
-                    "warnings", F.col("errors").cast("int").alias("errors"))
+                    "warnings", F.col("errors").cast("int").alias("errors"), *COUNTED)
 
 
 # ---------------------------------------------------------------------------
@@ -150,21 +149,24 @@ def current_archive(spark: SparkSession, warehouse: str, hours: Column | None =
 # Loading
 # ---------------------------------------------------------------------------
 
-def read_audit(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The newest verdict on each cycle."""
-    a = read_stored(spark, f"{warehouse}/audit", AUDIT_SCHEMA)
+def _newest(a: DataFrame) -> DataFrame:
     return a.groupBy("day", "cycle_id").agg(F.max_by(F.struct(*[c for c in a.columns if c not in ("day", "cycle_id")]), "load_id").alias("r")).select(
         "cycle_id", "r.*", "day")
 
 
+def read_audit(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The newest verdict on each cycle."""
+    return _newest(read_stored(spark, f"{warehouse}/audit", AUDIT_SCHEMA))
+
+
 def _append(df: DataFrame, path: str, load_id: str) -> None:
     """One folder per day and load, cut into files by size."""
-    (df.withColumn("day", F.expr(_DAY)).withColumn("load_id", F.lit(load_id)).hint("rebalance", "day")
+    (df.withColumn("day", F.expr(DAY)).withColumn("load_id", F.lit(load_id)).hint("rebalance", "day")
      .write.mode("append").partitionBy("day", "load_id").parquet(path))
 
 
 def load_cycles(spark: SparkSession, warehouse: str, hours: Column, cycles: Column | DataFrame, force: bool = False,
-                lang: str = "it", after_load: Callable[[SparkSession, DataFrame], None] | None = None) -> None:
+                lang: str = "it", after_load: Callable[[SparkSession, DataFrame], None] | None = None, keep_days: int | None = None) -> None:
     """Load archived cycles whose current copies were not judged yet.
 
     ``hours`` selects archive folders, ``cycles`` (a condition or a table of
@@ -197,37 +199,39 @@ def load_cycles(spark: SparkSession, warehouse: str, hours: Column, cycles: Colu
         audit = spark.read.parquet(f"{staging}/audit")
         ok = audit.where("status = 'committed'").select("cycle_id")
         for name, df in tables.items():
-            _append(df.join(ok, "cycle_id", "left_semi"), f"{warehouse}/tables/{name}", load_id)
+            storage.append(df.join(ok, "cycle_id", "left_semi"), warehouse, name, load_id)
 
         # The audit is written last: only now do these cycles become visible.
-        (audit.select(*AUDIT_COLUMNS, "judged", F.lit(load_id).alias("load_id"), F.current_timestamp().alias("loaded_at"), F.expr(_DAY).alias("day"))
+        (audit.select(*AUDIT_COLUMNS, *COUNTED, "judged", F.lit(load_id).alias("load_id"), F.current_timestamp().alias("loaded_at"), F.expr(DAY).alias("day"))
          .coalesce(1).write.mode("append").partitionBy("day").parquet(f"{warehouse}/audit"))
-        if after_load is not None:
+        for step in (lambda *_: drop_unused(spark, warehouse, load_id, keep_days), after_load):
             try:
-                after_load(spark, ok)
+                if step is not None:
+                    step(spark, ok)
             except Exception:  # the load is already committed; report and go on
                 log.exception("post-load step failed; the load stays committed")
     finally:
-        fs, p = _path(spark, staging)
+        fs, p = filesystem(spark, staging)
         fs.delete(p, True)  # made above, in this run
 
 
 def ingest(spark: SparkSession, listing: DataFrame, warehouse: str, lang: str = "it", force: bool = False,
-           after_load: Callable[[SparkSession, DataFrame], None] | None = None) -> DataFrame:
+           after_load: Callable[[SparkSession, DataFrame], None] | None = None, keep_days: int | None = None) -> DataFrame:
     """Load every landed cycle of ``listing`` into ``warehouse`` and return the
     audit rows of its cycles.
 
     Steps: archive raw bytes; find the cycles with copies not judged yet; decode
     them from the archive; validate; write the five tables for valid cycles; write
     the audit last.  Cycles are judged from all their archived files, so it doesn't
-    matter over how many runs these arrive.  ``after_load`` runs after the audit is
-    written; its failure is logged and leaves the load committed.
+    matter over how many runs these arrive.  Dropping old partitions (``keep_days``)
+    and then ``after_load`` follow once the audit is written; if they fail, that is
+    logged and the load stays committed.
     """
     snaps = snapshot_files(listing)
     cycles = snaps.select("cycle_id").distinct()
     hours = _hours(cycles)
     archive_snapshots(spark, snaps, warehouse, hours)
-    load_cycles(spark, warehouse, hours, cycles, force, lang, after_load)
+    load_cycles(spark, warehouse, hours, cycles, force, lang, after_load, keep_days)
     return read_audit(spark, warehouse).join(cycles, "cycle_id", "left_semi").select(*AUDIT_COLUMNS)
 
 
@@ -246,31 +250,69 @@ def committed_loads(spark: SparkSession, warehouse: str) -> DataFrame:
     return read_audit(spark, warehouse).where("status = 'committed'").select("day", "cycle_id", "load_id")
 
 
+def _with_loads(rows: DataFrame, loads: DataFrame, warehouse: str) -> DataFrame:
+    """The rows of the given loads.  The audit has one row a cycle; while it is small,
+    rows are filtered where they lie and keep their buckets."""
+    fs, p = filesystem(rows.sparkSession, f"{warehouse}/audit")
+    small = not fs.exists(p) or fs.getContentSummary(p).getLength() < AUDIT_BYTES
+    return rows.join(F.broadcast(loads) if small else loads, ["day", "cycle_id", "load_id"], "left_semi")
+
+
 def published(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """A table as readers should see it: committed loads only."""
-    schema = T.StructType([*table_schemas(spark)[name].fields, T.StructField("day", T.IntegerType()), T.StructField("load_id", T.StringType())])
-    return read_stored(spark, f"{warehouse}/tables/{name}", schema).join(
-        committed_loads(spark, warehouse), ["day", "cycle_id", "load_id"], "left_semi").drop("day", "load_id")
+    loads = committed_loads(spark, warehouse)
+    return _with_loads(storage.stored_table(spark, warehouse, name), loads, warehouse).select(*storage.table_schemas(spark)[name].names)
+
+
+def loaded_history(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
+    """The published tables under the names that the history jobs know them by: any
+    ``job(spark, folder)`` of :mod:`transitlake.plans.history_jobs` over these tables
+    takes this in place of the folder."""
+    return {history: published(spark, warehouse, name) for name, history in S.HISTORY_TABLES.items()}
 
 
-PARENT_KEYS = {"stop_time_updates": ("trip_updates", "trip_update_id"), "entity_selectors": ("alerts", "alert_id")}
+def _since(keep_days: int, newest: int) -> Column:
+    return F.timestamp_add("DAY", F.lit(-keep_days), cycle_time(F.lit(newest)))
 
 
 def retained(spark: SparkSession, warehouse: str, name: str, keep_days: int = 7) -> DataFrame:
-    """A published table without rows that expired: trips, alerts and vehicles whose
-    snapshot time is over ``keep_days`` before the newest committed cycle, and stops
-    and selectors of expired parents.  The row keys start with the cycle and name
-    the parent, so children follow without another look at the tables' times."""
-    newest = committed_loads(spark, warehouse).agg(F.max("cycle_id")).first()[0]
+    """A published table without rows that expired: those of snapshots whose header time
+    is over ``keep_days`` before the newest committed cycle.  All rows of a snapshot
+    share that time, so the audit tells which cycles to read."""
     rows = published(spark, warehouse, name)
+    audit = read_audit(spark, warehouse).where("status = 'committed'")
+    newest = audit.agg(F.max("cycle_id")).first()[0]
     if newest is None:
         return rows
-    since = F.timestamp_add("DAY", F.lit(-keep_days), cycle_time(F.lit(newest)))
-    if name not in PARENT_KEYS:
-        return rows.where(F.col("timestamp") >= since)
-    parent, key = PARENT_KEYS[name]
-    kept = published(spark, warehouse, parent).where(F.col("timestamp") >= since)
-    return rows.join(kept.select(F.col("oid").alias(key)), key, "left_semi")
+    return rows.join(audit.where(F.col(f"{KIND[name]}_time") >= _since(keep_days, newest)).select("cycle_id"), "cycle_id", "left_semi")
+
+
+def drop_unused(spark: SparkSession, warehouse: str, load_id: str, keep_days: int | None = None) -> list[str]:
+    """After load ``load_id``, drops partitions without a row that is still published
+    and, with ``keep_days``, retained.  Returns folders that are left to the store.
+
+    Queries that began before this load may still read what it replaced; that goes
+    with the next load.  Loads that are still running are left alone."""
+    verdicts = read_stored(spark, f"{warehouse}/audit", AUDIT_SCHEMA)
+    used = _newest(verdicts).unionByName(_newest(verdicts.where(F.col("load_id") != load_id))).where("status = 'committed'")
+    newest = used.agg(F.max("cycle_id")).first()[0]
+    left = []
+    for name in S.TABLE_NAMES:
+        stored = storage.partitions(spark, warehouse, name)
+        kept = used if keep_days is None or newest is None else used.where(F.col(f"{KIND[name]}_time") >= _since(keep_days, newest))
+        old = stored - {(r.day, r.load_id) for r in kept.select("day", "load_id").distinct().collect()}  # one row a load
+        judged = {r.load_id for r in verdicts.where(F.col("load_id").isin([x for _, x in old])).select("load_id").distinct().collect()} if old else set()
+        left += storage.drop_partitions(spark, warehouse, name, {x for x in old if x[1] in judged})
+    if left:
+        log.info("folders that are no longer read: %s", ", ".join(left))
+    return left
+
+
+def audited_counts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """``(cycle_id, table_name, row_count)`` of committed cycles as they were loaded, also
+    of those that expired since."""
+    counts = F.create_map(*[x for name, column in ROWS.items() for x in (F.lit(name), F.col(column).cast("bigint"))])
+    return read_audit(spark, warehouse).where("status = 'committed'").select("cycle_id", F.explode(counts).alias("table_name", "row_count"))
 
 
 def table_counts(spark: SparkSession, warehouse: str, cycles: DataFrame,

@@ -8,11 +8,15 @@ the DataFrame functions these jobs wrap.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.operators import checks, flatten
+from transitlake.operators.board import live_trip_board as board
 from transitlake.plans import ingest as I
+from transitlake.plans.storage import create_current_views
 from transitlake.sources.landing import decode_feeds, read_feed_files, snapshot_files
 from transitlake.session import job_folder, work_root
 
@@ -120,10 +124,10 @@ def route_arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
                  F.avg("arrival_delay").alias("mean_arrival_delay")))
 
 
-def _loaded(spark: SparkSession, folder: str, name: str, table: str = "feed_files") -> str:
+def _loaded(spark: SparkSession, folder: str, name: str, table: str = "feed_files", **how) -> str:
     """A fresh warehouse with every landed cycle loaded."""
     warehouse = job_folder(spark, name)
-    I.ingest(spark, read_feed_files(spark, f"{folder}/{table}.parquet"), warehouse)
+    I.ingest(spark, read_feed_files(spark, f"{folder}/{table}.parquet"), warehouse, **how)
     return warehouse
 
 
@@ -172,11 +176,21 @@ def history_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return I.table_counts(spark, wh, I.committed_loads(spark, wh).where(F.col("cycle_id").between(*HISTORY_BACKFILL_RANGE)))
 
 
+def live_trip_board(spark: SparkSession, folder: str) -> DataFrame:
+    """Load days of landed files, then answer from the views of the current cycle
+    what every running trip is doing."""
+    wh = _loaded(spark, folder, "board", "landing_days", keep_days=7)
+    database = f"current_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{wh}/{database}'")
+    create_current_views(spark, wh, database)
+    view = lambda name: spark.table(f"{database}.{name}")
+    return board(view("trip_updates"), view("stop_time_updates"), view("vehicle_positions"), view("alerts"), view("entity_selectors"))
+
+
 def load_on_interval(spark: SparkSession, folder: str) -> DataFrame:
     """Load days of landed files, then report per committed cycle and table the
     rows loaded and those not expired after 7 days."""
-    wh = _loaded(spark, folder, "interval", "landing_days")
-    ok = I.committed_loads(spark, wh)
-    loaded = I.table_counts(spark, wh, ok).withColumnRenamed("row_count", "loaded_rows")
-    kept = I.table_counts(spark, wh, ok, I.retained).withColumnRenamed("row_count", "kept_rows")
+    wh = _loaded(spark, folder, "interval", "landing_days", keep_days=7)
+    loaded = I.audited_counts(spark, wh).withColumnRenamed("row_count", "loaded_rows")
+    kept = I.table_counts(spark, wh, I.committed_loads(spark, wh), I.retained).withColumnRenamed("row_count", "kept_rows")
     return loaded.join(kept, ["cycle_id", "table_name"])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from transitlake.plans import ingest as I
+from transitlake.plans.storage import read_stored, table_schemas
 from transitlake.sources.history import distinct_rows
 
 PARENTS = {"stop_history": ("trip_history", "trip_update_id"),
@@ -53,7 +53,7 @@ DAYS_SCHEMA = "table_name string, day int, row_count bigint, cycle_count bigint,
 
 
 def _compacted(spark: SparkSession, root: str) -> DataFrame:
-    days = I.read_stored(spark, f"{root}/days", DAYS_SCHEMA)
+    days = read_stored(spark, f"{root}/days", DAYS_SCHEMA)
     return days.groupBy("table_name", "day").agg(F.max_by(F.struct("version", "row_count", "cycle_count"), "version").alias("d")).select(
         "table_name", "day", "d.*")
 
@@ -84,7 +84,7 @@ def compact(tables: dict[str, DataFrame], root: str) -> None:
 
 def compacted_table(spark: SparkSession, root: str, name: str, schema: T.StructType, version: str | None = None) -> DataFrame:
     """A compacted table as readers should see it, or one version of it."""
-    rows = I.read_stored(spark, f"{root}/tables/{name}", T.StructType([
+    rows = read_stored(spark, f"{root}/tables/{name}", T.StructType([
         *schema.fields, T.StructField("day", T.IntegerType()), T.StructField("version", T.StringType())]))
     if version:
         return rows.where(F.col("version") == version)
@@ -104,7 +104,7 @@ def ensure_tables(spark: SparkSession, database: str, create: bool = True) -> li
     """Create those of the five tables that ``database`` lacks and return their
     names.  A table exists by its name alone and stays as it is.  With ``create``
     off, a missing table raises :class:`MissingTable` and nothing is created."""
-    schemas = I.table_schemas(spark)
+    schemas = table_schemas(spark)
     missing = [n for n in schemas if not spark.catalog.tableExists(f"{database}.{n}")]
     if missing and not create:
         raise MissingTable(f"{database} lacks {', '.join(missing)}, and creating tables is switched off")

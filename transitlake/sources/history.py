@@ -6,6 +6,8 @@ drifting types fails loudly instead of silently widening a column.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +39,11 @@ HISTORY_SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` with its fixed schema."""
+def read_table(spark: SparkSession, folder: str | Mapping[str, DataFrame], name: str) -> DataFrame:
+    """Read ``<folder>/<name>.parquet`` with its fixed schema, or take the table from a
+    mapping of tables, such as those a load has just written."""
+    if isinstance(folder, Mapping):
+        return folder[name]
     return spark.read.schema(HISTORY_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
