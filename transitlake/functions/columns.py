@@ -3,6 +3,8 @@ expressions, so they stay inside whole-stage code generation."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,16 +64,20 @@ def enum_name(code, names: dict[int, str], default: int | None) -> Column:
     return F.coalesce(name, F.lit(names[default]))
 
 
-def translation(items, lang: str = "it") -> Column:
+def translation(items, lang: str = "it", fallback: bool = False) -> Column:
     """Choose one text from a translated string.
 
     A lone translation wins whatever its language; otherwise the first whose
     language equals ``lang`` exactly (case and region matter); otherwise NULL,
-    also when an untagged text exists.  ``items`` is an array of
-    ``struct<text, language>`` (NULL when the string is absent).
+    also when an untagged text exists, unless ``fallback`` takes the first of
+    those.  ``items`` is an array of ``struct<text, language>`` (NULL when the string is
+    absent).
     """
     a = _c(items)
     first_match = F.get(F.filter(a, lambda t: F.coalesce(t["language"], F.lit("")) == F.lit(lang)), 0)
+    if fallback:
+        untagged = F.get(F.filter(a, lambda t: F.coalesce(t["language"], F.lit("")) == F.lit("")), 0)
+        first_match = F.coalesce(first_match, untagged)
     chosen = F.when(F.size(a) == 1, F.get(a, 0)).otherwise(first_match)
     return F.when(chosen.isNotNull(), F.coalesce(chosen["text"], F.lit("")))
 
@@ -82,16 +88,32 @@ def try_int32(s) -> Column:
     return F.trim(_c(s)).try_cast("int")
 
 
-def archive_path(path, ts) -> Column:
-    """``yyyy/MM/dd/HH/<stem>_yyyyMMdd_HHmmss.pb`` for a file stamped at ``ts``.
+_TIME_PARTS = {"%Y": "yyyy", "%m": "MM", "%d": "dd", "%H": "HH", "%M": "mm", "%S": "ss"}
+
+
+def folder_path(template: str, ts) -> Column:
+    """A folder template as a column: ``%Y %m %d %H %M %S`` stand for the zero-padded
+    parts of ``ts`` and ``%f`` for its microseconds, unpadded; all else stays as it is."""
+    t = _c(ts)
+    parts = []
+    for piece in re.split("(%[YmdHMSf])", template):
+        if piece in _TIME_PARTS:
+            parts.append(F.date_format(t, _TIME_PARTS[piece]))
+        elif piece == "%f":
+            parts.append(F.date_format(t, "SSSSSS").cast("int").cast("string"))
+        elif piece:
+            parts.append(F.lit(piece))
+    return F.concat(F.lit(""), *parts)
+
+
+def archive_path(path, ts, template: str = "%Y/%m/%d/%H/") -> Column:
+    """``<folder><stem>_yyyyMMdd_HHmmss.pb`` for a file stamped at ``ts``, in the folder that
+    ``template`` gives (see :func:`folder_path`).
 
     ``stem`` is the file name up to its first dot; all parts are zero-padded.
     """
-    name = F.substring_index(_c(path), "/", -1)
-    stem = F.substring_index(name, ".", 1)
-    t = _c(ts)
-    return F.concat(F.date_format(t, "yyyy/MM/dd/HH/"), stem, F.lit("_"),
-                    F.date_format(t, "yyyyMMdd_HHmmss"), F.lit(".pb"))
+    stem = F.substring_index(F.substring_index(_c(path), "/", -1), ".", 1)
+    return F.concat(folder_path(template, ts), stem, F.lit("_"), F.date_format(_c(ts), "yyyyMMdd_HHmmss"), F.lit(".pb"))
 
 
 def rtrim_length(s) -> Column:

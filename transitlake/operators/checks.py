@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from transitlake import schema as S
 from transitlake.functions.columns import cycle_epoch, cycle_time, outside_int32, rtrim_length
 from transitlake.operators import flatten
+from transitlake.operators.nested import may_break_rules
 
 
 def feed_decode_report(feeds: DataFrame) -> DataFrame:
@@ -79,24 +80,24 @@ def _overflow(table: str) -> list[tuple[str, str, Column]]:
     return [(c, "int32_overflow", outside_int32(c)) for c in S.INT32_COLUMNS.get(table, [])]
 
 
-def constraint_violations(feeds: DataFrame, tables: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Everything that makes a cycle fail to load, one row per violation.
-
-    File rules: ``missing_file`` (a kind absent or zero bytes) and
-    ``decode_error``.  Row rules on the flattened tables: ``no_active_period``,
-    ``bad_entity_id`` (id not a 32-bit integer), ``too_long`` (beyond the
-    column's length limit, trailing spaces ignored) and ``int32_overflow``.
-    """
+def file_violations(feeds: DataFrame) -> DataFrame:
+    """The violations of whole snapshots: ``missing_file`` (a kind absent or zero bytes)
+    and ``decode_error``."""
     snap = feeds.select("cycle_id", "feed_kind", "length", "decoded")
     file_rule = (F.when(F.col("length").isNull() | (F.col("length") == 0), "missing_file")
                  .when(~F.col("decoded"), "decode_error"))
-    files = (_cycle_kinds(snap).join(snap, ["cycle_id", "feed_kind"], "left")
-             .select("cycle_id", "feed_kind", F.lit(None).cast("string").alias("table_name"),
+    return (_cycle_kinds(snap).join(snap, ["cycle_id", "feed_kind"], "left")
+            .select("cycle_id", "feed_kind", F.lit(None).cast("string").alias("table_name"),
                      F.lit(None).cast("int").alias("entity_pos"), F.lit(None).cast("int").alias("child_pos"),
                      F.lit(None).cast("string").alias("column_name"), file_rule.alias("rule"))
              .where(F.col("rule").isNotNull()))
 
-    t = tables or flatten.flatten_all(feeds)
+
+def row_violations(feeds: DataFrame) -> DataFrame:
+    """The violations of rows in the flattened tables: ``no_active_period``,
+    ``bad_entity_id`` (id not a 32-bit integer), ``too_long`` (beyond the column's
+    length limit, trailing spaces ignored) and ``int32_overflow``."""
+    t = flatten.flatten_all(feeds)
     null_int = F.lit(None).cast("int")
 
     def rows(table, kind, df, child, rules):
@@ -109,7 +110,6 @@ def constraint_violations(feeds: DataFrame, tables: dict[str, DataFrame] | None
     bad_id = ("id_entity", "bad_entity_id", F.col("id_entity").isNull())
     trips, al, veh = t["trip_updates"], t["alerts"], t["vehicle_positions"]
     parts = [
-        files,
         rows("trip_updates", "trips", trips, null_int,
              [bad_id] + _too_long("trip_updates")),
         rows("stop_time_updates", "trips", t["stop_time_updates"], F.col("stop_pos"),
@@ -129,6 +129,19 @@ def constraint_violations(feeds: DataFrame, tables: dict[str, DataFrame] | None
     return out
 
 
+def constraint_violations(feeds: DataFrame, strict_lengths: bool = True) -> DataFrame:
+    """Everything that makes a cycle fail to load, one row per violation: of files, then
+    of rows.  Without ``strict_lengths``, for stores that have no such limits, values
+    may have any length.
+
+    Only snapshots that may break a row rule are flattened for it; a column ``suspect``
+    can tell which they are (see :func:`may_break_rules`).
+    """
+    suspect = F.col("suspect") if "suspect" in feeds.columns else may_break_rules()
+    out = file_violations(feeds).unionByName(row_violations(feeds.where(F.col("decoded") & suspect)))
+    return out if strict_lengths else out.where("rule != 'too_long'")
+
+
 def repeated_entity_ids(feeds: DataFrame) -> DataFrame:
     """Entity ids occurring more than once within one decoded snapshot
     (exact string comparison)."""

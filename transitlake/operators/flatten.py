@@ -24,6 +24,10 @@ def _d(c: Column, default, absent: str) -> Column:
     return F.coalesce(c, F.lit(default)) if absent == "default" else c
 
 
+def _time(absent: str) -> Column:
+    return header_time("_htime") if absent == "default" else F.when(F.col("_htime").isNotNull(), header_time("_htime"))
+
+
 def _entities(feeds: DataFrame, kind: str) -> DataFrame:
     return (feeds.where((F.col("feed_kind") == kind) & F.col("decoded"))
             .select("cycle_id", F.col("header.timestamp").alias("_htime"),
@@ -54,8 +58,7 @@ def trip_updates(feeds: DataFrame, absent: str = "default") -> DataFrame:
         _d(veh["id"], "", absent).alias("vehicle_id"),
         _d(veh["label"], "", absent).alias("vehicle_label"),
         _d(veh["license_plate"], "", absent).alias("vehicle_license_plate"),
-        (header_time("_htime") if absent == "default"
-         else F.when(F.col("_htime").isNotNull(), header_time("_htime"))).alias("timestamp"),
+        _time(absent).alias("timestamp"),
     )
 
 
@@ -126,28 +129,29 @@ def skipped_stop_predictions(feeds: DataFrame) -> DataFrame:
             .where(F.col("stop_relationship").isin("SKIPPED", "NO_DATA")))
 
 
-def alerts(feeds: DataFrame, lang: str = "it") -> DataFrame:
+def alerts(feeds: DataFrame, lang: str = "it", absent: str = "default", fallback: bool = False) -> DataFrame:
     """One row per alert entity: first active period (NULL bounds when there
     is none, 0 for an absent bound), cause and effect names (their enum
-    defaults when absent) and the chosen ``lang`` texts, kept byte for byte."""
+    defaults when absent) and the chosen ``lang`` texts, kept byte for byte; with
+    ``fallback``, an untagged text stands in where no other is chosen."""
     e = _entities(feeds, "alerts")
     a = F.col("e.alert")
     first = F.get(a["active_period"], 0)
     return e.select(
         _key("cycle_id", "entity_pos").alias("oid"), "cycle_id", "entity_pos",
         try_int32(F.col("e.id")).alias("id_entity"),
-        F.when(first.isNotNull(), F.coalesce(first["start"], F.lit(0))).cast("bigint").alias("start"),
-        F.when(first.isNotNull(), F.coalesce(first["end"], F.lit(0))).cast("bigint").alias("end"),
-        enum_name(a["cause"], S.CAUSE, S.CAUSE_DEFAULT).alias("cause"),
-        enum_name(a["effect"], S.EFFECT, S.EFFECT_DEFAULT).alias("effect"),
-        translation(a["url"]["translation"], lang).alias("url"),
-        translation(a["header_text"]["translation"], lang).alias("header_text"),
-        translation(a["description_text"]["translation"], lang).alias("description_text"),
-        header_time("_htime").alias("timestamp"),
+        F.when(first.isNotNull(), _d(first["start"], 0, absent)).cast("bigint").alias("start"),
+        F.when(first.isNotNull(), _d(first["end"], 0, absent)).cast("bigint").alias("end"),
+        enum_name(a["cause"], S.CAUSE, S.CAUSE_DEFAULT if absent == "default" else None).alias("cause"),
+        enum_name(a["effect"], S.EFFECT, S.EFFECT_DEFAULT if absent == "default" else None).alias("effect"),
+        translation(a["url"]["translation"], lang, fallback).alias("url"),
+        translation(a["header_text"]["translation"], lang, fallback).alias("header_text"),
+        translation(a["description_text"]["translation"], lang, fallback).alias("description_text"),
+        _time(absent).alias("timestamp"),
     )
 
 
-def entity_selectors(feeds: DataFrame) -> DataFrame:
+def entity_selectors(feeds: DataFrame, absent: str = "default") -> DataFrame:
     """One row per informed entity of each alert; ``alert_id`` is the parent
     alert row's key.  Absent strings are '' and an absent route type 0."""
     e = _entities(feeds, "alerts")
@@ -156,19 +160,19 @@ def entity_selectors(feeds: DataFrame) -> DataFrame:
     x, trip = F.col("x"), F.col("x.trip")
     return s.select(
         _key("cycle_id", "entity_pos", "sel_pos").alias("oid"), "cycle_id", "entity_pos", "sel_pos",
-        F.coalesce(x["agency_id"], F.lit("")).alias("agency_id"),
-        F.coalesce(x["route_id"], F.lit("")).alias("route_id"),
-        F.coalesce(x["route_type"], F.lit(0)).alias("route_type"),
-        F.coalesce(x["stop_id"], F.lit("")).alias("stop_id"),
-        F.coalesce(trip["trip_id"], F.lit("")).alias("trip_id"),
-        F.coalesce(trip["route_id"], F.lit("")).alias("trip_route_id"),
-        F.coalesce(trip["start_time"], F.lit("")).alias("trip_start_time"),
-        F.coalesce(trip["start_date"], F.lit("")).alias("trip_start_date"),
+        _d(x["agency_id"], "", absent).alias("agency_id"),
+        _d(x["route_id"], "", absent).alias("route_id"),
+        _d(x["route_type"], 0, absent).alias("route_type"),
+        _d(x["stop_id"], "", absent).alias("stop_id"),
+        _d(trip["trip_id"], "", absent).alias("trip_id"),
+        _d(trip["route_id"], "", absent).alias("trip_route_id"),
+        _d(trip["start_time"], "", absent).alias("trip_start_time"),
+        _d(trip["start_date"], "", absent).alias("trip_start_date"),
         _key("cycle_id", "entity_pos").alias("alert_id"),
     )
 
 
-def vehicle_positions(feeds: DataFrame) -> DataFrame:
+def vehicle_positions(feeds: DataFrame, absent: str = "default") -> DataFrame:
     """One row per vehicle entity with trip, vehicle descriptor and position.
 
     Positions are float32 on the wire and are widened exactly to double; an
@@ -179,20 +183,20 @@ def vehicle_positions(feeds: DataFrame) -> DataFrame:
     trip, veh, pos = v["trip"], v["vehicle"], v["position"]
 
     def p(name):
-        return F.coalesce(pos[name].cast("double"), F.lit(0.0)).alias(f"position_{name}")
+        return _d(pos[name].cast("double"), 0.0, absent).alias(f"position_{name}")
 
     return e.select(
         _key("cycle_id", "entity_pos").alias("oid"), "cycle_id", "entity_pos",
         try_int32(F.col("e.id")).alias("id_entity"),
-        F.coalesce(trip["trip_id"], F.lit("")).alias("trip_id"),
-        F.coalesce(trip["route_id"], F.lit("")).alias("route_id"),
-        F.coalesce(trip["start_time"], F.lit("")).alias("trip_start_time"),
-        F.coalesce(trip["start_date"], F.lit("")).alias("trip_start_date"),
-        F.coalesce(veh["id"], F.lit("")).alias("vehicle_id"),
-        F.coalesce(veh["label"], F.lit("")).alias("vehicle_label"),
-        F.coalesce(veh["license_plate"], F.lit("")).alias("vehicle_license_plate"),
+        _d(trip["trip_id"], "", absent).alias("trip_id"),
+        _d(trip["route_id"], "", absent).alias("route_id"),
+        _d(trip["start_time"], "", absent).alias("trip_start_time"),
+        _d(trip["start_date"], "", absent).alias("trip_start_date"),
+        _d(veh["id"], "", absent).alias("vehicle_id"),
+        _d(veh["label"], "", absent).alias("vehicle_label"),
+        _d(veh["license_plate"], "", absent).alias("vehicle_license_plate"),
         p("latitude"), p("longitude"), p("bearing"), p("speed"),
-        header_time("_htime").alias("timestamp"),
+        _time(absent).alias("timestamp"),
     )
 
 

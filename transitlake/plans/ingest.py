@@ -28,6 +28,7 @@ import logging
 import time
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +38,7 @@ from pyspark.sql import types as T
 from transitlake import schema as S
 from transitlake.functions.columns import archive_path, cycle_time, header_time
 from transitlake.operators import checks, flatten
+from transitlake.operators.nested import may_break_rules
 from transitlake.plans import storage
 from transitlake.plans.storage import DAY, filesystem, read_stored
 from transitlake.sources.landing import decode_feeds, snapshot_files, spread_files
@@ -60,8 +62,7 @@ AUDIT_COLUMNS = ["cycle_id", "status", "n_trips", "n_alerts", "n_vehicles", "war
 
 _HOUR = "concat(year, month, day, hour)"
 
-# The feed kind that each table comes from, and where the audit has its number of rows.
-KIND = {"trip_updates": "trips", "stop_time_updates": "trips", "alerts": "alerts", "entity_selectors": "alerts", "vehicle_positions": "vehicles"}
+# Where the audit has each table's number of rows.
 ROWS = {"trip_updates": "n_trips", "stop_time_updates": "n_stops", "alerts": "n_alerts", "entity_selectors": "n_selectors", "vehicle_positions": "n_vehicles"}
 
 
@@ -188,18 +189,20 @@ def load_cycles(spark: SparkSession, warehouse: str, hours: Column, cycles: Colu
             return
         snapshots = current.join(todo, "cycle_id", "left_semi").select(
             "cycle_id", "feed_kind", "path", "fetched_at", "length", "copies", "content")
-        decode_feeds(spread_files(snapshots)).write.parquet(f"{staging}/feeds")
+        decode_feeds(spread_files(snapshots)).withColumn("suspect", may_break_rules()).write.parquet(f"{staging}/feeds")
         feeds = spark.read.parquet(f"{staging}/feeds")
 
         tables = flatten.flatten_all(feeds, lang)
-        checks.constraint_violations(feeds, tables).write.parquet(f"{staging}/violations")
+        clean = feeds.where("suspect").isEmpty()  # as nearly always: then no row needs a look
+        (checks.file_violations(feeds) if clean else checks.constraint_violations(feeds)).write.parquet(f"{staging}/violations")
         violations = spark.read.schema(VIOLATION_SCHEMA).parquet(f"{staging}/violations")
         _append(violations, f"{warehouse}/violations", load_id)
         cycle_audit(feeds, violations).join(todo, "cycle_id").write.parquet(f"{staging}/audit")
         audit = spark.read.parquet(f"{staging}/audit")
         ok = audit.where("status = 'committed'").select("cycle_id")
-        for name, df in tables.items():
-            storage.append(df.join(ok, "cycle_id", "left_semi"), warehouse, name, load_id)
+        storage.declare_tables(spark, warehouse)
+        with ThreadPoolExecutor(len(tables)) as pool:  # small loads wait for the driver, not for tasks
+            list(pool.map(lambda t: storage.append(t[1].join(ok, "cycle_id", "left_semi"), warehouse, t[0], load_id), tables.items()))
 
         # The audit is written last: only now do these cycles become visible.
         (audit.select(*AUDIT_COLUMNS, *COUNTED, "judged", F.lit(load_id).alias("load_id"), F.current_timestamp().alias("loaded_at"), F.expr(DAY).alias("day"))
@@ -284,7 +287,7 @@ def retained(spark: SparkSession, warehouse: str, name: str, keep_days: int = 7)
     newest = audit.agg(F.max("cycle_id")).first()[0]
     if newest is None:
         return rows
-    return rows.join(audit.where(F.col(f"{KIND[name]}_time") >= _since(keep_days, newest)).select("cycle_id"), "cycle_id", "left_semi")
+    return rows.join(audit.where(F.col(f"{S.KINDS[name]}_time") >= _since(keep_days, newest)).select("cycle_id"), "cycle_id", "left_semi")
 
 
 def drop_unused(spark: SparkSession, warehouse: str, load_id: str, keep_days: int | None = None) -> list[str]:
@@ -294,15 +297,19 @@ def drop_unused(spark: SparkSession, warehouse: str, load_id: str, keep_days: in
     Queries that began before this load may still read what it replaced; that goes
     with the next load.  Loads that are still running are left alone."""
     verdicts = read_stored(spark, f"{warehouse}/audit", AUDIT_SCHEMA)
-    used = _newest(verdicts).unionByName(_newest(verdicts.where(F.col("load_id") != load_id))).where("status = 'committed'")
-    newest = used.agg(F.max("cycle_id")).first()[0]
+    current, before = _newest(verdicts), _newest(verdicts.where(F.col("load_id") != load_id))
+    since = F.lit(None)
+    if keep_days is not None:
+        since = _since(keep_days, current.where("status = 'committed'").agg(F.max("cycle_id")).first()[0])
+    used = current.unionByName(before).where("status = 'committed'")
+    kept = [F.max(F.when(since.isNull() | (F.col(f"{k}_time") >= since), F.lit(True))).alias(k) for k in S.FEED_KINDS]
+    # One row a load: what it judged, and whether its snapshots of each kind are still needed.
+    loads = {(r.day, r.load_id): r for r in verdicts.select("day", "load_id").distinct().join(
+        used.groupBy("day", "load_id").agg(*kept), ["day", "load_id"], "left").collect()}
     left = []
     for name in S.TABLE_NAMES:
         stored = storage.partitions(spark, warehouse, name)
-        kept = used if keep_days is None or newest is None else used.where(F.col(f"{KIND[name]}_time") >= _since(keep_days, newest))
-        old = stored - {(r.day, r.load_id) for r in kept.select("day", "load_id").distinct().collect()}  # one row a load
-        judged = {r.load_id for r in verdicts.where(F.col("load_id").isin([x for _, x in old])).select("load_id").distinct().collect()} if old else set()
-        left += storage.drop_partitions(spark, warehouse, name, {x for x in old if x[1] in judged})
+        left += storage.drop_partitions(spark, warehouse, name, {x for x in stored if x in loads and not loads[x][S.KINDS[name]]})
     if left:
         log.info("folders that are no longer read: %s", ", ".join(left))
     return left

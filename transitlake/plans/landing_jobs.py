@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from transitlake.operators import checks, flatten
 from transitlake.operators.board import live_trip_board as board
+from transitlake.operators.nested import field_presence
 from transitlake.plans import ingest as I
 from transitlake.plans.storage import create_current_views
 from transitlake.sources.landing import decode_feeds, read_feed_files, snapshot_files
@@ -93,6 +94,10 @@ def constraint_check(spark: SparkSession, folder: str) -> DataFrame:
     return checks.constraint_violations(_feeds(spark, folder))
 
 
+def feed_field_presence(spark: SparkSession, folder: str) -> DataFrame:
+    return field_presence(_decoded(spark, folder))
+
+
 def repeated_entity_ids(spark: SparkSession, folder: str) -> DataFrame:
     return checks.repeated_entity_ids(_decoded(spark, folder))
 
@@ -113,11 +118,10 @@ def route_arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Mean predicted arrival delay per route over committed cycles, with a
     missing delay not counted as on time (stop values kept NULL)."""
     feeds = _feeds(spark, folder)
-    tables = flatten.flatten_all(feeds)
-    audit = I.cycle_audit(feeds, checks.constraint_violations(feeds, tables))
+    audit = I.cycle_audit(feeds, checks.constraint_violations(feeds))
     ok = audit.where(F.col("status") == "committed").select("cycle_id")
     stops = flatten.stop_time_updates_nullable(feeds).join(ok, "cycle_id", "left_semi")
-    trips = tables["trip_updates"].select("cycle_id", "entity_pos", "route_id")
+    trips = flatten.trip_updates(feeds).select("cycle_id", "entity_pos", "route_id")
     return (stops.join(trips, ["cycle_id", "entity_pos"])
             .groupBy("route_id")
             .agg(F.count("arrival_delay").alias("n_predictions"),

@@ -178,3 +178,30 @@ INT32_COLUMNS = {
     "stop_time_updates": ["stop_sequence", "arrival_time", "departure_time"],
     "alerts": ["start", "end"],
 }
+
+# Where tables with several rows an entity have these rows, within the entity.
+CHILDREN = {"stop_time_updates": "trip_update.stop_time_update", "entity_selectors": "alert.informed_entity"}
+
+# Where the columns come from: within the entity, or within the snapshot's header, the
+# table's own row (see CHILDREN) or the alert's first active period.
+_TRIP = {"trip_id": "trip.trip_id", "route_id": "trip.route_id", "trip_start_time": "trip.start_time", "trip_start_date": "trip.start_date"}
+_VEHICLE = {"vehicle_id": "vehicle.id", "vehicle_label": "vehicle.label", "vehicle_license_plate": "vehicle.license_plate"}
+SOURCES = {
+    "trip_updates": {c: f"trip_update.{p}" for c, p in {**_TRIP, "schedule_relationship": "trip.schedule_relationship", **_VEHICLE}.items()} | {
+        "timestamp": "header.timestamp"},
+    "stop_time_updates": {
+        "stop_sequence": "row.stop_sequence", "stop_id": "row.stop_id",
+        **{f"{e}_{f}": f"row.{e}.{f}" for e in ("arrival", "departure") for f in ("delay", "time", "uncertainty")},
+        "schedule_relationship": "trip_update.trip.schedule_relationship"},
+    "alerts": {
+        "start": "period.start", "end": "period.end", "cause": "alert.cause", "effect": "alert.effect", "url": "alert.url.translation",
+        "header_text": "alert.header_text.translation", "description_text": "alert.description_text.translation", "timestamp": "header.timestamp"},
+    "entity_selectors": {
+        "agency_id": "row.agency_id", "route_id": "row.route_id", "route_type": "row.route_type", "stop_id": "row.stop_id", "trip_id": "row.trip.trip_id",
+        "trip_route_id": "row.trip.route_id", "trip_start_time": "row.trip.start_time", "trip_start_date": "row.trip.start_date"},
+    "vehicle_positions": {c: f"vehicle.{p}" for c, p in {**_TRIP, **_VEHICLE}.items()} | {
+        f"position_{f}": f"vehicle.position.{f}" for f in ("latitude", "longitude", "bearing", "speed")} | {"timestamp": "header.timestamp"},
+}
+TEXTS = ("url", "header_text", "description_text")
+ENUMS = {"schedule_relationship": TRIP_RELATIONSHIP, "cause": CAUSE, "effect": EFFECT}
+KINDS = {"trip_updates": "trips", "stop_time_updates": "trips", "alerts": "alerts", "entity_selectors": "alerts", "vehicle_positions": "vehicles"}
