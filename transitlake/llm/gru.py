@@ -108,9 +108,11 @@ def _gradients(p: dict, v: Vocabulary, h: np.ndarray, token: np.ndarray, grads:
     return back
 
 
-def train(p: dict, v: Vocabulary, texts: np.ndarray, batch: int = 256, rate: float = 0.006) -> dict:
+def train(p: dict, v: Vocabulary, texts: np.ndarray, rate: float = 0.006) -> dict:
     """One pass of Adam over rows of tokens (-1 pads), each row starting with the
-    token before the first to predict."""
+    token before the first to predict.  Few rows make small batches, so that they
+    too give enough steps to learn from."""
+    batch = min(256, max(16, len(texts) // 24))
     p = {k: x.copy() for k, x in p.items()}
     mean, square = ({k: np.zeros_like(x) for k, x in p.items()} for _ in range(2))
     t = 0

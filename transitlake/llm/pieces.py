@@ -17,7 +17,7 @@ SHARPNESS = 0.8
 """Exponent of the piece probabilities: 0 draws all segmentations alike, large
 values draw the likeliest only."""
 
-CACHED_WORDS = 60_000
+CACHED_WORDS = 90_000
 """Lattices kept by a Python worker; beyond it they are built anew."""
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -59,7 +59,9 @@ class Pieces:
             at = np.arange(len(ids)) * length
             hashes = SpanHashes(data).of(at, at + length)
             order = np.argsort(hashes)
-            self.by_length[int(length)] = hashes[order], ids[order]
+            some = np.zeros(1 << 16, bool)  # by the hash's last bits: rules most spans out at once
+            some[hashes & np.uint64(0xFFFF)] = True
+            self.by_length[int(length)] = hashes[order], ids[order], some
 
 
 class Lattices:
@@ -67,13 +69,14 @@ class Lattices:
 
     Nodes are byte positions; node numbers run on over all words.  The edges into
     a node lie together, and ``reach`` holds the node number plus the cumulative
-    probability, so that one search draws an edge for any number of words.
+    probability, so that any number of words draw their edges at once.
     """
 
     def __init__(self, pieces: Pieces):
         self.pieces, self.number = pieces, {}
         self.last = np.zeros(0, np.int64)  # by word
         self.is_first = np.zeros(0, bool)  # by node
+        self.into = np.zeros(0, np.int64)  # by node, its first edge
         self.reach, self.source, self.piece = np.zeros(0), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def add(self, words: list[bytes]) -> None:
@@ -87,9 +90,11 @@ class Lattices:
         lead = np.where(data < 0xC0, 1, np.where(data < 0xE0, 2, np.where(data < 0xF0, 3, 4)))
         bare = (data & 0xC0) != 0x80  # characters that no single piece covers
         starts, stops, ids = [], [], []
-        for length, (known, known_ids) in self.pieces.by_length.items():
+        for length, (known, known_ids, some) in self.pieces.by_length.items():
             s = at[at + length <= end]
             h = hashes.of(s, s + length)
+            maybe = some[h & np.uint64(0xFFFF)]
+            s, h = s[maybe], h[maybe]
             k = np.minimum(np.searchsorted(known, h), len(known) - 1)
             hit = known[k] == h
             s, k = s[hit], k[hit]
@@ -131,6 +136,7 @@ class Lattices:
         self.number.update(zip(words, range(len(self.last), len(self.last) + len(words))))
         self.last = np.append(self.last, ends + np.arange(len(words)) + shift)
         self.is_first = np.append(self.is_first, is_first)
+        self.into = np.append(self.into, np.searchsorted(target, np.arange(len(total))) + len(self.piece))
         self.reach = np.append(self.reach, target + shift + share)
         self.source = np.append(self.source, source + shift)
         self.piece = np.append(self.piece, piece.astype(np.int32))
@@ -141,7 +147,12 @@ class Lattices:
         count = np.zeros(len(words), np.int64)
         while len(active):
             draw = mix(seeds[active] + np.uint64((len(found) + 1) * _STEP % (1 << 64))) >> np.uint64(11)
-            edge = np.searchsorted(self.reach, at + draw * 2.0**-53, "right")
+            drawn = at + draw * 2.0**-53
+            edge = self.into[at]
+            on = np.flatnonzero(self.reach[edge] <= drawn)
+            while len(on):  # few edges lead into a node
+                edge[on] += 1
+                on = on[self.reach[edge[on]] <= drawn[on]]
             found.append((active, self.piece[edge]))
             count[active] += 1
             at = self.source[edge]
