@@ -10,7 +10,9 @@ import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from transitlake.operators import checks, flatten
+from transitlake import schema as S
+from transitlake.functions import columns
+from transitlake.operators import checks, flatten, nested
 from transitlake.plans import ingest as I
 from transitlake.sources import protobuf_codec as codec
 from transitlake.sources.landing import decode_feeds, read_feed_files, snapshot_files
@@ -125,6 +127,56 @@ def test_constraints_reject_the_cycle(feeds):
     assert audit[CYCLE + 100].status == "incomplete"
 
 
+def test_rows_are_checked_only_where_a_rule_may_break(spark, feeds):
+    """The quick test within nested snapshots leaves no violation out, and clears clean ones."""
+    key = lambda r: str(tuple(r))
+    every = [*checks.file_violations(feeds).collect(), *checks.row_violations(feeds).collect()]
+    assert sorted(map(key, checks.constraint_violations(feeds).collect())) == sorted(map(key, every))
+    assert {r.rule for r in checks.constraint_violations(feeds, strict_lengths=False).collect()} == {r.rule for r in every} - {"too_long"}
+    assert [r.feed_kind for r in feeds.where(F.col("decoded") & ~nested.may_break_rules()).collect()] == ["vehicles"]
+
+
+def test_absent_fields(feeds):
+    found = {(r.table_name, r.column_name): (r.n_rows, r.n_absent) for r in nested.field_presence(feeds).collect()}
+    assert found["trip_updates", "trip_id"] == (3, 1) and found["trip_updates", "timestamp"] == (3, 0)
+    assert found["stop_time_updates", "arrival_delay"] == (2, 1) and found["stop_time_updates", "schedule_relationship"] == (2, 0)
+    assert found["alerts", "start"] == (3, 1) and found["alerts", "end"] == (3, 2) and found["alerts", "timestamp"] == (3, 3)
+    assert found["alerts", "url"] == (3, 2) and found["alerts", "header_text"] == (3, 1)
+    assert found["entity_selectors", "route_type"] == (2, 1) and found["entity_selectors", "trip_id"] == (2, 1)
+    assert found["vehicle_positions", "position_latitude"] == (2, 1) and found["vehicle_positions", "position_speed"] == (2, 2)
+    assert len(found) == sum(len(c) for c in S.SOURCES.values())
+
+
+@pytest.mark.parametrize("table", ["trip_updates", "alerts", "entity_selectors", "vehicle_positions"])
+def test_absent_as_null_agrees_with_presence(feeds, table):
+    """Every column has as many NULLs as the feed has absent values."""
+    rows = getattr(flatten, table)(feeds, absent="null")
+    nulls = rows.select([F.count_if(F.col(c).isNull()).alias(c) for c in S.SOURCES[table] if c not in S.TEXTS]).first().asDict()
+    found = {r.column_name: r.n_absent for r in nested.field_presence(feeds).where(F.col("table_name") == table).collect()}
+    assert nulls == {c: found[c] for c in nulls}
+
+
+def test_untagged_text_as_fallback(feeds):
+    rows = {r.entity_pos: r for r in flatten.alerts(feeds, fallback=True).collect()}
+    assert rows[1].header_text == "untagged" and rows[0].description_text == "b" and rows[0].url is None
+
+
+def test_versions_and_counts(spark):
+    content = [codec.encode({}, []), codec.encode({"gtfs_realtime_version": "1.0"}, VEHICLES), codec.encode({"gtfs_realtime_version": "1"}, ALERTS), b""]
+    rows = [(CYCLE, "trips", content[0]), (CYCLE, "vehicles", content[1]), (CYCLE, "alerts", content[2]), (CYCLE + 100, "trips", content[3])]
+    feeds = decode_feeds(spark.createDataFrame(rows, "cycle_id bigint, feed_kind string, content binary"))
+    assert sorted(map(tuple, checks.version_check(feeds).collect())) == [(CYCLE, "alerts", "1"), (CYCLE, "trips", "")]
+    assert sorted(map(tuple, checks.entity_counts(feeds).collect())) == [(CYCLE, 0, 3, 2), (CYCLE + 100, None, None, None)]
+
+
+def test_archive_folders(spark):
+    row = spark.sql("SELECT TIMESTAMP_NTZ'2024-01-02 03:04:05.000678' AS t, 'file:/x/a.b.pb' AS path")
+    made = lambda template: row.select(columns.archive_path("path", F.col("t"), template)).first()[0]
+    assert made("%Y/%m/%d/%H/") == "2024/01/02/03/a_20240102_030405.pb"
+    assert made("kept/%Y-%m-%d/%H%M/") == "kept/2024-01-02/0304/a_20240102_030405.pb"
+    assert made("%S%f%%/%x") == "05678%%/%xa_20240102_030405.pb" and made("") == "a_20240102_030405.pb"
+
+
 def test_landing_counts_match_python_decoder(spark):
     """Entity counts per snapshot equal a direct protobuf decode of the same
     current copies."""

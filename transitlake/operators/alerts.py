@@ -105,6 +105,24 @@ def alert_active_trips(trips: DataFrame, alerts: DataFrame, selectors: DataFrame
             .select("trip_oid", "alert_oid", "route_id", "cause", "effect"))
 
 
+def alert_delay_impact(arrivals: DataFrame, trips: DataFrame, alerts: DataFrame, selectors: DataFrame) -> DataFrame:
+    """Mean arrival delay per route and alert effect, beside that of the route's trip
+    rows without any alert.  ``arrivals`` are stop rows with an arrival and its delay.
+    Each row counts once for an effect, however many alerts have it."""
+    effects = alert_active_trips(trips, alerts, selectors).groupBy("trip_oid").agg(F.collect_set("effect").alias("effects"))
+    sums = arrivals.groupBy(F.col("trip_update_id").alias("trip_oid")).agg(F.count("*").alias("n"), F.sum("arrival_delay").alias("total"))
+    rows = (trips.where(non_empty("route_id") & from_2000("timestamp")).select(F.col("oid").alias("trip_oid"), "route_id")
+            .join(sums, "trip_oid").join(effects, "trip_oid", "left"))
+    # A clear row has no effects at all, so it stands apart from one whose alerts name none.
+    states = F.when(F.col("effects").isNull(), F.array(F.struct(F.lit(True).alias("clear"), F.lit(None).cast("string").alias("effect")))).otherwise(
+        F.transform("effects", lambda e: F.struct(F.lit(False).alias("clear"), e.alias("effect"))))
+    means = rows.select("route_id", "n", "total", F.inline(states)).groupBy("route_id", "clear", "effect").agg(
+        F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("mean"))
+    under = means.where("not clear").select("route_id", "effect", F.col("n").alias("n_under"), F.col("mean").alias("mean_delay_under"))
+    clear = means.where("clear").select("route_id", F.col("n").alias("n_clear"), F.col("mean").alias("mean_delay_clear"))
+    return under.join(clear, "route_id", "left").fillna(0, ["n_clear"])
+
+
 def alert_route_minutes_daily(alerts: DataFrame, selectors: DataFrame,
                               first_day: dt.date = dt.date(2024, 2, 26),
                               last_day: dt.date = dt.date(2024, 3, 10),
@@ -251,3 +269,14 @@ FROM a JOIN f ON a.id_entity = f.id_entity AND a.cycle_id = f.updated_cycle
 WHERE updated_cycle = (SELECT max(cycle_id) FROM a)
 QUALIFY row_number() OVER (PARTITION BY a.id_entity ORDER BY oid DESC) = 1
 """
+
+ALERT_DELAY_IMPACT_SQL = f"""
+WITH p AS ({ALERT_ACTIVE_TRIPS_SQL}),
+r AS (SELECT t.oid, t.route_id, s.arrival_delay AS d
+      FROM (SELECT DISTINCT oid, trip_update_id, arrival_delay FROM stop_history WHERE arrival_time <> 0 AND arrival_delay IS NOT NULL) s
+      JOIN trip_history t ON s.trip_update_id = t.oid WHERE t.route_id <> '' AND t.timestamp >= TIMESTAMP '2000-01-01'),
+c AS (SELECT route_id, count(*) AS n_clear, avg(d) AS mean_delay_clear FROM r WHERE oid NOT IN (SELECT trip_oid FROM p) GROUP BY 1),
+u AS (SELECT r.route_id, e.effect, count(*) AS n_under, avg(d) AS mean_delay_under
+      FROM r JOIN (SELECT DISTINCT trip_oid, effect FROM p WHERE effect IS NOT NULL) e ON e.trip_oid = r.oid GROUP BY 1, 2)
+SELECT u.*, coalesce(n_clear, 0) AS n_clear, mean_delay_clear FROM u LEFT JOIN c USING (route_id)
+"""

@@ -171,6 +171,30 @@ def headways_at_stop(arr: DataFrame, bucket_s: int = 3600) -> DataFrame:
                     (F.col("arrival_time") - F.col("prev_arrival_time")).alias("headway_s")))
 
 
+def excess_waiting_time(arr: DataFrame) -> DataFrame:
+    """How much longer passengers who come at random wait than planned, per route and
+    service date, because vehicles run irregularly.
+
+    The mean wait is the sum of squared gaps between vehicles over twice their sum,
+    over all stops of the route.  A group is one day's visits of a route at a stop,
+    so its sorted times are few at any length of the history.
+    """
+    fin = final_predictions(arr, ["stop_id", "t_route_id", "arrival_time", "arrival_delay"])
+    series = (fin.where(non_empty("stop_id") & non_empty("t_route_id") & F.col("stop_sequence").isNotNull())
+              .groupBy(F.col("t_trip_start_date").alias("trip_start_date"), F.col("t_route_id").alias("route_id"), "stop_id")
+              .agg(F.sort_array(F.collect_list("arrival_time")).alias("actual"),
+                   F.sort_array(F.collect_list(F.col("arrival_time") - F.col("arrival_delay"))).alias("planned")).where(F.size("actual") > 1))
+
+    def squares(times: str):
+        gaps = F.zip_with(F.slice(times, 2, F.size(times)), times, lambda later, earlier: later - earlier)
+        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + F.coalesce(gap.cast("double") * gap, F.lit(0.0)))
+
+    wait = lambda times: F.sum(squares(times)) / F.nullif(2 * F.sum(F.get(times, F.size(times) - 1) - F.get(times, F.lit(0))), F.lit(0))
+    return (series.groupBy("trip_start_date", "route_id")
+            .agg(F.sum(F.size("actual") - 1).alias("n_gaps"), wait("actual").alias("actual_wait_s"), wait("planned").alias("planned_wait_s"))
+            .withColumn("excess_wait_s", F.col("actual_wait_s") - F.col("planned_wait_s")))
+
+
 def bunching_events(headways: DataFrame, gap_s: int = 60) -> DataFrame:
     """Per route and service date: headways, bunched ones (< ``gap_s``), share."""
     return (headways.groupBy("route_id", "trip_start_date")
@@ -316,3 +340,13 @@ SELECT route_id, trip_start_date, count(*) AS n_headways, count(*) FILTER (WHERE
        count(*) FILTER (WHERE headway_s < 60) / count(*) AS bunched_share
 FROM ({HEADWAYS_AT_STOP_SQL}) GROUP BY 1, 2
 """
+
+EXCESS_WAITING_TIME_SQL = ARRIVAL_ROWS_SQL + """,
+v AS (SELECT t_trip_start_date AS trip_start_date, t_route_id AS route_id, stop_id, arrival_time AS a, arrival_time - arrival_delay AS p
+      FROM f WHERE stop_id <> '' AND t_route_id <> '' AND stop_sequence IS NOT NULL),
+g AS (SELECT trip_start_date, route_id, a - lag(a) OVER (PARTITION BY trip_start_date, route_id, stop_id ORDER BY a) AS ga,
+             p - lag(p) OVER (PARTITION BY trip_start_date, route_id, stop_id ORDER BY p) AS gp FROM v),
+w AS (SELECT trip_start_date, route_id, count(ga) AS n_gaps, sum(ga * ga) / nullif(2 * sum(ga), 0) AS actual_wait_s,
+             sum(gp * gp) / nullif(2 * sum(gp), 0) AS planned_wait_s FROM g GROUP BY 1, 2)
+SELECT *, actual_wait_s - planned_wait_s AS excess_wait_s FROM w WHERE n_gaps > 0
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions.columns import cycle_epoch, from_2000, local_hour, non_empty, ntz_epoch
-from transitlake.operators.sequences import fill_forward
+from transitlake.operators.sequences import fill_forward, with_previous
 
 
 def trip_stops_join(trips: DataFrame, stops: DataFrame) -> DataFrame:
@@ -135,6 +135,23 @@ def stale_snapshots(tables: dict[str, DataFrame], max_lag_s: int = 300) -> DataF
     return out
 
 
+def vanished_trips(trips: DataFrame, stops: DataFrame) -> DataFrame:
+    """Trips that the feed stopped reporting while stops still lay ahead, unless they
+    were canceled or deleted: how many stops were left after the first cycle without
+    them, and when the last of these was due.  A trip that returns hasn't vanished."""
+    cycles = with_previous(trips.select("cycle_id").distinct(), [], ["cycle_id"], F.floor(F.col("cycle_id") / 1_000_000), ["cycle_id"])
+    following = cycles.where("prev_cycle_id is not null").select(F.col("prev_cycle_id").alias("last_cycle"), F.col("cycle_id").alias("next_cycle"))
+    ended = F.coalesce(F.col("schedule_relationship").isin("CANCELED", "DELETED"), F.lit(False))
+    last = (trips.where(non_empty("trip_id") & non_empty("trip_start_date"))
+            .groupBy("trip_id", "trip_start_date", "cycle_id").agg(F.collect_list("oid").alias("rows"), F.max(ended).alias("ended"))
+            .groupBy("trip_id", "trip_start_date").agg(F.max_by(F.struct(F.col("cycle_id").alias("last_cycle"), "rows", "ended"), "cycle_id").alias("r"))
+            .select("trip_id", "trip_start_date", "r.*").where(~F.col("ended")))
+    ahead = last.join(following, "last_cycle").withColumn("trip_update_id", F.explode("rows")).drop("rows", "ended").join(
+        stops.select("trip_update_id", "stop_sequence", "arrival_time"), "trip_update_id").where(F.col("arrival_time") > cycle_epoch("next_cycle"))
+    return ahead.groupBy("trip_id", "trip_start_date", "last_cycle", "next_cycle").agg(
+        F.countDistinct("stop_sequence").alias("stops_left"), F.max("arrival_time").alias("last_arrival"))
+
+
 def trip_vehicle_consistency(trips: DataFrame, positions: DataFrame) -> DataFrame:
     """Per cycle and trip: trip rows without a position report
     (``no_position``, canceled trips excluded), reports without a trip row
@@ -303,3 +320,15 @@ SELECT t.oid AS trip_oid, l.p.oid AS position_oid, epoch(t.timestamp) - epoch(l.
 FROM trip_history t ASOF LEFT JOIN l ON t.vehicle_id = l.vehicle_id AND t.timestamp >= l.timestamp
 WHERE t.vehicle_id <> '' AND t.timestamp >= TIMESTAMP '2000-01-01'
 """
+
+VANISHED_TRIPS_SQL = """
+WITH t AS (SELECT * FROM trip_history WHERE trip_id <> '' AND trip_start_date <> ''),
+l AS (SELECT trip_id, trip_start_date, max(cycle_id) AS last_cycle FROM t GROUP BY 1, 2),
+n AS (SELECT l.*, (SELECT min(cycle_id) FROM trip_history h WHERE h.cycle_id > l.last_cycle) AS next_cycle FROM l),
+r AS (SELECT n.*, t.oid, bool_or(coalesce(t.schedule_relationship IN ('CANCELED', 'DELETED'), false)) OVER (PARTITION BY trip_id, trip_start_date) AS ended
+      FROM n JOIN t USING (trip_id, trip_start_date) WHERE t.cycle_id = n.last_cycle)
+SELECT trip_id, trip_start_date, last_cycle, next_cycle, count(DISTINCT stop_sequence) AS stops_left, max(arrival_time) AS last_arrival
+FROM r JOIN stop_history s ON s.trip_update_id = r.oid
+WHERE NOT ended AND next_cycle IS NOT NULL AND arrival_time > epoch(strptime(CAST(next_cycle AS VARCHAR), '%Y%m%d%H%M%S'))
+GROUP BY 1, 2, 3, 4
+"""

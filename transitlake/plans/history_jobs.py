@@ -23,7 +23,7 @@ from transitlake.operators import trips as TR
 from transitlake.operators import vehicles as V
 from transitlake.plans import upkeep as U
 from transitlake.session import job_folder
-from transitlake.sources.history import arrivals_with_trip, distinct_rows, read_table
+from transitlake.sources.history import arrivals_with_trip, distinct_rows, read_table, stop_rows
 
 ARRIVAL_TRIP_COLS = ["trip_id", "trip_start_date", "route_id", "timestamp"]
 
@@ -328,3 +328,22 @@ def arrival_delay_model(spark: SparkSession, folder: str) -> DataFrame:
     pred, report = M.arrival_delay_model(_arrivals(spark, folder), model_path=f"{out}/model")
     spark.createDataFrame([report]).write.mode("overwrite").json(f"{out}/report")
     return pred
+
+
+# --- passengers ---------------------------------------------------------------
+
+def vanished_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return TR.vanished_trips(_t(spark, folder, "trip_history"), _t(spark, folder, "stop_history"))
+
+
+def excess_waiting_time(spark: SparkSession, folder: str) -> DataFrame:
+    return D.excess_waiting_time(_arrivals(spark, folder))
+
+
+def alert_delay_impact(spark: SparkSession, folder: str) -> DataFrame:
+    arrivals = distinct_rows(stop_rows(spark, folder, arrivals_only=True))
+    return A.alert_delay_impact(arrivals, *(_t(spark, folder, f"{n}_history") for n in ("trip", "alert", "selector")))
+
+
+def stop_locations(spark: SparkSession, folder: str) -> DataFrame:
+    return V.stop_locations(_stops(spark, folder), _t(spark, folder, "trip_history"), _positions(spark, folder))
