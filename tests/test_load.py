@@ -3,13 +3,19 @@ newer copies, reruns, and a live landing folder."""
 
 import datetime as dt
 import os
+import time
 
+import pyarrow.parquet as pq
 import pytest
+from conftest import assert_same, data_dir
 
+from transitlake.operators import alerts, delays, network, timetable, vehicles
+from transitlake.operators import trips as trip_jobs
+from transitlake.plans import history_jobs as H
 from transitlake.plans import ingest as I
 from transitlake.plans import storage, upkeep
 from transitlake.sources import protobuf_codec as codec
-from transitlake.sources.landing import FEED_FILES_SCHEMA
+from transitlake.sources.landing import FEED_FILES_SCHEMA, read_feed_files
 from transitlake.streaming.jobs import landing_stream, load_stream
 
 HEADER = {"gtfs_realtime_version": "1.0", "timestamp": 1704164640}
@@ -211,6 +217,25 @@ def test_loaded_tables_join_where_they_lie(spark, load):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_history_jobs_over_loaded_tables(spark, tmp_path):
+    """The jobs take what a load has written, and agree with SQL over the same rows."""
+    folder = os.path.join(data_dir(), "sf0.001")
+    I.ingest(spark, read_feed_files(spark, f"{folder}/feed_files.parquet"), f"{tmp_path}/warehouse")
+    tables = I.loaded_history(spark, f"{tmp_path}/warehouse")
+    for name, df in tables.items():
+        pq.write_table(df.toArrow(), tmp_path / f"{name}.parquet")
+    for name in ("load_logs", "load_audit"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{folder}/{name}.parquet")
+    tables = {name: spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in tables}
+    for job, sql in [
+        (H.route_delay_daily, delays.ROUTE_DELAY_DAILY_SQL), (H.latest_trip_state, trip_jobs.LATEST_TRIP_STATE_SQL),
+        (H.trip_vehicle_asof, trip_jobs.TRIP_VEHICLE_ASOF_SQL), (H.trip_stops_join, trip_jobs.TRIP_STOPS_JOIN_SQL),
+        (H.vehicle_sessions, vehicles.VEHICLE_SESSIONS_SQL), (H.stop_network_edges, network.STOP_NETWORK_EDGES_SQL),
+        (H.timetable_from_predictions, timetable.TIMETABLE_SQL), (H.alert_active_trips, alerts.ALERT_ACTIVE_TRIPS_SQL)]:
+        assert_same(job(spark, tables), str(tmp_path), sql)
+    assert H.reachable_stops(spark, tables).schema == H.reachable_stops(spark, folder).schema
+
+
 def test_current_views(spark, load, tmp_path):
     alert = [{"id": "1", "alert": {"active_period": [{"start": 5}], "informed_entity": [{"route_id": "R"}, {"route_id": "Q"}]}}]
     load(*at(CYCLE, 0, n=5, alerts=alert))
@@ -245,6 +270,32 @@ def test_live_landing_folder(spark, tmp_path):
     assert land(CYCLE, "vehicles") == {CYCLE: "committed", CYCLE + 100: "committed"}
 
 
+def test_archived_files_leave_the_landing_folder(spark, tmp_path, monkeypatch):
+    """Spark's file source removes them after their batch; a failed batch keeps its own."""
+    landing, warehouse = tmp_path / "landing", f"{tmp_path}/warehouse"
+    left = lambda: {int(f.parent.name[9:]) for f in landing.rglob("*.pb")}
+
+    def land(cycle):
+        (landing / f"cycle_id={cycle}").mkdir(parents=True)
+        (landing / f"cycle_id={cycle}" / "trip_updates.pb").write_bytes(content("trips"))
+        load_stream(landing_stream(spark, str(landing), cleanSource="delete"), warehouse, f"{tmp_path}/checkpoint")
+
+    with monkeypatch.context() as m:
+        m.setattr(I, "load_cycles", lambda *_: 1 / 0)
+        with pytest.raises(Exception):
+            land(CYCLE)
+    assert left() == {CYCLE}
+    land(CYCLE + 100)
+    land(CYCLE + 200)
+    for _ in range(50):  # the source works in the background
+        if CYCLE not in left():
+            break
+        time.sleep(0.2)
+    assert CYCLE not in left()
+    archived = {r.cycle_id: bytes(r.content) for r in I.read_archive(spark, warehouse).collect()}
+    assert archived == {c: content("trips") for c in (CYCLE, CYCLE + 100, CYCLE + 200)}
+
+
 def test_missing_tables(spark, tmp_path):
     spark.sql(f"CREATE DATABASE gaps LOCATION '{tmp_path}/gaps'")
     spark.sql("CREATE TABLE gaps.alerts AS SELECT 1 AS x")

@@ -4,6 +4,7 @@ test builds."""
 import itertools
 import random
 
+from transitlake.operators.board import live_trip_board
 from transitlake.functions.text import normalize_value
 from transitlake.operators import alerts as A
 from transitlake.operators import models as M
@@ -104,3 +105,21 @@ def test_journeys(spark):
     stops = spark.createDataFrame([(20240102030400, *r) for r in rows + rows[:2]], "cycle_id long, trip_update_id long, stop_sequence long, stop_id string, "
                                   "arrival_time long, departure_time long, schedule_relationship string")
     assert {r.stop_id: (r.earliest_arrival - start, r.travel_s) for r in reachable_stops(stops).collect()} == {"B": (100, 100), "C": (200, 200)}
+
+
+def test_live_trip_board(spark):
+    """Made-up current tables: a trip under way, one without anything known, one canceled."""
+    cycle, now = 20240102030400, 1704164640
+    trips = [(0, "A", "20240102", "R", "SCHEDULED"), (1, "B", "20240102", "", "ADDED"), (2, "C", "20240102", "R", "CANCELED"), (3, "", "20240102", "R", "SCHEDULED")]
+    stops = [(0, 0, "S0", now - 5, 9, 0, 0), (0, 1, "S1", 0, 0, now, 7), (0, 2, "S2", now + 5, 3, now + 9, 4), (1, 0, "S0", now - 1, 1, now + 50, 1)]
+    vehicles = [(0, "A", "20240102", 1.0, 2.0), (1, "A", "20240102", 3.0, 4.0), (2, "A", "20240102", 0.0, 0.0), (3, "A", "20240101", 5.0, 6.0), (4, "B", "20240102", 0.0, 0.0)]
+    alerts = [("a", now - 9, 0), ("b", now, now + 1), ("c", 0, now), ("d", now + 1, 0)]
+    selectors = [("a", "A", ""), ("a", "", "R"), ("b", "", "R"), ("c", "A", ""), ("d", "A", ""), ("b", "", "")]
+    got = live_trip_board(
+        spark.createDataFrame([(cycle, *r) for r in trips], "cycle_id long, entity_pos int, trip_id string, trip_start_date string, route_id string, schedule_relationship string"),
+        spark.createDataFrame([(cycle, *r) for r in stops], "cycle_id long, entity_pos int, stop_pos int, stop_id string, arrival_time long, arrival_delay int, departure_time long, departure_delay int"),
+        spark.createDataFrame(vehicles, "entity_pos int, trip_id string, trip_start_date string, position_latitude double, position_longitude double"),
+        spark.createDataFrame([(cycle, *r) for r in alerts], "cycle_id long, oid string, start long, end long"),
+        spark.createDataFrame(selectors, "alert_id string, trip_id string, route_id string")).collect()
+    assert sorted(tuple(r) for r in got) == [
+        (0, cycle, "A", "20240102", "R", "S1", now, 7, 3.0, 4.0, 2), (1, cycle, "B", "20240102", "", None, None, None, None, None, 0)]

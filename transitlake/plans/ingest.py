@@ -48,6 +48,8 @@ log = logging.getLogger(__name__)
 AUDIT_BYTES = 64 << 20
 """Up to this size, the audit is sent to all tasks that read a table."""
 
+ARCHIVE_FOLDER = "%Y/%m/%d/%H/"
+
 ARCHIVE_SCHEMA = (
     "cycle_id bigint, feed_kind string, path string, fetched_at timestamp, file_id bigint, length bigint, copies int, "
     "archive_path string, content binary, year string, month string, day string, hour string")
@@ -116,11 +118,13 @@ def read_archive(spark: SparkSession, warehouse: str) -> DataFrame:
     return read_stored(spark, f"{warehouse}/archive", ARCHIVE_SCHEMA)
 
 
-def archive_snapshots(spark: SparkSession, snapshots: DataFrame, warehouse: str, hours: Column | None = None) -> None:
+def archive_snapshots(spark: SparkSession, snapshots: DataFrame, warehouse: str, hours: Column | None = None, archive_folder: str = ARCHIVE_FOLDER) -> None:
     """Append the original bytes of snapshot copies not yet archived.
 
     Files are filed under the hour of their cycle time (UTC, from the cycle id,
-    so replays are stable) with a stamped name ``<stem>_yyyyMMdd_HHmmss.pb``.
+    so replays are stable) with a stamped name ``<stem>_yyyyMMdd_HHmmss.pb``;
+    ``archive_folder`` is the folder in that name (see
+    :func:`transitlake.functions.columns.folder_path`).
     Archiving happens before validation, so failed cycles are kept too.  Only the
     folders of the snapshots' hours are compared, and an hour's bytes are written
     by as many tasks as their size asks for.
@@ -130,7 +134,7 @@ def archive_snapshots(spark: SparkSession, snapshots: DataFrame, warehouse: str,
     have = read_archive(spark, warehouse).where(_hours(snapshots) if hours is None else hours).select(*key)
     rows = snapshots.join(have, key, "left_anti").select(
         "cycle_id", "feed_kind", "path", "fetched_at", "file_id", "length", "copies",
-        archive_path("path", t).alias("archive_path"), "content",
+        archive_path("path", t, archive_folder).alias("archive_path"), "content",
         F.date_format(t, "yyyy").alias("year"), F.date_format(t, "MM").alias("month"),
         F.date_format(t, "dd").alias("day"), F.date_format(t, "HH").alias("hour"))
     (rows.hint("rebalance", "year", "month", "day", "hour")
@@ -219,7 +223,8 @@ def load_cycles(spark: SparkSession, warehouse: str, hours: Column, cycles: Colu
 
 
 def ingest(spark: SparkSession, listing: DataFrame, warehouse: str, lang: str = "it", force: bool = False,
-           after_load: Callable[[SparkSession, DataFrame], None] | None = None, keep_days: int | None = None) -> DataFrame:
+           after_load: Callable[[SparkSession, DataFrame], None] | None = None, keep_days: int | None = None,
+           archive_folder: str = ARCHIVE_FOLDER) -> DataFrame:
     """Load every landed cycle of ``listing`` into ``warehouse`` and return the
     audit rows of its cycles.
 
@@ -233,7 +238,7 @@ def ingest(spark: SparkSession, listing: DataFrame, warehouse: str, lang: str =
     snaps = snapshot_files(listing)
     cycles = snaps.select("cycle_id").distinct()
     hours = _hours(cycles)
-    archive_snapshots(spark, snaps, warehouse, hours)
+    archive_snapshots(spark, snaps, warehouse, hours, archive_folder)
     load_cycles(spark, warehouse, hours, cycles, force, lang, after_load, keep_days)
     return read_audit(spark, warehouse).join(cycles, "cycle_id", "left_semi").select(*AUDIT_COLUMNS)
 
