@@ -27,9 +27,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages that stand earlier in the corpus.  A document that loses all
     its words stays, with an empty text; one that loses none stays as it is."""
-    cut = substring_dedup.without_repeated_passages(docs)
-    n_chars = F.when(F.col("n_removed") > 0, F.length("text").cast("bigint")).otherwise(F.col("n_chars"))
-    return cut.withColumn("n_chars", n_chars).select(docs.columns)
+    # All other columns travel as one, so their names can't clash with the operator's.
+    others = F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")]).alias("others")
+    cut = substring_dedup.without_repeated_passages(docs.select("doc_id", "text", others))
+    n_chars = F.when(F.col("n_removed") > 0, F.length("text").cast("bigint")).otherwise(F.col("others.n_chars"))
+    now = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": n_chars}
+    return cut.select([now.get(c, F.col("others")[c]).alias(c) for c in docs.columns])
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -167,8 +167,10 @@ def test_passages_are_cut_out_of_the_text_as_it_stands(spark):
     passage = words("p", 20).replace(" ", "\n", 3)
     texts = [(1, f"  one\n\ntwo\t{passage}\r\n"), (2, "\nkept  as\nit is \n"), (3, f" a\n{passage}\n\nb  c\n"), (4, f"x\ny \n{passage}\n"),
              (5, f"\n{passage} "), (6, f"{passage}\n é\nü \n"), (7, None), (None, "no\nkey"), (None, f"{passage}\n"), (None, None)]
-    docs = spark.createDataFrame([(i, t, "en", "s", -1) for i, t in texts], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    docs = spark.createDataFrame([(i, t, "en", "s", -1, "x", 7) for i, t in texts],
+                                 "doc_id bigint, text string, lang string, source string, n_chars bigint, spans string, n_removed int")
     got = corpus_pipeline.without_repeated_passages(spark, docs, "").collect()
+    assert {(r.lang, r.source, r.spans, r.n_removed) for r in got} == {("en", "s", "x", 7)}
     expected = dict(texts) | {3: " a\nb  c\n", 4: "x\ny", 5: "", 6: "é\nü \n"}
     assert {r.doc_id: r.text for r in got if r.doc_id} == {i: t for i, t in expected.items() if i}
     assert {r.doc_id: r.n_chars for r in got if r.n_chars != -1} == {3: 8, 4: 3, 5: 0, 6: 5}
