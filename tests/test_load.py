@@ -16,7 +16,9 @@ from transitlake.plans import ingest as I
 from transitlake.plans import storage, upkeep
 from transitlake.sources import protobuf_codec as codec
 from transitlake.sources.landing import FEED_FILES_SCHEMA, read_feed_files
+from transitlake.plans.run_log import read_log
 from transitlake.streaming.jobs import landing_stream, load_stream
+from transitlake.streaming.overdue import overdue_cycles, watch_cycles
 
 HEADER = {"gtfs_realtime_version": "1.0", "timestamp": 1704164640}
 NAMES = {"trips": "trip_updates.pb", "alerts": "service_alerts.pb", "vehicles": "vehicle_positions.pb"}
@@ -306,3 +308,30 @@ def test_missing_tables(spark, tmp_path):
     assert upkeep.ensure_tables(spark, "gaps", create=False) == []
     assert spark.table("gaps.trip_updates").count() == 0 and spark.table("gaps.alerts").columns == ["x"]
     spark.sql("DROP DATABASE gaps CASCADE")
+
+
+def test_load_writes_a_log(spark, load):
+    """A cycle with an old version and a bad id, and one with a corrupt file only."""
+    old = codec.encode({"gtfs_realtime_version": "0.9"}, [{"id": "x", "vehicle": {}}, {"id": "y", "vehicle": {}}])
+    load(landed(CYCLE, "trips", 1), landed(CYCLE, "alerts", 2), landed(CYCLE, "vehicles", 3, old), landed(CYCLE + 10_000, "trips", 4, b"\xff"))
+    lines = read_log(spark, load.warehouse, I.read_audit(spark, load.warehouse)).orderBy("cycle_id", "line_no").collect()
+    first, second = ([(r.line_no, r.level, r.message) for r in lines if r.cycle_id == c] for c in (CYCLE, CYCLE + 10_000))
+    assert first == [
+        (1, "INFO", "Adding 3 trip updates"), (2, "INFO", "Adding 0 alerts"),
+        (3, "INFO", "Warning: feed version has changed: found 0.9, expected 1.0"), (4, "INFO", "Adding 2 vehicle"),
+        (5, "ERROR", "vehicles bad_entity_id id_entity"), (6, "ERROR", "vehicles bad_entity_id id_entity"), (7, "INFO", "Closing session . . .")]
+    assert [m for _, _, m in second] == ["alerts missing_file", "trips decode_error", "vehicles missing_file", "Closing session . . ."]
+    assert {r.hour for r in lines} == {dt.datetime(2024, 1, 2, 3), dt.datetime(2024, 1, 2, 4)}
+
+
+@pytest.mark.parametrize("cuts", [[], [1, 2, 3, 4, 5, 6, 7], [3, 6]])
+def test_overdue_cycles_however_files_are_batched(spark, tmp_path, cuts):
+    """One cycle is complete in time, one gets an empty file and a late copy, the last is still waiting."""
+    a, b, c = CYCLE, CYCLE + 100, CYCLE + 200
+    files = [landed(a, "trips", 1), landed(b, "trips", 2), landed(b, "alerts", 3, b"", minutes=1), landed(a, "alerts", 4, minutes=2),
+             landed(a, "vehicles", 5, minutes=5), landed(b, "vehicles", 6, minutes=6), landed(b, "alerts", 7, minutes=7), landed(c, "trips", 8, minutes=8)]
+    source, out = f"{tmp_path}/source", f"{tmp_path}/out"
+    for lo, hi in zip([0, *cuts], [*cuts, len(files)]):
+        spark.createDataFrame(files[lo:hi], FEED_FILES_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        watch_cycles(spark.readStream.schema(FEED_FILES_SCHEMA).parquet(source), out, f"{tmp_path}/checkpoint")  # each time a restart
+    assert [tuple(r)[:1] + tuple(r)[2:] for r in overdue_cycles(spark, out).collect()] == [(b, False, True, True)]

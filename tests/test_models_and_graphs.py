@@ -10,6 +10,7 @@ from transitlake.operators import alerts as A
 from transitlake.operators import models as M
 from transitlake.operators import network as N
 from transitlake.operators.timetable import reachable_stops
+from transitlake.plans.daily_ranks import update_daily_ranks
 
 EDGES = [("a", "b", 3), ("b", "c", 1), ("c", "a", 2), ("b", "d", 1), ("e", "f", 5), ("d", "x", 1)]
 
@@ -94,6 +95,24 @@ def test_pagerank_matches_power_iteration(spark):
     assert N.stop_pagerank(e.limit(0)).collect() == []
 
 
+def test_daily_ranks_continue_from_stored_days(spark, tmp_path):
+    """Three made-up days: each day's ranks are those of its own network, and a later
+    run leaves stored days as they are."""
+    rnd, rows, edges = random.Random(8), [], {}
+    for day in (20240301, 20240302, 20240305):
+        for trip in range(30):
+            stops = [rnd.choice("abcdefgh") for _ in range(6)]
+            rows += [(day * 1_000_000 + trip, f"{day}-{trip}", seq, stop) for seq, stop in enumerate(stops)]
+            edges.setdefault(day, []).extend((a, b, 1) for a, b in zip(stops, stops[1:]) if a != b)
+    frame = lambda rows: spark.createDataFrame(rows, "cycle_id long, trip_update_id string, stop_sequence long, stop_id string")
+    early = [r for r in rows if r[0] < 20240303000000]
+    assert update_daily_ranks(frame(early), f"{tmp_path}/ranks").select("day").distinct().count() == 2
+    changed = [(c, t, s, "z" if c < 20240302000000 else stop) for c, t, s, stop in rows]  # the first day is stored and isn't read again
+    got = {(int(f"{r.day:%Y%m%d}"), r.stop_id): r["rank"] for r in update_daily_ranks(frame(changed), f"{tmp_path}/ranks").collect()}
+    expected = {(day, k): v for day, e in edges.items() for k, v in _ranks(e, {x for a, b, _ in e for x in (a, b)}).items()}
+    assert got.keys() == expected.keys() and all(abs(got[k] - expected[k]) < 1e-8 for k in got)
+
+
 def test_journeys(spark):
     """A made-up cycle: C by two rides beats the slow direct one; D's only ride is
     canceled, E's leaves too early."""

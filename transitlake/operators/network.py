@@ -3,13 +3,11 @@
 The graph has one node per stop, so it is bounded by the size of the transit
 network, not by history; the iterative algorithms below still run as
 DataFrame jobs (joins and aggregates per iteration), with lineage cut by
-``checkpoint()`` into the session's checkpoint folder every few rounds.
+``checkpoint()`` into the session's checkpoint folder every few steps.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,44 +26,62 @@ def stop_network_edges(stops: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_observations")))
 
 
-def _walk(edges: DataFrame, nodes: DataFrame, rank: DataFrame, damping: float, tol: float) -> DataFrame:
-    """``part, stop_id, rank`` after as many steps as the tolerance asks for.
+STEPS = 8
+"""Steps of the walk in one job; after each job the ranks are compared with those before."""
 
-    A dangling stop spreads its rank like the constant share that every stop gets,
-    so the ranks are the solution of ``x = 1/N + damping * P^T x``, scaled to sum 1.
-    A step uses ``x`` once and its error shrinks by ``damping``; so the number of
-    steps is known beforehand, and many of them fit in one job.
-    """
-    steps = math.ceil(math.log(tol * (1 - damping)) / math.log(damping))
-    for step in range(steps):
-        sent = edges.join(rank, ["part", "src"]).select("part", F.col("dst").alias("src"), (F.col("p") * F.col("x") * damping).alias("x"))
-        rank = nodes.select("part", "src", "share").union(sent).groupBy("part", "src").agg(F.sum("share").alias("x"))
-        if step % 12 == 11:
-            rank = rank.checkpoint()
-    total = rank.groupBy("part").agg(F.sum("x").alias("total"))
-    return rank.join(total, "part").select("part", F.col("src").alias("stop_id"), (F.col("x") / F.col("total")).alias("rank"))
 
+def _walk(edges: DataFrame, share: DataFrame, x: DataFrame, shrink: float, tol: float) -> DataFrame:
+    """The solution of ``x = share + edges * x`` as ``src, x``, starting from ``x``.
+
+    A step shrinks the error by ``shrink``, so the change over several steps bounds
+    what is left of it, wherever the walk began."""
+    left = shrink ** STEPS / (1 - shrink ** STEPS)
+    while True:
+        before = x
+        for _ in range(STEPS):
+            sent = edges.join(x, "src").select(F.col("dst").alias("src"), (F.col("p") * F.col("x")).alias("x"))
+            x = share.union(sent).groupBy("src").agg(F.sum("x").alias("x"))
+        x = x.checkpoint()
+        change = x.join(before.withColumnRenamed("x", "y"), "src").agg(F.sum(F.abs(F.col("x") - F.col("y")))).first()[0]
+        if change * left <= tol:
+            return x
 
-def stop_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, part: str | None = None) -> DataFrame:
+
+def stop_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, start: DataFrame | None = None) -> DataFrame:
     """Weighted PageRank of stops; ranks sum to 1.
 
     Each stop passes ``damping`` of its rank along its out-edges in proportion to
     weight; a stop without out-edges spreads it evenly; every stop also receives
-    ``(1 - damping) / N``.  With ``part``, a column of the edges, each of its values
-    is a network of its own, and all are ranked at once.
+    ``(1 - damping) / N``.  ``start`` may hold ranks (``stop_id, rank``) of a similar
+    network; they save steps and don't change the result.
+
+    A stop without out-edges spreads its rank like the constant share that every stop
+    gets, so the ranks solve ``x = 1/N + damping * P^T x``, scaled to sum 1.  The walk
+    takes two steps at a time, along the edges of the squared matrix.
     """
     work_root(edges.sparkSession)
-    e = edges.select(F.col(part).alias("part") if part else F.lit(0).alias("part"), F.col("from_stop").alias("src"),
-                     F.col("to_stop").alias("dst"), F.col("n_observations").cast("double").alias("w"))
-    e = e.join(e.groupBy("part", "src").agg(F.sum("w").alias("all")), ["part", "src"]).select(
-        "part", "src", "dst", (F.col("w") / F.col("all")).alias("p")).repartition("part", "src").checkpoint()
-    nodes = e.select("part", "src").union(e.select("part", "dst")).distinct()
-    nodes = nodes.join(nodes.groupBy("part").agg((1 / F.count("*")).alias("share")), "part").checkpoint()
-    if nodes.isEmpty():
-        out = nodes.select("part", F.col("src").alias("stop_id"), F.col("share").alias("rank"))
-    else:
-        out = _walk(e, nodes, nodes.withColumnRenamed("share", "x"), damping, tol)
-    return out.withColumnRenamed("part", part) if part else out.drop("part")
+    e = edges.select(F.col("from_stop").alias("src"), F.col("to_stop").alias("dst"), F.col("n_observations").cast("double").alias("w"))
+    e = e.join(e.groupBy("src").agg(F.sum("w").alias("all")), "src").select(
+        "src", "dst", (damping * F.col("w") / F.col("all")).alias("p")).checkpoint()
+    nodes = e.select("src").union(e.select("dst")).distinct().checkpoint()
+    n = nodes.count()
+    if not n:
+        return nodes.select(F.col("src").alias("stop_id"), F.lit(0.0).alias("rank"))
+
+    share = nodes.withColumn("x", F.lit(1 / n))
+    onward = e.select(F.col("src").alias("dst"), F.col("dst").alias("end"), F.col("p").alias("q"))
+    twice = e.join(onward, "dst").groupBy("src", F.col("end").alias("dst")).agg(F.sum(F.col("p") * F.col("q")).alias("p")).repartition("src").checkpoint()
+    share_twice = share.union(e.join(share, "src").select("dst", F.col("p") * F.col("x"))).groupBy("src").agg(F.sum("x").alias("x")).checkpoint()
+
+    x = share
+    if start is not None:
+        x = share.join(start.select(F.col("stop_id").alias("src"), "rank"), "src", "left").select("src", F.coalesce("rank", "x").alias("x"))
+    # Ranks sum to 1; the solution's sum follows from how much of them gets lost at dead ends.
+    x = x.join(e.select("src", F.lit(damping).alias("passed")).distinct(), "src", "left").checkpoint()
+    kept = x.agg((F.sum("x") - F.sum(F.col("x") * F.coalesce("passed", F.lit(0.0))))).first()[0]
+    x = _walk(twice, share_twice, x.select("src", (F.col("x") / kept).alias("x")), damping ** 2, tol)
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select(F.col("src").alias("stop_id"), (F.col("x") / total).alias("rank"))
 
 
 def stop_components(edges: DataFrame) -> DataFrame:

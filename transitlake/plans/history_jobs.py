@@ -22,6 +22,7 @@ from transitlake.operators import timetable as TT
 from transitlake.operators import trips as TR
 from transitlake.operators import vehicles as V
 from transitlake.plans import upkeep as U
+from transitlake.plans.daily_ranks import update_daily_ranks
 from transitlake.session import job_folder
 from transitlake.sources.history import arrivals_with_trip, distinct_rows, read_table, stop_rows
 
@@ -240,6 +241,11 @@ def stop_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return N.stop_pagerank(N.stop_network_edges(_stops(spark, folder)))
 
 
+def stop_pagerank_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranks of each day's stop network, every day starting from the one before."""
+    return update_daily_ranks(_stops(spark, folder), job_folder(spark, "daily-ranks"))
+
+
 def stop_components(spark: SparkSession, folder: str) -> DataFrame:
     return N.stop_components(N.stop_network_edges(_stops(spark, folder)))
 

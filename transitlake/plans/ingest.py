@@ -6,6 +6,7 @@ Storage layout below a warehouse folder (all Parquet):
 ``archive/year=/month=/day=/hour=/``   raw bytes of every landed snapshot
 ``tables/<table>/day=/load_id=/``      the five tables, see :mod:`transitlake.plans.storage`
 ``violations/day=/load_id=/``          constraint violations that a load found
+``log/filed=/load_id=/``               what a load did, as text, by hour
 ``audit/day=/``                        one row per judged cycle, written last
 
 Every write appends; no stored row is changed.  The newest audit row of a cycle
@@ -41,6 +42,7 @@ from transitlake.operators import checks, flatten
 from transitlake.operators.nested import may_break_rules
 from transitlake.plans import storage
 from transitlake.plans.storage import DAY, filesystem, read_stored
+from transitlake.plans.run_log import write_log
 from transitlake.sources.landing import decode_feeds, snapshot_files, spread_files
 
 log = logging.getLogger(__name__)
@@ -201,6 +203,7 @@ def load_cycles(spark: SparkSession, warehouse: str, hours: Column, cycles: Colu
         (checks.file_violations(feeds) if clean else checks.constraint_violations(feeds)).write.parquet(f"{staging}/violations")
         violations = spark.read.schema(VIOLATION_SCHEMA).parquet(f"{staging}/violations")
         _append(violations, f"{warehouse}/violations", load_id)
+        write_log(feeds, violations, warehouse, load_id)
         cycle_audit(feeds, violations).join(todo, "cycle_id").write.parquet(f"{staging}/audit")
         audit = spark.read.parquet(f"{staging}/audit")
         ok = audit.where("status = 'committed'").select("cycle_id")

@@ -17,6 +17,7 @@ from transitlake.operators import checks, flatten
 from transitlake.operators.board import live_trip_board as board
 from transitlake.operators.nested import field_presence
 from transitlake.plans import ingest as I
+from transitlake.plans.run_log import read_log
 from transitlake.plans.storage import create_current_views
 from transitlake.sources.landing import decode_feeds, read_feed_files, snapshot_files
 from transitlake.session import job_folder, work_root
@@ -180,6 +181,12 @@ def history_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return I.table_counts(spark, wh, I.committed_loads(spark, wh).where(F.col("cycle_id").between(*HISTORY_BACKFILL_RANGE)))
 
 
+def load_run_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Load days of landed files and read the log of every cycle."""
+    wh = _loaded(spark, folder, "log", "landing_days")
+    return read_log(spark, wh, I.read_audit(spark, wh))
+
+
 def live_trip_board(spark: SparkSession, folder: str) -> DataFrame:
     """Load days of landed files, then answer from the views of the current cycle
     what every running trip is doing."""

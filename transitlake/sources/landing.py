@@ -55,24 +55,29 @@ def spread_files(files: DataFrame) -> DataFrame:
     return files.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism), "path")
 
 
-def snapshot_files(listing: DataFrame, with_content: bool = True) -> DataFrame:
-    """Snapshot current copies: one row per snapshot path.
+def snapshot_copies(listing: DataFrame, with_content: bool = True) -> DataFrame:
+    """Every landed copy of a snapshot file, with the cycle and kind that its path names.
 
     ``listing`` has ``path, modification_time, length, content`` and optionally
-    ``file_id`` (landing sequence; 0 without).  Returns ``cycle_id, feed_kind,
-    path, fetched_at, file_id, length[, content]`` plus ``copies`` (landed rows of
-    the path).  File contents are shuffled once.
-    """
-    has_id = "file_id" in listing.columns
-    file_id = F.col("file_id") if has_id else F.lit(0).cast("bigint")
-    parsed = listing.select(
+    ``file_id`` (landing sequence; 0 without)."""
+    file_id = F.col("file_id") if "file_id" in listing.columns else F.lit(0).cast("bigint")
+    return listing.select(
         F.col("path"), F.col("modification_time"), F.col("length"),
         file_id.alias("file_id"),
         F.regexp_extract("path", _CYCLE_RE, 1).alias("_cycle"),
         F.regexp_extract("path", _CYCLE_RE, 2).alias("_name"),
         *([F.col("content")] if with_content else []),
     ).withColumn("feed_kind", _kind_of(F.col("_name"))).where(
-        (F.col("_cycle") != "") & F.col("feed_kind").isNotNull())
+        (F.col("_cycle") != "") & F.col("feed_kind").isNotNull()).withColumn("cycle_id", F.col("_cycle").cast("bigint")).drop("_cycle", "_name")
+
+
+def snapshot_files(listing: DataFrame, with_content: bool = True) -> DataFrame:
+    """Snapshot current copies: one row per snapshot path.
+
+    Returns ``cycle_id, feed_kind, path, fetched_at, file_id, length[, content]`` plus
+    ``copies`` (landed rows of the path).  File contents are shuffled once.
+    """
+    parsed = snapshot_copies(listing, with_content)
     if with_content:
         parsed = spread_files(parsed)
 
@@ -83,7 +88,7 @@ def snapshot_files(listing: DataFrame, with_content: bool = True) -> DataFrame:
                        F.col("_w.file_id").alias("_wf"), "copies"))
     cur = parsed.join(winners, "path").where(
         (F.col("modification_time") == F.col("_wm")) & (F.col("file_id") == F.col("_wf")))
-    cols = [F.col("_cycle").cast("bigint").alias("cycle_id"), "feed_kind", "path",
+    cols = ["cycle_id", "feed_kind", "path",
             F.col("modification_time").alias("fetched_at"), "file_id", "length", "copies"]
     if with_content:
         cols.append("content")
