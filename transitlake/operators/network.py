@@ -29,6 +29,10 @@ def stop_network_edges(stops: DataFrame) -> DataFrame:
 STEPS = 8
 """Steps of the walk in one job; after each job the ranks are compared with those before."""
 
+SHORTCUTS = 5_000_000
+"""The walk takes 2, 4, 8 ... steps at once while there are at most so many paths to add
+up; this changes the time only."""
+
 
 def _walk(edges: DataFrame, share: DataFrame, x: DataFrame, shrink: float, tol: float) -> DataFrame:
     """The solution of ``x = share + edges * x`` as ``src, x``, starting from ``x``.
@@ -56,8 +60,7 @@ def stop_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, st
     network; they save steps and don't change the result.
 
     A stop without out-edges spreads its rank like the constant share that every stop
-    gets, so the ranks solve ``x = 1/N + damping * P^T x``, scaled to sum 1.  The walk
-    takes two steps at a time, along the edges of the squared matrix.
+    gets, so the ranks solve ``x = 1/N + damping * P^T x``, scaled to sum 1.
     """
     work_root(edges.sparkSession)
     e = edges.select(F.col("from_stop").alias("src"), F.col("to_stop").alias("dst"), F.col("n_observations").cast("double").alias("w"))
@@ -69,17 +72,23 @@ def stop_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, st
         return nodes.select(F.col("src").alias("stop_id"), F.lit(0.0).alias("rank"))
 
     share = nodes.withColumn("x", F.lit(1 / n))
-    onward = e.select(F.col("src").alias("dst"), F.col("dst").alias("end"), F.col("p").alias("q"))
-    twice = e.join(onward, "dst").groupBy("src", F.col("end").alias("dst")).agg(F.sum(F.col("p") * F.col("q")).alias("p")).repartition("src").checkpoint()
-    share_twice = share.union(e.join(share, "src").select("dst", F.col("p") * F.col("x"))).groupBy("src").agg(F.sum("x").alias("x")).checkpoint()
-
     x = share
     if start is not None:
         x = share.join(start.select(F.col("stop_id").alias("src"), "rank"), "src", "left").select("src", F.coalesce("rank", "x").alias("x"))
     # Ranks sum to 1; the solution's sum follows from how much of them gets lost at dead ends.
     x = x.join(e.select("src", F.lit(damping).alias("passed")).distinct(), "src", "left").checkpoint()
     kept = x.agg((F.sum("x") - F.sum(F.col("x") * F.coalesce("passed", F.lit(0.0))))).first()[0]
-    x = _walk(twice, share_twice, x.select("src", (F.col("x") / kept).alias("x")), damping ** 2, tol)
+    x = x.select("src", (F.col("x") / kept).alias("x"))
+    shrink = damping
+    while shrink > tol:
+        onward = e.select(F.col("src").alias("dst"), F.col("dst").alias("end"), F.col("p").alias("q"))
+        paths = e.groupBy("dst").count().join(onward.groupBy("dst").agg(F.count("*").alias("out")), "dst").agg(F.sum(F.col("count") * F.col("out"))).first()[0]
+        if (paths or 0) > SHORTCUTS:
+            break
+        share = share.union(e.join(share, "src").select("dst", F.col("p") * F.col("x"))).groupBy("src").agg(F.sum("x").alias("x")).checkpoint()
+        e = e.join(onward, "dst").groupBy("src", F.col("end").alias("dst")).agg(F.sum(F.col("p") * F.col("q")).alias("p")).checkpoint()
+        shrink **= 2
+    x = _walk(e, share, x, shrink, tol)
     total = x.agg(F.sum("x")).first()[0]
     return x.select(F.col("src").alias("stop_id"), (F.col("x") / total).alias("rank"))
 
