@@ -216,6 +216,15 @@ def test_benchmark_items_are_found(spark):
     assert find_leaks(frame(spark, rows), benchmark.limit(0)).collect() == []
 
 
+def test_items_in_other_case_and_with_decimals(spark):
+    items = {1: "Which planet has the most moons in our system?", 2: "A bag weighs 3.5 kg, how much do two bags weigh?", 3: "Yes.", 4: "A ship carries 1,200 crates over the sea"}
+    docs = {1: "they asked which planet has the most moons in our system?", 2: "A bag weighs 5 kg, how much do two bags weigh?", 3: "yes", 4: "A ship carries 900 crates over the sea.",
+            5: "Yes, they asked which planet has the most rings in our system", 6: "a bag weighs little"}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id bigint, text string")
+    got = {(r.doc_id, r.item_id): r.same_slots for r in find_leaks(frame(spark, [(i, t, None) for i, t in docs.items()]), benchmark).collect()}
+    assert got == {(1, 1): True, (2, 2): False, (3, 3): True, (4, 4): False}
+
+
 def test_items_with_few_literals_are_found_word_for_word(spark):
     items = {1: "What is 17 + 25?", 2: "Who wrote Hamlet?", 3: "Which is larger, 45 kg or 100 lb?",
              4: "NAME THE LARGEST MOON OF THE PLANET SATURN AND THE YEAR IT WAS FOUND", 5: "Yes."}

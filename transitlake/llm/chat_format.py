@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 TURN, SAYS, NEXT, END = "<|turn|>", "<|says|>", "<|next|>", "<|end|>"
 
+PART = 256
+"""Code points in the parts that a formatted string is read in."""
+
 
 def escape(text: Column) -> Column:
     r"""Text in which no control string can occur: ``\`` doubles, ``<|`` becomes ``<\|``."""
@@ -19,6 +22,18 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+def _with(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once although ``use`` needs it for every
+    element of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running_sums(sizes: Column) -> Column:
+    """Sums of all elements up to each, by adding what stands 1, 2, 4 ... places before."""
+    return F.aggregate(F.sequence(F.lit(0), F.ceil(F.log2(F.size(sizes))).cast("int")), sizes, lambda sums, k: F.transform(
+        sums, lambda v, i: v + F.coalesce(F.get(sums, i - F.call_function("shiftleft", F.lit(1), k)), F.lit(0).cast("bigint"))))
+
+
 def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> DataFrame:
     """``conv_id, formatted, loss_spans`` from rows of ``conv_id, turn, role, text``.
 
@@ -44,20 +59,16 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> Data
             escape(t["text"]).alias("text"), (t["role"] == loss_role).alias("loss"))
 
     pieces = sorted_turns.select("conv_id", F.transform("turns", piece).alias("pieces"))
-    span = "array<struct<start:bigint,length:bigint>>"
+    ends = _running_sums(F.transform("pieces", lambda p: (F.length(p["lead"]) + F.length(p["text"])).cast("bigint")))
 
-    def add_span(acc, p):
-        start = acc["at"] + F.length(p["lead"])
+    def span(p, end):
         size = F.length(p["text"]).cast("bigint")
-        one = F.array(F.struct(start.alias("start"), size.alias("length"))).cast(span)
-        return F.struct((start + size).alias("at"),
-                        F.when(p["loss"], F.concat(acc["spans"], one)).otherwise(acc["spans"]).alias("spans"))
+        return F.when(p["loss"], F.struct((end - size).alias("start"), size.alias("length")))
 
     return pieces.select(
         "conv_id",
         F.concat(F.array_join(F.transform("pieces", lambda p: F.concat(p["lead"], p["text"])), ""), F.lit(END)).alias("formatted"),
-        F.aggregate("pieces", F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(span).alias("spans")),
-                    add_span, lambda acc: acc["spans"]).alias("loss_spans"))
+        F.array_compact(F.zip_with("pieces", ends, span)).alias("loss_spans"))
 
 
 def parse_turns(formatted: Column) -> Column:
@@ -74,8 +85,15 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def loss_texts(formatted: Column, spans: Column) -> Column:
-    """The texts under the loss spans, unescaped, in order."""
-    return F.transform(spans, lambda s: unescape(F.substring(formatted, s["start"].cast("int") + 1, s["length"].cast("int"))))
+    """The texts under the loss spans, unescaped, in order.  The string is cut into
+    parts first, so that no span is looked for from its very start."""
+    def text(parts, s):
+        first = F.floor(s["start"] / PART).cast("int")
+        over = F.floor((s["start"] + s["length"]) / PART).cast("int") - first + 1
+        return F.substring(F.array_join(F.slice(parts, first + 1, over), ""), (s["start"] - first * PART + 1).cast("int"), s["length"].cast("int"))
+
+    return _with(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{PART}}}"), F.lit(0)),
+                 lambda parts: F.transform(spans, lambda s: unescape(text(parts, s))))
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

@@ -3,8 +3,6 @@ numbers, names or units were exchanged."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +10,6 @@ WINDOW_WORDS = 10
 MIN_LITERALS = 5
 """A window needs so many words that aren't placeholders to be known with other values."""
 
-MIN_COPIED = 2
-"""Windows with fewer literals are found as exact copies, from so many words on: a
-single word says nothing about where it comes from."""
-
 BROADCAST_WINDOWS = 1_000_000
 """Benchmark windows up to this number go to every task (12 bytes each); more are
 joined by a shuffle."""
@@ -29,8 +23,9 @@ UNITS = ("mm cm m km in ft yd mi miles mile metres meters metre meter feet foot
 
 
 def plain_words(text: Column) -> Column:
-    """Letters and digits of a text, each run of others as one space."""
-    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}]+", " "))
+    """Letters and digits of a text, each run of others as one space.  A point or comma
+    between digits belongs to the number."""
+    return F.trim(F.regexp_replace(text, r"(?:[^\p{L}\p{M}\p{N}.,]|[.,](?!(?<=\p{N}.)\p{N}))+", " "))
 
 
 def template(plain: Column) -> Column:
@@ -74,20 +69,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
     windows have the item's very values; if not, it is a question with new parameters.
     An item with fewer words is one window.  Windows with fewer than MIN_LITERALS
     real words (or half of a shorter item's, three at least) are too common as
-    templates: they count where the document has the very same words and values.
-    An item of a single word is never found.  Null and empty texts hold nothing; repeated documents or items give one
-    row a pair of ids; other columns are ignored; an empty table gives no rows.
+    templates: they count where the document has the very same words and values,
+    in any case of letters.  So do all windows of an item that has a name in each of
+    them, since a capital may only mark the start of a sentence.  An item of a single
+    word is found in documents that say nothing else.  Null and empty texts hold
+    nothing; repeated documents or items give one row a pair of ids; other columns are
+    ignored; an empty table gives no rows.
     """
     item = benchmark.select("item_id", plain_words(F.col("text")).alias("p")).where("p != ''").select(
         "item_id", F.split("p", " ").alias("item_plain"), F.split(template(F.col("p")), " ").alias("item_words")).withColumn(
         "size", F.least(F.size("item_words"), F.lit(window_words)))
-    literals = F.size(F.filter(F.slice("item_words", F.col("item_start"), F.col("size")), lambda w: ~_is_slot(w)))
+    compared = lambda words: F.slice(words, F.col("item_start"), F.col("size"))
+    literals = F.size(F.filter(compared("item_words"), lambda w: ~_is_slot(w)))
     enough = F.least(F.lit(MIN_LITERALS), F.greatest(F.ceil(F.col("size") / 2), F.lit(3)))
-    compared = F.when(F.col("exact"), F.col("item_plain")).otherwise(F.col("item_words"))
+    starts = F.sequence(F.lit(1), F.size("item_words") - F.col("size") + 1)
+    named = F.forall(starts, lambda i: F.array_contains(F.slice("item_words", i, F.col("size")), NAME))
+    kinds = F.array_compact(F.array(F.when(literals >= enough, F.lit(False)), F.when((literals < enough) | F.col("named"), F.lit(True))))
     no_slots = F.array().cast("array<string>")
-    wanted = (item.withColumn("item_start", F.explode(F.sequence(F.lit(1), F.size("item_words") - F.col("size") + 1)))
-              .withColumn("exact", literals < enough).where(~F.col("exact") | (F.col("size") >= MIN_COPIED))
-              .select("item_id", "size", "exact", F.xxhash64(_hashes(F.slice(compared, F.col("item_start"), F.col("size")))).alias("window"),
+    wanted = (item.withColumn("named", named).withColumn("item_start", F.explode(starts)).withColumn("exact", F.explode(kinds))
+              .select("item_id", "size", "exact",
+                      F.xxhash64(_hashes(F.when(F.col("exact"), F.transform(compared("item_plain"), F.lower)).otherwise(compared("item_words")))).alias("window"),
                       F.when(F.col("exact"), no_slots).otherwise(
                           _slots(F.col("item_plain"), F.col("item_words"), F.col("item_start"), F.col("size"))).alias("item_slots")).distinct())
     keys = wanted.select("size", "exact", "window").distinct()
@@ -97,11 +98,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
     small = keys.count() <= BROADCAST_WINDOWS
 
     texts = docs.select("doc_id", plain_words(F.col("text")).alias("p")).where("p != ''")
-    hashed = texts.select("doc_id", _hashes(F.split(template(F.col("p")), " ")).alias("words"))
-    plain = texts.select("doc_id", _hashes(F.split("p", " ")).alias("words"))
-    found = reduce(DataFrame.union, (
-        (plain if exact else hashed).select("doc_id", F.lit(size).alias("size"), F.lit(exact).alias("exact"),
-                                            F.posexplode(_windows(F.col("words"), size)).alias("start", "window")) for size, exact in sizes))
+    hashed = texts.select("doc_id", *[_hashes(F.split(words, " ")).alias(name) for exact, name, words in (
+        (False, "words", template(F.col("p"))), (True, "lowered", F.lower("p"))) if exact in {e for _, e in sizes}])
+
+    def windows(size, exact):
+        of = F.col("lowered" if exact else "words")
+        whole = F.lit(True) if size > 1 else F.size(of) == 1
+        return F.when(whole, F.transform(_windows(of, size), lambda w, i: F.struct(
+            F.lit(size).alias("size"), F.lit(exact).alias("exact"), i.alias("start"), w.alias("window"))))
+
+    # All sizes in one pass over the documents.
+    found = hashed.select("doc_id", F.explode(F.flatten(F.array_compact(F.array(*[windows(*s) for s in sizes])))).alias("w")).select("doc_id", "w.*")
     hits = found.join(F.broadcast(keys) if small else keys, ["size", "exact", "window"])
 
     # Only now the documents that were hit are read for what their slots hold.
