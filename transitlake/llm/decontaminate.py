@@ -104,11 +104,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
     def windows(size, exact):
         of = F.col("lowered" if exact else "words")
         whole = F.lit(True) if size > 1 else F.size(of) == 1
-        return F.when(whole, F.transform(_windows(of, size), lambda w, i: F.struct(
-            F.lit(size).alias("size"), F.lit(exact).alias("exact"), i.alias("start"), w.alias("window"))))
+        return F.when(whole, F.struct(F.lit(size).alias("size"), F.lit(exact).alias("exact"), _windows(of, size).alias("windows")))
 
     # All sizes in one pass over the documents.
-    found = hashed.select("doc_id", F.explode(F.flatten(F.array_compact(F.array(*[windows(*s) for s in sizes])))).alias("w")).select("doc_id", "w.*")
+    found = hashed.select("doc_id", F.explode(F.array_compact(F.array(*[windows(*s) for s in sizes]))).alias("w")).select(
+        "doc_id", "w.size", "w.exact", F.posexplode("w.windows").alias("start", "window"))
     hits = found.join(F.broadcast(keys) if small else keys, ["size", "exact", "window"])
 
     # Only now the documents that were hit are read for what their slots hold.
