@@ -9,6 +9,7 @@ import os
 import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from transitlake import schema as S
 from transitlake.functions import columns
@@ -67,10 +68,15 @@ def feeds(spark):
 
 
 def test_round_trip():
-    h, e = codec.to_row(codec.parse(codec.encode({"gtfs_realtime_version": "1.0", "timestamp": 5}, TRIPS)))
-    assert h["timestamp"] == 5
+    header, entity = (to_arrow_type(t) for t in (S.HEADER_TYPE, S.ENTITY_TYPE))
+    message = codec.parse(codec.encode({"gtfs_realtime_version": "1.0", "timestamp": 2 ** 64 - 5}, TRIPS))
+    (h,), e = (a.to_pylist() for a in codec.to_arrow(message, header, entity))
+    assert h == {"gtfs_realtime_version": "1.0", "incrementality": None, "timestamp": -5}
     assert e[0]["trip_update"]["stop_time_update"][1]["arrival"]["time"] == 2 ** 31
+    assert e[0]["trip_update"]["stop_time_update"][1]["arrival"]["delay"] == 0
+    assert e[0]["trip_update"]["stop_time_update"][0]["arrival"] is None
     assert e[1]["trip_update"] is None
+    assert [len(a) for a in codec.to_arrow(codec.parse(b""), header, entity)] == [1, 0]
 
 
 def test_corrupt_and_empty_are_reported(feeds):

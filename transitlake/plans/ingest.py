@@ -214,12 +214,12 @@ def load_cycles(spark: SparkSession, warehouse: str, hours: Column, cycles: Colu
         # The audit is written last: only now do these cycles become visible.
         (audit.select(*AUDIT_COLUMNS, *COUNTED, "judged", F.lit(load_id).alias("load_id"), F.current_timestamp().alias("loaded_at"), F.expr(DAY).alias("day"))
          .coalesce(1).write.mode("append").partitionBy("day").parquet(f"{warehouse}/audit"))
-        for step in (lambda *_: drop_unused(spark, warehouse, load_id, keep_days), after_load):
-            try:
-                if step is not None:
-                    step(spark, ok)
-            except Exception:  # the load is already committed; report and go on
-                log.exception("post-load step failed; the load stays committed")
+        try:
+            if after_load is not None:
+                after_load(spark, ok)
+            drop_unused(spark, warehouse, load_id, keep_days)
+        except Exception:  # the load is already committed; the next one drops what this one didn't
+            log.exception("post-load step failed; the load stays committed")
     finally:
         fs, p = filesystem(spark, staging)
         fs.delete(p, True)  # made above, in this run
@@ -234,9 +234,9 @@ def ingest(spark: SparkSession, listing: DataFrame, warehouse: str, lang: str =
     Steps: archive raw bytes; find the cycles with copies not judged yet; decode
     them from the archive; validate; write the five tables for valid cycles; write
     the audit last.  Cycles are judged from all their archived files, so it doesn't
-    matter over how many runs these arrive.  Dropping old partitions (``keep_days``)
-    and then ``after_load`` follow once the audit is written; if they fail, that is
-    logged and the load stays committed.
+    matter over how many runs these arrive.  ``after_load`` and then dropping old
+    partitions (``keep_days``) follow once the audit is written.  If ``after_load`` fails,
+    that is logged, the load stays committed, and nothing is dropped that it has yet to read.
     """
     snaps = snapshot_files(listing)
     cycles = snaps.select("cycle_id").distinct()

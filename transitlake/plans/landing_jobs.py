@@ -18,6 +18,7 @@ from transitlake.operators.board import live_trip_board as board
 from transitlake.operators.nested import field_presence
 from transitlake.plans import ingest as I
 from transitlake.plans.run_log import read_log
+from transitlake.plans.service_report import read_service_report, update_service_report
 from transitlake.plans.storage import create_current_views
 from transitlake.sources.landing import decode_feeds, read_feed_files, snapshot_files
 from transitlake.session import job_folder, work_root
@@ -198,6 +199,15 @@ def live_trip_board(spark: SparkSession, folder: str) -> DataFrame:
     return board(view("trip_updates"), view("stop_time_updates"), view("vehicle_positions"), view("alerts"), view("entity_selectors"))
 
 
+def daily_service_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Load days of landed files and, as a step of that load, bring the report per
+    route and service date up to date."""
+    wh = job_folder(spark, "report")
+    I.ingest(spark, read_feed_files(spark, f"{folder}/landing_days.parquet"), wh, keep_days=7,
+             after_load=lambda *_: update_service_report(spark, wh))
+    return read_service_report(spark, wh)
+
+
 def load_on_interval(spark: SparkSession, folder: str) -> DataFrame:
     """Load days of landed files, then report per committed cycle and table the
     rows loaded and those not expired after 7 days."""

@@ -9,7 +9,9 @@ landing sequence) is the file's current copy.
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -108,34 +110,27 @@ def feed_scan(listing: DataFrame) -> DataFrame:
 def _decode_batches(batches, out_schema: pa.Schema, keep: list[str]):
     from transitlake.sources import protobuf_codec as codec
 
+    header, entity = out_schema.field("header").type, out_schema.field("entity").type
     for rb in batches:
-        contents = rb.column("content").to_pylist()
-        decoded, errors, headers, entities = [], [], [], []
-        for c in contents:
-            if c is None or len(c) == 0:
-                decoded.append(False)
-                errors.append("zero_bytes")
-                headers.append(None)
-                entities.append(None)
-                continue
-            try:
-                h, e = codec.to_row(codec.parse(c))
-            except Exception as exc:  # a malformed snapshot is reported, not fatal
-                decoded.append(False)
-                errors.append(f"{type(exc).__name__}: {exc}")
-                headers.append(None)
-                entities.append(None)
-                continue
-            decoded.append(True)
-            errors.append(None)
+        errors, headers, entities = [], [], []
+        for c in rb.column("content"):
+            h, e, error = pa.nulls(1, header), pa.nulls(0, entity.value_type), "zero_bytes"
+            if c.is_valid and len(c.as_buffer()):
+                try:
+                    h, e = codec.to_arrow(codec.parse(c.as_py()), header, entity.value_type)
+                    error = None
+                except Exception as exc:  # a malformed snapshot is reported, not fatal
+                    error = f"{type(exc).__name__}: {exc}"
+            errors.append(error)
             headers.append(h)
             entities.append(e)
-        arrays = [rb.column(k) for k in keep]
-        arrays += [
-            pa.array(decoded, type=out_schema.field("decoded").type),
-            pa.array(errors, type=out_schema.field("decode_error").type),
-            pa.array(headers, type=out_schema.field("header").type),
-            pa.array(entities, type=out_schema.field("entity").type),
+        failed = pa.array([e is not None for e in errors], pa.bool_())
+        ends = pa.array(np.cumsum([0, *map(len, entities)], dtype=np.int32))
+        arrays = [rb.column(k) for k in keep] + [
+            pc.invert(failed),
+            pa.array(errors, out_schema.field("decode_error").type),
+            pa.concat_arrays(headers) if headers else pa.nulls(0, header),
+            pa.ListArray.from_arrays(ends, pa.concat_arrays(entities) if entities else pa.nulls(0, entity.value_type), type=entity, mask=failed),
         ]
         yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
 

@@ -2,15 +2,21 @@
 
 The message classes are built at run time from ``schema.PROTO_MESSAGES`` with
 ``google.protobuf``'s descriptor pool, so no generated bindings are needed.
-``to_row`` converts a parsed ``FeedMessage`` into plain Python values in the
-shape of ``schema.HEADER_TYPE`` / ``schema.ENTITY_TYPE``: absent fields are
-``None`` (defaults are applied later in Spark), repeated fields are lists.
+``to_arrow`` turns a parsed ``FeedMessage`` into Arrow arrays in the shape of
+``schema.HEADER_TYPE`` / ``schema.ENTITY_TYPE``, one column at a time: absent fields
+are NULL (defaults are applied later in Spark), repeated fields are lists.
 ``encode`` is the inverse and serves tests and round trips.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import lru_cache
+from itertools import chain, compress
+from operator import attrgetter
+
+import numpy as np
+import pyarrow as pa
 
 from transitlake.schema import PROTO_MESSAGES
 
@@ -42,25 +48,36 @@ _FIELDS = {name: fields for name, fields in PROTO_MESSAGES}
 _INT64_MAX = (1 << 63) - 1
 
 
-def _convert(msg, msg_name: str) -> dict:
-    out = {}
-    for _num, name, typ, label, sub in _FIELDS[msg_name]:
-        if label == "rep":
-            items = getattr(msg, name)
-            if typ == "message":
-                out[name] = [_convert(x, sub) for x in items]
-            else:
-                out[name] = list(items)
-        elif msg.HasField(name):
-            v = getattr(msg, name)
-            if typ == "message":
-                v = _convert(v, sub)
-            elif typ == "uint64" and v > _INT64_MAX:
-                v = v - (1 << 64)  # kept as the same 64 bits, read as signed
-            out[name] = v
+def _expand(values: pa.Array, there: list[bool]) -> pa.Array:
+    """Spreads values over the places where they are ``there``; NULL elsewhere."""
+    if len(values) == len(there):
+        return values
+    if not len(values):
+        return pa.nulls(len(there), values.type)
+    at = np.cumsum(there) - 1
+    return values.take(pa.array(at, mask=~np.array(there)))
+
+
+def _columns(messages: Sequence, msg_name: str, kind: pa.StructType) -> pa.StructArray:
+    """Messages of one type as a struct array, built field by field."""
+    arrays = []
+    for (_num, name, typ, label, sub), field in zip(_FIELDS[msg_name], kind):
+        get = attrgetter(name)
+        if label == "rep":  # all repeated fields hold messages
+            items = [get(m) for m in messages]
+            ends = np.cumsum([0, *map(len, items)], dtype=np.int32)
+            values = _columns(list(chain.from_iterable(items)), sub, field.type.value_type)
+            arrays.append(pa.ListArray.from_arrays(pa.array(ends), values, type=field.type))
+        elif typ == "message":
+            there = [m.HasField(name) for m in messages]
+            arrays.append(_expand(_columns([get(m) for m in compress(messages, there)], sub, field.type), there))
         else:
-            out[name] = None
-    return out
+            # A value that isn't zero or empty is there; only others need a second look.
+            values = [v or (v if m.HasField(name) else None) for m, v in zip(messages, map(get, messages))]
+            if typ == "uint64":  # beyond 63 bits the same bits are kept, read as signed
+                values = [v - (1 << 64) if v is not None and v > _INT64_MAX else v for v in values]
+            arrays.append(pa.array(values, field.type))
+    return pa.StructArray.from_arrays(arrays, fields=list(kind))
 
 
 def parse(content: bytes):
@@ -70,10 +87,10 @@ def parse(content: bytes):
     return fm
 
 
-def to_row(fm) -> tuple[dict | None, list[dict]]:
-    header = _convert(fm.header, "FeedHeader") if fm.HasField("header") else None
-    entities = [_convert(e, "FeedEntity") for e in fm.entity]
-    return header, entities
+def to_arrow(fm, header: pa.StructType, entity: pa.StructType) -> tuple[pa.StructArray, pa.StructArray]:
+    """The header (one row, NULL if absent) and the entities of a FeedMessage."""
+    there = fm.HasField("header")
+    return _expand(_columns([fm.header] if there else [], "FeedHeader", header), [there]), _columns(fm.entity, "FeedEntity", entity)
 
 
 def _fill(msg, msg_name: str, value: dict) -> None:
@@ -96,7 +113,7 @@ def _fill(msg, msg_name: str, value: dict) -> None:
 
 
 def encode(header: dict | None, entities: list[dict]) -> bytes:
-    """Serialise a header and entity list (``to_row``'s shape) to bytes."""
+    """Serialise a header and entity list (dicts in the same shape) to bytes."""
     fm = message_classes()["FeedMessage"]()
     if header is not None:
         _fill(fm.header, "FeedHeader", header)
