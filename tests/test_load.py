@@ -17,8 +17,8 @@ from transitlake.plans import storage, upkeep
 from transitlake.sources import protobuf_codec as codec
 from transitlake.sources.landing import FEED_FILES_SCHEMA, read_feed_files
 from transitlake.plans.run_log import read_log
-from transitlake.streaming.jobs import landing_stream, load_stream
-from transitlake.streaming.overdue import overdue_cycles, watch_cycles
+from transitlake.streaming.jobs import ingest_stream_job, landing_stream, load_stream
+from transitlake.streaming.overdue import overdue_cycles, stream_overdue_cycles, watch_cycles
 
 HEADER = {"gtfs_realtime_version": "1.0", "timestamp": 1704164640}
 NAMES = {"trips": "trip_updates.pb", "alerts": "service_alerts.pb", "vehicles": "vehicle_positions.pb"}
@@ -335,3 +335,12 @@ def test_overdue_cycles_however_files_are_batched(spark, tmp_path, cuts):
         spark.createDataFrame(files[lo:hi], FEED_FILES_SCHEMA).coalesce(1).write.mode("append").parquet(source)
         watch_cycles(spark.readStream.schema(FEED_FILES_SCHEMA).parquet(source), out, f"{tmp_path}/checkpoint")  # each time a restart
     assert [tuple(r)[:1] + tuple(r)[2:] for r in overdue_cycles(spark, out).collect()] == [(b, False, True, True)]
+
+
+def test_streams_of_a_stored_listing_in_parts(spark, tmp_path):
+    """The first cycle is complete; the next one lacks two kinds when a much later file lands."""
+    files = [*(landed(CYCLE, kind, i) for i, kind in enumerate(NAMES)), landed(CYCLE + 100, "trips", 4), landed(CYCLE + 200, "trips", 5, minutes=9)]
+    for name in ("feed_files", "landing_days"):
+        spark.createDataFrame(files, FEED_FILES_SCHEMA).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert {r.cycle_id: r.status for r in ingest_stream_job(spark, str(tmp_path)).collect()}[CYCLE] == "committed"
+    assert [r.cycle_id for r in stream_overdue_cycles(spark, str(tmp_path)).collect()] == [CYCLE + 100]

@@ -10,7 +10,7 @@ from transitlake import schema as S
 from transitlake.plans.storage import DAY, read_stored
 from transitlake.session import job_folder
 from transitlake.sources.landing import FEED_FILES_SCHEMA, snapshot_copies
-from transitlake.streaming.jobs import run
+from transitlake.streaming.jobs import run, stream_table
 
 WAITING_SCHEMA = "cycle_id bigint, feed_kind string, modification_time timestamp, file_id bigint, length bigint"
 MISSING = [f"{kind}_missing" for kind in S.FEED_KINDS]
@@ -62,6 +62,5 @@ def stream_overdue_cycles(spark: SparkSession, folder: str) -> DataFrame:
     """Watch the stored listing of ``landing_days`` as a stream, with a restart."""
     root = job_folder(spark, "overdue-stream")
     for _ in range(2):
-        files = spark.readStream.schema(FEED_FILES_SCHEMA).option("pathGlobFilter", "landing_days.parquet").parquet(folder)
-        watch_cycles(files, f"{root}/out", f"{root}/checkpoint")
+        watch_cycles(stream_table(spark, folder, "landing_days", FEED_FILES_SCHEMA), f"{root}/out", f"{root}/checkpoint")
     return overdue_cycles(spark, f"{root}/out")
