@@ -40,6 +40,7 @@ def _plan(df, capsys):
 OVER_ARRIVALS = {
     "on_time_performance": H.on_time_performance,
     "trip_delay_trend": H.trip_delay_trend,
+    "prediction_error_by_horizon": H.prediction_error_by_horizon,
 }
 
 
