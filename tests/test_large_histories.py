@@ -41,6 +41,7 @@ OVER_ARRIVALS = {
     "on_time_performance": H.on_time_performance,
     "trip_delay_trend": H.trip_delay_trend,
     "prediction_error_by_horizon": H.prediction_error_by_horizon,
+    "arrival_delay_model": lambda spark, folder: M.delay_examples(H._arrivals(spark, folder)),
 }
 
 
