@@ -42,6 +42,7 @@ OVER_ARRIVALS = {
     "trip_delay_trend": H.trip_delay_trend,
     "prediction_error_by_horizon": H.prediction_error_by_horizon,
     "arrival_delay_model": lambda spark, folder: M.delay_examples(H._arrivals(spark, folder)),
+    "delay_quantiles_approx": H.delay_quantiles_approx,
 }
 
 
