@@ -43,6 +43,7 @@ OVER_ARRIVALS = {
     "prediction_error_by_horizon": H.prediction_error_by_horizon,
     "arrival_delay_model": lambda spark, folder: M.delay_examples(H._arrivals(spark, folder)),
     "delay_quantiles_approx": H.delay_quantiles_approx,
+    "delay_zscore_anomalies": H.delay_zscore_anomalies,
 }
 
 
