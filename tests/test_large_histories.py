@@ -44,6 +44,7 @@ OVER_ARRIVALS = {
     "arrival_delay_model": lambda spark, folder: M.delay_examples(H._arrivals(spark, folder)),
     "delay_quantiles_approx": H.delay_quantiles_approx,
     "delay_zscore_anomalies": H.delay_zscore_anomalies,
+    "route_delay_clusters": H.route_delay_clusters,
 }
 
 
