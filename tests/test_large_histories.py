@@ -45,6 +45,7 @@ OVER_ARRIVALS = {
     "delay_quantiles_approx": H.delay_quantiles_approx,
     "delay_zscore_anomalies": H.delay_zscore_anomalies,
     "route_delay_clusters": H.route_delay_clusters,
+    "delay_percentiles": H.delay_percentiles,
 }
 
 
