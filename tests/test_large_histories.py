@@ -46,6 +46,7 @@ OVER_ARRIVALS = {
     "delay_zscore_anomalies": H.delay_zscore_anomalies,
     "route_delay_clusters": H.route_delay_clusters,
     "delay_percentiles": H.delay_percentiles,
+    "route_delay_daily": H.route_delay_daily,
 }
 
 
