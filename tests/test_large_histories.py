@@ -47,6 +47,7 @@ OVER_ARRIVALS = {
     "route_delay_clusters": H.route_delay_clusters,
     "delay_percentiles": H.delay_percentiles,
     "route_delay_daily": H.route_delay_daily,
+    "stop_delay_hourly": H.stop_delay_hourly,
 }
 
 
