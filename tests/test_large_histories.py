@@ -62,3 +62,11 @@ def test_arrivals_are_the_same_in_more_tasks(spark, folder, monkeypatch):
     few = sorted(H._arrivals(spark, folder).select("oid", "t_trip_id").collect())
     monkeypatch.setattr(history, "ROWS_A_TASK", 20)
     assert sorted(H._arrivals(spark, folder).select("oid", "t_trip_id").collect()) == few and len(few) == 400
+
+
+def test_a_day_is_picked_before_copies_are_sought(spark, folder, monkeypatch, capsys):
+    monkeypatch.setattr(H, "update_daily_ranks", lambda stops, store: stops)
+    stops = H.stop_pagerank_incremental(spark, folder)
+    assert stops.count() == 403
+    day = stops.where(F.col("cycle_id").between(20240302000000, 20240302999999))
+    assert "GreaterThanOrEqual(cycle_id,20240302000000)" in _plan(day, capsys)
