@@ -70,3 +70,10 @@ def test_a_day_is_picked_before_copies_are_sought(spark, folder, monkeypatch, ca
     assert stops.count() == 403
     day = stops.where(F.col("cycle_id").between(20240302000000, 20240302999999))
     assert "GreaterThanOrEqual(cycle_id,20240302000000)" in _plan(day, capsys)
+
+
+def test_only_orphans_are_looked_through_for_copies(spark, folder, capsys):
+    found = H.orphan_children(spark, folder)
+    assert sorted(r.oid for r in found.collect()) == [400, 401, 402]
+    plan = _plan(H.orphan_children(spark, folder), capsys)
+    assert plan.rindex("Aggregate") < plan.index("Join")  # what is done last stands first

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from transitlake.functions.columns import cycle_epoch, from_2000, local_hour, non_empty, ntz_epoch
 from transitlake.operators.sequences import fill_forward, with_previous
+from transitlake.sources.history import distinct_rows
 
 
 def trip_stops_join(trips: DataFrame, stops: DataFrame) -> DataFrame:
@@ -112,12 +113,15 @@ def stop_sequence_gaps(stops: DataFrame) -> DataFrame:
 
 
 def orphan_children(trips: DataFrame, stops: DataFrame, alerts: DataFrame, selectors: DataFrame) -> DataFrame:
-    """Stop rows without their trip row and selectors without their alert."""
+    """Stop rows without their trip row and selectors without their alert.
+
+    ``stops`` may hold copies of a row.  Only orphans are looked through for copies, which
+    are few, not the whole history."""
     def orphans(child, fk, parent, name):
         p = parent.select(F.col("oid").alias(fk))
         return (child.join(p, fk, "left_anti")
                 .select(F.lit(name).alias("table_name"), "oid", F.col(fk).alias("parent_id"), "cycle_id"))
-    return (orphans(stops, "trip_update_id", trips, "stop_history")
+    return (distinct_rows(orphans(stops, "trip_update_id", trips, "stop_history"))
             .unionByName(orphans(selectors, "alert_id", alerts, "selector_history")))
 
 
