@@ -1,13 +1,16 @@
 """Repeated passages and strings against brute force, on texts made up here."""
 
+import os
 import random
+import time
 
 import numpy as np
 import pytest
 
 from transitlake.llm import suffix_dedup
 from transitlake.llm.substring_dedup import cut_repeated_passages
-from transitlake.llm.suffix_dedup import blind_trie_order, cut_repeated_bytes, suffix_order
+from transitlake.llm.suffix_dedup import blind_trie_order, cut_repeated_bytes, repeated_bytes, suffix_order
+from transitlake.session import work_root
 
 SCHEMA = "doc_id bigint, text string, seed int, lo string, spans int, window int"  # the last four must not matter
 
@@ -75,6 +78,30 @@ def test_strings_match_brute_force(spark, monkeypatch, limit):
     assert got == expected_bytes(rows)
 
 
+def test_steps_leave_no_shuffle_files(spark):
+    """They would add up to a multiple of the corpus."""
+    spark._jvm.System.gc()
+    folders = [str(f) for f in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+    held = lambda: {name for folder in folders for _, _, names in os.walk(folder) for name in names if name.startswith("shuffle_")}
+    before = held()
+    spans = repeated_bytes(spark.createDataFrame(corpus(random.Random(6)), SCHEMA))
+    end = time.time() + 20  # Spark removes them in the background
+    while held() - before and time.time() < end:
+        time.sleep(0.2)
+    assert not held() - before and spans.count()
+
+
+def test_short_phrases_in_common_are_not_kept(spark):
+    """30 different texts, made up here, that all quote one phrase of 45 bytes."""
+    rng = random.Random(7)
+    other = lambda: "".join(rng.choice("abcdefghij ") for _ in range(400))
+    rows = [(i, f"{other()}the quick brown fox jumps over the lazy dog, {other()}") for i in range(30)]
+    before = set(os.listdir(work_root(spark)))
+    assert repeated_bytes(spark.createDataFrame(rows, "doc_id bigint, text string")).count() == 0
+    (folder,) = set(os.listdir(work_root(spark))) - before
+    assert spark.read.parquet(f"{work_root(spark)}/{folder}/runs").count() == 0
+
+
 @pytest.mark.parametrize("cut", [cut_repeated_passages, cut_repeated_bytes])
 def test_no_documents(spark, cut):
     assert cut(spark.createDataFrame([], SCHEMA)).collect() == []

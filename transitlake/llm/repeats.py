@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.llm.arrow_text import SpanHashes, blocks, mix, text_bytes, word_spans
-from transitlake.session import ship_package
+from transitlake.session import ship_package, stored
 
 Units = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 """The units of all texts of a column end to end, and where each text begins."""
@@ -89,8 +89,7 @@ def repeated_runs(docs: DataFrame, units: Units, size: int, anchor: int, path: s
     """Runs whose anchor occurs more than once, kept at ``path``."""
     runs = all_runs(docs, units, size, anchor)
     again = runs.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
-    runs.join(again, "seed").write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return stored(runs.join(again, "seed"), path)
 
 
 def run_kinds(runs: DataFrame, path: str) -> DataFrame:
@@ -98,9 +97,8 @@ def run_kinds(runs: DataFrame, path: str) -> DataFrame:
     ``one``, and how many different contexts the anchor has (``kinds``).  Kept at
     ``path``, so that the join reads plain rows, which Spark can split where very
     many have one anchor."""
-    runs.groupBy("seed", "context").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "more", "lead")).alias("one")).write.parquet(path)
-    same = runs.sparkSession.read.parquet(path)
+    same = stored(runs.groupBy("seed", "context").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "more", "lead")).alias("one")), path)
     return same.join(same.groupBy("seed").agg(F.count("*").alias("kinds")), "seed")
 
 

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from transitlake.llm.arrow_text import SpanHashes, blocks, mix
 from transitlake.llm.repeats import byte_units, covered, picked, repeated_runs, run_kinds, with_spans, with_texts
-from transitlake.session import job_folder, ship_package
+from transitlake.session import job_folder, ship_package, stored
 
 MIN_BYTES = 200
-ANCHOR_BYTES = 24
+ANCHOR_BYTES = 64
+"""Shorter anchors recur by chance, the more so the larger the corpus, and each such run
+would be stored and sorted with its surroundings.  Short repeats have shorter anchors."""
+
 SHALLOW_WORDS = 4
 """Multikey quicksort compares so many 8-byte words behind the anchor before blind tries take over."""
 
@@ -200,12 +203,10 @@ def _hashed_matches(bodies: DataFrame, min_bytes: int, path: str) -> DataFrame:
                  pa.ListArray.from_arrays(pa.array(np.append(new, len(row)).astype(np.int32)), pa.array(hashes.of(at, at + min_bytes).view(np.int64)))],
                 ["seed", "place", "whole", "doc_id", "start", "windows"])
 
-    bodies.mapInArrow(run, "seed bigint, place bigint, whole bigint, doc_id bigint, start int, windows array<bigint>").write.parquet(f"{path}/stretches")
-    spark = bodies.sparkSession
-    stretches = spark.read.parquet(f"{path}/stretches")
+    stretches = stored(bodies.mapInArrow(
+        run, "seed bigint, place bigint, whole bigint, doc_id bigint, start int, windows array<bigint>"), f"{path}/stretches")
     key = ["seed", "place", "whole"]
-    stretches.groupBy(key).agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "windows")).alias("one")).write.parquet(f"{path}/kinds")
-    kinds = spark.read.parquet(f"{path}/kinds")
+    kinds = stored(stretches.groupBy(key).agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "windows")).alias("one")), f"{path}/kinds")
     whole = stretches.join(kinds.where("copies > 1").select(key), key).select(
         "doc_id", F.col("start").alias("lo"), (F.col("start") + F.size("windows") - 1 + min_bytes).alias("hi"))
 
@@ -222,7 +223,7 @@ def repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """``doc_id, lo, hi``: byte spans that also stand anywhere else; their union is
     all repeats of ``min_bytes`` bytes or more.
 
-    Only suffixes at sampled anchors are sorted (one in about 90), since every
+    Only suffixes at sampled anchors are sorted (one in about 70), since every
     repeat of ``min_bytes`` bytes holds an anchor at the same place in both texts.
     Suffixes with an equal anchor go to one task with the bytes around them, where
     they are sorted; what neighbours in that order share, and what stands equal
@@ -231,16 +232,14 @@ def repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     of a passage that a third of all documents quote, don't go to one task: they
     are compared by hash.
     """
-    spark = docs.sparkSession
-    folder = job_folder(spark, "suffixes")
-    runs = repeated_runs(docs, byte_units, min_bytes, ANCHOR_BYTES, f"{folder}/runs")
+    folder = job_folder(docs.sparkSession, "suffixes")
+    runs = repeated_runs(docs, byte_units, min_bytes, max(1, min(ANCHOR_BYTES, min_bytes // 3)), f"{folder}/runs")
     kinds = run_kinds(runs, f"{folder}/contexts")
     whole = runs.join(kinds.where("copies > 1").select("seed", "context"), ["seed", "context"]).select(
         "doc_id", F.col("first").alias("lo"), (F.col("first") + F.col("more") + min_bytes).alias("hi"))
-    _bodies(with_texts(docs, kinds.where("kinds > 1")), min_bytes).write.parquet(f"{folder}/bodies")
-    bodies = spark.read.parquet(f"{folder}/bodies")
-    return (whole.union(_sorted_matches(bodies.where(F.col("kinds") <= SORTED_UP_TO), min_bytes))
-            .union(_hashed_matches(bodies.where(F.col("kinds") > SORTED_UP_TO), min_bytes, folder)))
+    bodies = stored(_bodies(with_texts(docs, kinds.where("kinds > 1")), min_bytes), f"{folder}/bodies")
+    return stored(whole.union(_sorted_matches(bodies.where(F.col("kinds") <= SORTED_UP_TO), min_bytes))
+                  .union(_hashed_matches(bodies.where(F.col("kinds") > SORTED_UP_TO), min_bytes, folder)), f"{folder}/spans")
 
 
 def cut_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
