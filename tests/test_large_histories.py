@@ -77,3 +77,8 @@ def test_only_orphans_are_looked_through_for_copies(spark, folder, capsys):
     assert sorted(r.oid for r in found.collect()) == [400, 401, 402]
     plan = _plan(H.orphan_children(spark, folder), capsys)
     assert plan.rindex("Aggregate") < plan.index("Join")  # what is done last stands first
+
+
+def test_transfers_go_through_the_stop_history_once(spark, folder):
+    """Both sides of a change read the stored calls."""
+    assert not [f for f in H.transfer_reliability(spark, folder).inputFiles() if "stop_history" in f]

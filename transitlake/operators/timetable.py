@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.functions.columns import cycle_epoch, non_empty
+from transitlake.session import job_folder, stored
 
 CALL = ["trip_id", "trip_start_date", "stop_sequence"]
 
@@ -51,9 +52,11 @@ def transfer_reliability(stops: DataFrame, trips: DataFrame, longest_s: int = 60
 
     A change has up to ``longest_s`` seconds between planned arrival and planned
     departure.  Both sides are dealt into slots of that length, and an arrival looks
-    at its own slot and the next, so a busy stop is joined slot by slot.
+    at its own slot and the next, so a busy stop is joined slot by slot.  The calls
+    are stored first: each side reads other columns of them, and Spark would shuffle the
+    whole stop history once for either.
     """
-    c = calls(stops, trips)
+    c = stored(calls(stops, trips).select("arrival", "departure"), f"{job_folder(stops.sparkSession, 'transfers')}/calls")
 
     def side(kind, route):
         return c.select(f"{kind}.stop_id", F.col(f"{kind}.route_id").alias(route), F.col(f"{kind}.time").alias(f"{kind}_time"),
