@@ -58,6 +58,18 @@ def test_tasks_grow_with_the_stop_rows(spark, folder, monkeypatch, capsys, name)
     assert dealt and all(int(n) > 400 // 20 for n in dealt)
 
 
+def test_anomalies_are_sought_where_the_rows_lie(spark, folder, monkeypatch, capsys):
+    """No task gathers the rows of a route and hour, whatever Spark thinks of the statistics' size."""
+    monkeypatch.setattr(history, "ROWS_A_TASK", 20)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(H.delay_zscore_anomalies(spark, folder), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(re.findall(r"hashpartitioning\(route_id#\d+, hour#\d+", plan)) == 1  # of the statistics
+
+
 def test_arrivals_are_the_same_in_more_tasks(spark, folder, monkeypatch):
     few = sorted(H._arrivals(spark, folder).select("oid", "t_trip_id").collect())
     monkeypatch.setattr(history, "ROWS_A_TASK", 20)

@@ -108,9 +108,9 @@ def delay_zscore_anomalies(arr: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Arrival rows more than ``threshold`` population standard deviations
     from the mean of their (route, local hour) group.
 
-    Group statistics are a small aggregate joined back to the rows (AQE
-    broadcasts it when its measured size allows), instead of a window that
-    would put a whole hot route-hour in one task.
+    Group statistics, 24 rows a route at any length of the history, are sent to
+    all tasks, so that the rows stay where they are and a hot route-hour never
+    comes to one task.
     """
     rows = (arr.where(F.col("t_route_id").isNotNull())
             .select("oid", F.col("t_route_id").alias("route_id"),
@@ -118,7 +118,7 @@ def delay_zscore_anomalies(arr: DataFrame, threshold: float = 3.0) -> DataFrame:
     stats = rows.groupBy("route_id", "hour").agg(F.avg("arrival_delay").alias("mu"),
                                                  F.stddev_pop("arrival_delay").alias("sd"))
     z = (F.col("arrival_delay") - F.col("mu")) / F.col("sd")
-    return (rows.join(stats.where(F.col("sd") > 0), ["route_id", "hour"])
+    return (rows.join(F.broadcast(stats.where(F.col("sd") > 0)), ["route_id", "hour"])
             .where(F.abs(F.col("arrival_delay") - F.col("mu")) > F.lit(threshold) * F.col("sd"))
             .select("oid", "route_id", "hour", "arrival_delay", z.alias("zscore")))
 
