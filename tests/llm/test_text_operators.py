@@ -233,3 +233,15 @@ def test_items_with_few_literals_are_found_word_for_word(spark):
     benchmark = spark.createDataFrame(list(items.items()), "item_id bigint, text string")
     got = {(r.doc_id, r.item_id): (r.n_windows, r.same_slots) for r in find_leaks(frame(spark, [(i, t, None) for i, t in docs.items()]), benchmark).collect()}
     assert got == {(1, 1): (1, True), (2, 2): (1, True), (3, 3): (1, True), (4, 4): (5, True)}
+
+
+def test_texts_are_normalised_once(spark, capsys):
+    """Neither to drop empty texts nor for those that hold no item."""
+    benchmark = spark.createDataFrame([(1, "Which planet has the most moons in our system?")], "item_id bigint, text string")
+    found = find_leaks(frame(spark, [(1, "They asked which planet has the most moons in our system", None), (2, " .,! ", None), (3, None, None)]), benchmark)
+    assert [r.doc_id for r in found.collect()] == [1]
+    capsys.readouterr()
+    found.explain("extended")
+    plan = capsys.readouterr().out.partition("== Optimized Logical Plan ==")[2].partition("== Physical Plan ==")[0]
+    assert "regexp_replace(text" in plan
+    assert not [line for line in plan.splitlines() if "Filter" in line and "regexp_replace(text" in line]

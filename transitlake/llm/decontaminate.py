@@ -22,10 +22,15 @@ UNITS = ("mm cm m km in ft yd mi miles mile metres meters metre meter feet foot
          "euro cents cent usd eur gbp kmh mph degrees degree celsius fahrenheit watts watt volts volt joules joule").split()
 
 
+def has_words(text: Column) -> Column:
+    """Whether :func:`plain_words` leaves anything of a text; it stops at the first letter or digit."""
+    return text.rlike(r"[\p{L}\p{M}\p{N}]")
+
+
 def plain_words(text: Column) -> Column:
     """Letters and digits of a text, each run of others as one space.  A point or comma
     between digits belongs to the number."""
-    return F.trim(F.regexp_replace(text, r"(?:[^\p{L}\p{M}\p{N}.,]|[.,](?!(?<=\p{N}.)\p{N}))+", " "))
+    return F.trim(F.regexp_replace(text, r"(?:[^\p{L}\p{M}\p{N}.,]++|[.,](?!(?<=\p{N}.)\p{N}))++", " "))
 
 
 def template(plain: Column) -> Column:
@@ -76,7 +81,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
     nothing; repeated documents or items give one row a pair of ids; other columns are
     ignored; an empty table gives no rows.
     """
-    item = benchmark.select("item_id", plain_words(F.col("text")).alias("p")).where("p != ''").select(
+    item = benchmark.where(has_words(F.col("text"))).select("item_id", plain_words(F.col("text")).alias("p")).select(
         "item_id", F.split("p", " ").alias("item_plain"), F.split(template(F.col("p")), " ").alias("item_words")).withColumn(
         "size", F.least(F.size("item_words"), F.lit(window_words)))
     compared = lambda words: F.slice(words, F.col("item_start"), F.col("size"))
@@ -97,8 +102,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
         sizes = [(window_words, False)]
     small = keys.count() <= BROADCAST_WINDOWS
 
-    texts = docs.select("doc_id", plain_words(F.col("text")).alias("p")).where("p != ''")
-    hashed = texts.select("doc_id", *[_hashes(F.split(words, " ")).alias(name) for exact, name, words in (
+    texts = docs.select("doc_id", "text").where(has_words(F.col("text")))
+    hashed = texts.select("doc_id", plain_words(F.col("text")).alias("p")).select("doc_id", *[_hashes(F.split(words, " ")).alias(name) for exact, name, words in (
         (False, "words", template(F.col("p"))), (True, "lowered", F.lower("p"))) if exact in {e for _, e in sizes}])
 
     def windows(size, exact):
@@ -113,7 +118,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
 
     # Only now the documents that were hit are read for what their slots hold.
     by_doc = hits.groupBy("doc_id").agg(F.collect_set(F.struct("size", "exact", "window", (F.col("start") + 1).alias("start"))).alias("hits"))
-    hit_texts = texts.join(by_doc, "doc_id").select(
+    hit_texts = texts.join(by_doc, "doc_id").select("doc_id", "hits", plain_words(F.col("text")).alias("p")).select(
         "doc_id", "hits", F.split("p", " ").alias("plain"), F.split(template(F.col("p")), " ").alias("words"))
     filled = hit_texts.select("doc_id", F.explode(F.transform("hits", lambda h: F.struct(
         h["size"].alias("size"), h["exact"].alias("exact"), h["window"].alias("window"), h["start"].alias("start"),
