@@ -3,17 +3,21 @@ benchmark decontamination on small rows made up here."""
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from transitlake.llm import lm_scoring, simhash
+from transitlake.llm.arrow_text import blocks
 from transitlake.llm.decontaminate import find_leaks
-from transitlake.llm.language_id import identify_languages
-from transitlake.llm.pieces import Lattices, Pieces, decode_documents, encode_documents
+from transitlake.llm.language_id import DIMENSIONS, identify_languages, ngram_counts, tf_idf
+from transitlake.llm.pieces import Lattices, Pieces, decode_documents, encode, encode_documents
 from transitlake.llm.queries import piece_model
+from transitlake.llm.repeats import find_runs, word_units
 
 SCHEMA = "doc_id bigint, text string, lang string, words string, id int, rows int"
 ODD = [None, "", " ", "12 %", "a", "Ünïcödé ▁ あ \U0001f600 tab\there\r\n", "x" * 3000, "the " * 5000, "  two  spaces "]
@@ -245,3 +249,28 @@ def test_texts_are_normalised_once(spark, capsys):
     plan = capsys.readouterr().out.partition("== Optimized Logical Plan ==")[2].partition("== Physical Plan ==")[0]
     assert "regexp_replace(text" in plan
     assert not [line for line in plan.splitlines() if "Filter" in line and "regexp_replace(text" in line]
+
+
+def work_on_pieces(block):
+    with open(piece_model(), "rb") as f:
+        encode(block["text"], np.arange(block.num_rows), f.read())
+
+
+@pytest.mark.parametrize("work, most_mb", [
+    (lambda b: tf_idf(ngram_counts(b["text"]), np.ones(DIMENSIONS, np.float32)), 80),
+    (lambda b: find_runs(*word_units(b["text"]), 20, 5), 80),
+    (work_on_pieces, 80),
+], ids=["languages", "passages", "pieces"])
+def test_memory_does_not_grow_with_the_batch(work, most_mb):
+    """Spark hands thousands of texts over at once; these are made up."""
+    rng = random.Random(5)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=7)) for _ in range(250)) for _ in range(1500)]
+    tracemalloc.start()
+    try:
+        for block in blocks([pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])], "text"):
+            work(block)
+            if work is work_on_pieces:  # later blocks add to the words kept
+                break
+        assert tracemalloc.get_traced_memory()[1] < most_mb * 1e6
+    finally:
+        tracemalloc.stop()

@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
-"""Rows are worked on in blocks of about this much text; one longer row is a block."""
+BLOCK_BYTES = 1 << 19
+"""Rows are worked on in blocks of about this much text; one longer row is a block.
+The arrays over a block take up to a hundred times its size."""
 
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 """The bytes that part words."""

@@ -30,6 +30,9 @@ KNOWN_BYTES = 64
 WINDOW = 64
 """Training texts are cut into stretches of so many tokens; the last may be shorter."""
 
+SCORED_BYTES = 2 << 20
+"""Texts are scored in blocks of this size: the network takes a step for all texts of a block at once."""
+
 WINDOWS_PER_REPLICA = 20_000
 PASSES = 2
 
@@ -200,7 +203,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lex = shared.value
         logs, v = np.append(np.log10(lex.counts + 1.0), 0.0), lex.vocabulary
-        for b in blocks(batches, "text"):
+        for b in blocks(batches, "text", SCORED_BYTES):
             words = _tokens(b["text"])
             sizes = np.fromiter(map(len, words), np.int64, len(words))
             row = np.repeat(np.arange(len(words)), sizes)

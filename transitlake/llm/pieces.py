@@ -20,6 +20,9 @@ values draw the likeliest only."""
 CACHED_WORDS = 90_000
 """Lattices kept by a Python worker; beyond it they are built anew."""
 
+NEW_WORDS = 8_000
+"""Lattices are built for so many words at once, which bounds the memory for it."""
+
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _STEP = 0xD1B54A32D192ED03
 
@@ -176,14 +179,20 @@ def _lattices(model: bytes) -> Lattices:
     return _MODELS[model]
 
 
+def add_words(lattices: Lattices, words: list[bytes]) -> None:
+    """Adds those that aren't there yet."""
+    new = list(dict.fromkeys(w for w in words if w not in lattices.number))
+    for at in range(0, len(new), NEW_WORDS):
+        lattices.add(new[at : at + NEW_WORDS])
+
+
 def encode(texts: pa.Array, seeds: np.ndarray, model: bytes) -> pa.ListArray:
     """Piece ids of each text; null stays null.  A row's seed alone decides its draws."""
     words = [t.as_buffer().to_pybytes().split(b" ") if t.is_valid and len(t.as_buffer()) else [] for t in texts.cast(pa.binary())]
     flat = [w for row in words for w in row]
     per_row = np.fromiter(map(len, words), np.int64, len(words))
     lattices = _lattices(model)
-    if new := list(dict.fromkeys(w for w in flat if w not in lattices.number)):
-        lattices.add(new)
+    add_words(lattices, flat)
     number = np.fromiter(map(lattices.number.__getitem__, flat), np.int64, len(flat))
     place = np.arange(len(flat)) - np.repeat(np.cumsum(per_row) - per_row, per_row)
     ids, count = lattices.sample(number, mix(np.repeat(seeds.view(np.uint64), per_row) + place.astype(np.uint64) * _GOLDEN))
