@@ -70,6 +70,13 @@ def test_anomalies_are_sought_where_the_rows_lie(spark, folder, monkeypatch, cap
     assert len(re.findall(r"hashpartitioning\(route_id#\d+, hour#\d+", plan)) == 1  # of the statistics
 
 
+def test_visits_are_dealt_to_tasks_by_the_number_of_rows(spark, folder, monkeypatch, capsys):
+    monkeypatch.setattr(history, "ROWS_A_TASK", 20)
+    plan = _plan(H.prediction_error_by_horizon(spark, folder), capsys)
+    dealt = re.findall(r"hashpartitioning\(t_trip_id#\d+, [^)]*stop_sequence#\d+L?, (\d+)\)", plan)
+    assert dealt and all(int(n) > 400 // 20 for n in dealt)
+
+
 def test_arrivals_are_the_same_in_more_tasks(spark, folder, monkeypatch):
     few = sorted(H._arrivals(spark, folder).select("oid", "t_trip_id").collect())
     monkeypatch.setattr(history, "ROWS_A_TASK", 20)

@@ -14,7 +14,7 @@ combines map-side, so a busy stop or route never collects in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions.columns import from_2000, local_hour, non_empty, ntz_epoch
@@ -79,8 +79,6 @@ def delay_percentiles(arr: DataFrame, percents: tuple[int, ...] = (50, 90, 99))
     integers).  Ranks are found on the per-route distribution of distinct
     values with a running sum, not by sorting every row.
     """
-    from pyspark.sql import Window
-
     d = _delay_distribution(arr)
     w = Window.partitionBy("route_id").orderBy("arrival_delay").rowsBetween(Window.unboundedPreceding, 0)
     wn = Window.partitionBy("route_id")
@@ -123,16 +121,20 @@ def delay_zscore_anomalies(arr: DataFrame, threshold: float = 3.0) -> DataFrame:
             .select("oid", "route_id", "hour", "arrival_delay", z.alias("zscore")))
 
 
-def prediction_error_by_horizon(arr: DataFrame, bin_s: int = 300) -> DataFrame:
+def prediction_error_by_horizon(arr: DataFrame, bin_s: int = 300, tasks: int | None = None) -> DataFrame:
     """Error of each non-final prediction against its visit's final one, by
-    how far ahead (5-minute bins) it was made."""
-    fin = final_predictions(arr, ["arrival_time"]).select(
-        *VISIT, F.col("oid").alias("f_oid"), F.col("arrival_time").alias("f_time"))
-    rows = arr.where(from_2000("t_timestamp"))
-    # A missing stop sequence is a visit of its own, so the join is null-safe.
-    rows, fin = rows.alias("r"), fin.alias("f")
-    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"f.{c}")) for c in VISIT]
-    j = rows.join(fin, same).where(F.col("oid") != F.col("f_oid"))
+    how far ahead (5-minute bins) it was made.
+
+    Predictions are dealt out by visit once, to ``tasks`` tasks, or as many as
+    Spark chooses.  A visit has one prediction a cycle while its trip runs, so it is
+    short at any length of the history.
+    """
+    rows = (arr.where(F.col("t_trip_id").isNotNull() & F.col("t_trip_start_date").isNotNull())
+            .select(*VISIT, "cycle_id", "oid", "arrival_time", "t_timestamp"))
+    rows = rows.repartition(tasks, *VISIT) if tasks else rows
+    final = F.max(F.struct("cycle_id", "oid", "arrival_time")).over(Window.partitionBy(*VISIT))
+    j = (rows.withColumn("f", final).where(from_2000("t_timestamp") & (F.col("oid") != F.col("f.oid")))
+         .withColumn("f_time", F.col("f.arrival_time")))
     horizon = F.col("f_time") - ntz_epoch("t_timestamp")
     err = F.col("arrival_time") - F.col("f_time")
     return (j.select(horizon.alias("h"), err.alias("err")).where(F.col("h") >= 0)
